@@ -1,0 +1,71 @@
+"""Feature hashing of terms into a fixed number of buckets.
+
+The bucket of a term is MurmurHash3 (x86, 32-bit, seed 42) of its UTF-8
+bytes, read as a signed 32-bit integer, taken non-negative modulo the bucket
+count: the rule of MLlib's ``HashingTF``. Spark SQL's ``hash()`` differs from
+it on inputs whose length is not a multiple of four, so the bucket is
+computed by a vectorised pandas UDF. Callers apply it to *distinct* terms
+and join the result back, so the Python work grows with the vocabulary,
+not with the number of occurrences.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+SEED = 42
+
+_C1 = 0xCC9E2D51
+_C2 = 0x1B873593
+_MASK = 0xFFFFFFFF
+
+
+def _rotl(x: int, r: int) -> int:
+    return ((x << r) | (x >> (32 - r))) & _MASK
+
+
+def murmur3_32(data: bytes, seed: int = SEED) -> int:
+    """MurmurHash3 x86 32-bit of ``data`` as a signed 32-bit integer."""
+    h = seed & _MASK
+    n = len(data)
+    full = n - (n % 4)
+    for i in range(0, full, 4):
+        k = int.from_bytes(data[i:i + 4], "little")
+        k = (k * _C1) & _MASK
+        k = _rotl(k, 15)
+        k = (k * _C2) & _MASK
+        h ^= k
+        h = _rotl(h, 13)
+        h = (h * 5 + 0xE6546B64) & _MASK
+    tail = data[full:]
+    if tail:
+        k = int.from_bytes(tail, "little")
+        k = (k * _C1) & _MASK
+        k = _rotl(k, 15)
+        k = (k * _C2) & _MASK
+        h ^= k
+    h ^= n
+    h ^= h >> 16
+    h = (h * 0x85EBCA6B) & _MASK
+    h ^= h >> 13
+    h = (h * 0xC2B2AE35) & _MASK
+    h ^= h >> 16
+    return h - (1 << 32) if h & 0x80000000 else h
+
+
+def bucket_of(term: str, buckets: int, seed: int = SEED) -> int:
+    """Non-negative bucket of a term (Python's % is already non-negative)."""
+    return murmur3_32(term.encode("utf-8"), seed) % buckets
+
+
+def hash_bucket(term: Column, buckets: int, seed: int = SEED) -> Column:
+    """Bucket column of a string column (apply to distinct terms)."""
+
+    @F.pandas_udf(T.IntegerType())
+    def _bucket(s: pd.Series) -> pd.Series:
+        return s.map(lambda t: bucket_of(t, buckets, seed)).astype("int32")
+
+    return _bucket(term)
