@@ -5,8 +5,9 @@ Given per-group term counts of side a and side b, the change of a term is
     ln((c_a + 1) / (N_a + V)) - ln((c_b + 1) / (N_b + V))
 
 with N the side totals and V the distinct terms of both sides together, over
-the terms seen on either side. Groups need terms on both sides. The n
-highest changes are 'rising', the n lowest 'falling', ties by term.
+the terms seen on either side, computed as the log of the single ratio
+(c_a + 1)(N_b + V) / ((c_b + 1)(N_a + V)). Groups need terms on both sides.
+The n highest changes are 'rising', the n lowest 'falling', ties by term.
 """
 
 from __future__ import annotations
@@ -29,10 +30,17 @@ def log_ratio_shift(sides: DataFrame, group: Sequence[str], n: int) -> DataFrame
              .withColumn("N_b", F.sum("count_b").over(g))
              .withColumn("V", F.count(F.lit(1)).over(g))
              .where((F.col("N_a") > 0) & (F.col("N_b") > 0)))
-    change = (F.log((F.col("count_a") + 1.0) / (F.col("N_a") + F.col("V")))
-              - F.log((F.col("count_b") + 1.0) / (F.col("N_b") + F.col("V"))))
-    scored = stats.withColumn("change", change).select(*group, "term", "count_a", "count_b", "change")
-    rising = top_n(scored, group, [F.desc("change"), F.asc("term")], n).withColumn("direction", F.lit("rising"))
-    falling = top_n(scored, group, [F.asc("change"), F.asc("term")], n).withColumn("direction", F.lit("falling"))
+    # The change is the log of one ratio of integer products: terms whose
+    # changes are mathematically equal get bit-identical doubles, so the
+    # tie-break by term is decided by the data, not by rounding noise.
+    # Products are formed in decimal so corpus-sized totals cannot overflow.
+    def d(c):
+        return c.cast("decimal(20,0)")
+    ratio = ((d(F.col("count_a") + 1) * d(F.col("N_b") + F.col("V"))).cast("double")
+             / (d(F.col("count_b") + 1) * d(F.col("N_a") + F.col("V"))).cast("double"))
+    scored = (stats.withColumn("_ratio", ratio).withColumn("change", F.log("_ratio"))
+              .select(*group, "term", "count_a", "count_b", "change", "_ratio"))
+    rising = top_n(scored, group, [F.desc("_ratio"), F.asc("term")], n).withColumn("direction", F.lit("rising"))
+    falling = top_n(scored, group, [F.asc("_ratio"), F.asc("term")], n).withColumn("direction", F.lit("falling"))
     return rising.unionByName(falling).select(
         *group, "direction", "rank", "term", "count_a", "count_b", "change")

@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from corpuslens.session import checkpoint_root
+
 # Keys per block: a dense block-by-block product holds KEY_BLOCK^2 doubles.
 KEY_BLOCK = 2048
 # Target weight rows per (block pair, shard) task.
@@ -102,6 +104,11 @@ def pair_cosines(weights: DataFrame, key: str, scope: Sequence[str] = (),
     scope = list(scope)
     spark = weights.sparkSession
     unit = weights if normalized else normalize_vectors(weights, scope, key)
+    # The unit vectors are written once to the shared checkpoint folder: the
+    # sizing counts and the product read them back instead of re-deriving
+    # them from the speeches, and a lost executor does not replay the lineage.
+    checkpoint_root(spark)
+    unit = unit.checkpoint(eager=True)
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     nb, shards = _plan_sizes(unit, scope, key, shuffle_partitions)
 
