@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corpuslens.plans import activity, keywords, similarity, text_jobs, validation, weights
+from corpuslens.plans import activity, clusters, keywords, similarity, text_jobs, topics, validation, weights
 from corpuslens.plans.corpus import Corpus
 
 
@@ -198,3 +198,65 @@ def yearly_similar_member_pairs(spark: SparkSession, data_dir: str) -> DataFrame
 
 def party_cohesion(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.party_cohesion(_c(spark, data_dir))
+
+
+# Topics
+def corpus_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return topics.corpus_topics(_c(spark, data_dir))
+
+
+def yearly_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return topics.yearly_topics(_c(spark, data_dir))
+
+
+def speech_topic_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return topics.speech_topic_mix(_c(spark, data_dir)).select("speech_id", "mix", "dominant")
+
+
+def member_topic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return topics.member_topic_profile(_c(spark, data_dir))
+
+
+def topic_prevalence_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return topics.topic_prevalence_by_year(_c(spark, data_dir))
+
+
+def topic_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    return topics.topic_count_sweep(_c(spark, data_dir))
+
+
+# Clusters
+def member_keyword_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clusters.member_keyword_clusters(_c(spark, data_dir))
+
+
+def party_keyword_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clusters.party_keyword_clusters(_c(spark, data_dir))
+
+
+def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clusters.cluster_sizes(_c(spark, data_dir))
+
+
+def keyword_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clusters.keyword_embeddings(_c(spark, data_dir))
+
+
+def kmeans_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clusters.kmeans_k_sweep(_c(spark, data_dir))
+
+
+def member_tfidf_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clusters.member_tfidf_clusters(_c(spark, data_dir))
+
+
+def speech_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clusters.speech_clusters(_c(spark, data_dir))
+
+
+def cluster_participation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clusters.cluster_participation(_c(spark, data_dir))
+
+
+def party_vocabulary_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clusters.party_vocabulary_silhouette(_c(spark, data_dir))

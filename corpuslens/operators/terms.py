@@ -48,17 +48,22 @@ def term_stream(
     if stop.inline:
         arr = tokenize(F.col(text_col), stop.literal, min_length)
         staged = speeches.select(*cols, arr.alias("_terms"))
+        rest = [c for c in staged.columns if c != "_terms"]
+        # The outer explode keeps Catalyst from inferring a "has terms" filter
+        # that it would push below the copy-detection window into the scan,
+        # tokenising every speech twice; empty arrays give one null row,
+        # dropped right away.
         if with_position:
-            return staged.select(
-                *[c for c in staged.columns if c != "_terms"],
-                F.posexplode("_terms").alias("position", "term"),
-            ).withColumn("position", (F.col("position") + 1).cast("int"))
-        return staged.select(*[c for c in staged.columns if c != "_terms"],
-                             F.explode("_terms").alias("term"))
+            return (staged.select(*rest, F.posexplode_outer("_terms").alias("position", "term"))
+                    .where(F.col("term").isNotNull())
+                    .withColumn("position", (F.col("position") + 1).cast("int")))
+        return (staged.select(*rest, F.explode_outer("_terms").alias("term"))
+                .where(F.col("term").isNotNull()))
     # Unbounded list: explode the pieces, remove stop words with a join and,
     # when positions are wanted, renumber the survivors within each speech.
-    pieces = speeches.select(*cols, F.posexplode(
-        split_terms(normalize_text(F.col(text_col)), min_length)).alias("_pos", "term"))
+    pieces = speeches.select(*cols, F.posexplode_outer(
+        split_terms(normalize_text(F.col(text_col)), min_length)).alias("_pos", "term")).where(
+        F.col("term").isNotNull())
     kept = pieces.join(stop.frame.withColumnRenamed("word", "term"), "term", "left_anti")
     if with_position:
         w = Window.partitionBy("speech_id").orderBy("_pos")
@@ -79,8 +84,8 @@ def surface_stream(speeches: DataFrame, stop: StopWords, text_col: str = "speech
     spellings = F.filter(F.split(lowered, r"[^\p{L}\p{Mn}]+"), lambda x: F.length(x) > 0)
     staged = speeches.select(F.transform(spellings, lambda s: F.struct(
         normalize_text(s).alias("term"), s.alias("spelling"))).alias("_pairs"))
-    pairs = staged.select(F.explode("_pairs").alias("p")).select("p.term", "p.spelling")
-    pairs = pairs.where(F.length("term") >= min_length)
+    pairs = staged.select(F.explode_outer("_pairs").alias("p")).where(F.col("p").isNotNull())
+    pairs = pairs.select("p.term", "p.spelling").where(F.length("term") >= min_length)
     if stop.inline:
         return pairs.where(~F.col("term").isin(stop.literal))
     return pairs.join(stop.frame.withColumnRenamed("word", "term"), "term", "left_anti")

@@ -73,8 +73,8 @@ def member_documents(c: Corpus) -> DataFrame:
 
 def speech_text_lines(c: Corpus) -> DataFrame:
     """Non-blank lines of each speech, numbered from 1 counting blank lines."""
-    lines = c.speeches.select("speech_id", F.posexplode(F.split("speech", r"\r?\n", -1)).alias("i", "line"))
-    return (lines.where(F.length(F.regexp_replace("line", r"\s+", "")) > 0)
+    lines = c.speeches.select("speech_id", F.posexplode_outer(F.split("speech", r"\r?\n", -1)).alias("i", "line"))
+    return (lines.where(F.col("line").isNotNull() & (F.length(F.regexp_replace("line", r"\s+", "")) > 0))
             .select("speech_id", (F.col("i") + 1).cast("int").alias("line_no"), "line"))
 
 

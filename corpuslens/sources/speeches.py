@@ -38,7 +38,9 @@ def parse_sitting_date(col: Column) -> Column:
 
 
 def _is_blank(col: Column) -> Column:
-    return col.isNull() | (F.length(F.regexp_replace(col, r"\s+", "")) == 0)
+    """Null, empty or only white space; the search stops at the first
+    non-space character, so long texts cost almost nothing."""
+    return col.isNull() | ~col.rlike(r"\S")
 
 
 def classify_speeches(raw: DataFrame) -> DataFrame:
