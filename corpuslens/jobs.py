@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corpuslens.plans import activity, clusters, keywords, similarity, text_jobs, topics, validation, weights
+from corpuslens.plans import activity, clusters, keywords, similarity, sketches, store, text_jobs, topics, validation, weights
 from corpuslens.plans.corpus import Corpus
+from corpuslens.session import scratch_path
 
 
 def _c(spark: SparkSession, data_dir: str) -> Corpus:
@@ -260,3 +261,40 @@ def cluster_participation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def party_vocabulary_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.party_vocabulary_silhouette(_c(spark, data_dir))
+
+
+# Keyword store
+def keyword_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = _c(spark, data_dir)
+    return store.export_keyword_text(keywords.member_keywords(c), scratch_path(spark, "keyword_text"))
+
+
+def keyword_lookup(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
+    """Store member keywords, then read back one year (default: the latest)."""
+    c = _c(spark, data_dir)
+    path = scratch_path(spark, "keyword_store")
+    store.write_keywords(keywords.member_keywords(c), path)
+    years = store.stored_years(spark, path)
+    wanted = year if year is not None else (years[-1] if years else 0)
+    return store.keyword_lookup(spark, path, wanted)
+
+
+# Sketches and samples
+def approx_distinct_terms_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_distinct_terms_by_year(_c(spark, data_dir))
+
+
+def approx_speech_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_speech_length_quantiles(_c(spark, data_dir))
+
+
+def heavy_hitter_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.heavy_hitter_terms(_c(spark, data_dir))
+
+
+def speech_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.speech_sample(_c(spark, data_dir))
+
+
+def approx_party_term_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_party_term_share(_c(spark, data_dir))

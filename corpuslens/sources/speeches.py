@@ -43,6 +43,43 @@ def _is_blank(col: Column) -> Column:
     return col.isNull() | ~col.rlike(r"\S")
 
 
+def precheck(raw: DataFrame) -> DataFrame:
+    """Raw rows with ``_precheck``: the first of missing member, missing
+    speech or bad date that applies, or null."""
+    date = parse_sitting_date(F.col("sitting_date"))
+    reason = (
+        F.when(_is_blank(F.col("member_name")), F.lit(REASON_MISSING_MEMBER))
+        .when(_is_blank(F.col("speech")), F.lit(REASON_MISSING_SPEECH))
+        .when(date.isNull(), F.lit(REASON_BAD_DATE))
+    )
+    return raw.withColumn("_precheck", reason)
+
+
+def fingerprint() -> Column:
+    """SHA-256 of all raw columns except ``speech_id`` and ``ingested_at``:
+    equal exactly for re-delivered copies (nulls included)."""
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in RAW_SPEECH_COLUMNS])), 256)
+
+
+def cleaned_columns(reason: Column) -> list[Column]:
+    """Typed, cleaned output columns of a checked raw row."""
+    date = parse_sitting_date(F.col("sitting_date"))
+    return [
+        F.col("speech_id"),
+        reason.alias("reason"),
+        F.col("sitting_date").alias("raw_sitting_date"),
+        normalize_member("member_name").alias("member"),
+        date.alias("sitting_date"),
+        F.year(date).alias("year"),
+        F.trim("political_party").alias("political_party"),
+        F.trim("member_region").alias("member_region"),
+        F.trim("roles").alias("roles"),
+        normalize_gender("member_gender").alias("member_gender"),
+        F.col("speech"),
+        F.col("ingested_at"),
+    ]
+
+
 def classify_speeches(raw: DataFrame) -> DataFrame:
     """Every raw row with its cleaned columns and ``reason`` (null when kept).
 
@@ -50,36 +87,13 @@ def classify_speeches(raw: DataFrame) -> DataFrame:
     speech, bad date; among otherwise valid rows equal in all raw columns the
     earliest ``ingested_at`` (then smallest ``speech_id``) is kept and the
     others are ``redelivered``. Copies agree in every checked column, so the
-    copy window only ranks rows of one validity.
+    copy window only ranks rows of one validity; it partitions by the raw
+    columns themselves, so the comparison is exact.
     """
-    date = parse_sitting_date(F.col("sitting_date"))
-    precheck = (
-        F.when(_is_blank(F.col("member_name")), F.lit(REASON_MISSING_MEMBER))
-        .when(_is_blank(F.col("speech")), F.lit(REASON_MISSING_SPEECH))
-        .when(date.isNull(), F.lit(REASON_BAD_DATE))
-    )
     copies = Window.partitionBy(*RAW_SPEECH_COLUMNS).orderBy("ingested_at", "speech_id")
-    return (
-        raw.withColumn("_precheck", precheck)
-        .withColumn("_copy_rank", F.row_number().over(copies))
-        .select(
-            "speech_id",
-            F.coalesce(
-                F.col("_precheck"),
-                F.when(F.col("_copy_rank") > 1, F.lit(REASON_REDELIVERED)),
-            ).alias("reason"),
-            F.col("sitting_date").alias("raw_sitting_date"),
-            normalize_member("member_name").alias("member"),
-            date.alias("sitting_date"),
-            F.year(date).alias("year"),
-            F.trim("political_party").alias("political_party"),
-            F.trim("member_region").alias("member_region"),
-            F.trim("roles").alias("roles"),
-            normalize_gender("member_gender").alias("member_gender"),
-            "speech",
-            "ingested_at",
-        )
-    )
+    ranked = precheck(raw).withColumn("_copy_rank", F.row_number().over(copies))
+    reason = F.coalesce(F.col("_precheck"), F.when(F.col("_copy_rank") > 1, F.lit(REASON_REDELIVERED)))
+    return ranked.select(*cleaned_columns(reason))
 
 
 def valid_speeches(raw: DataFrame) -> DataFrame:
