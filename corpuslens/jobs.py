@@ -181,6 +181,10 @@ def member_pair_cosines(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.member_pair_cosines(_c(spark, data_dir))
 
 
+def approx_similar_member_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return similarity.approx_similar_member_pairs(_c(spark, data_dir))
+
+
 def hashed_similar_member_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.hashed_similar_member_pairs(_c(spark, data_dir))
 

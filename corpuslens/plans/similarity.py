@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpuslens.operators.ranking import top_n
+from corpuslens.operators.cosine_lsh import similar_pairs_lsh
 from corpuslens.operators.similarity import pair_cosines
 from corpuslens.plans.corpus import Corpus
 from corpuslens.plans.weights import hashed_counts, key_vectors, member_term_tfidf, weigh
@@ -38,6 +39,13 @@ def hashed_similar_member_pairs(c: Corpus, buckets: int = 3000, k: int = 15) ->
     return top_pairs(_named(pair_cosines(weighted, "member"), "member_1", "member_2"), k)
 
 
+def approx_similar_member_pairs(c: Corpus, threshold: float = 0.8) -> DataFrame:
+    """Member pairs at cosine >= threshold, with signature buckets proposing
+    the candidates so the cost follows the similar pairs, not all pairs."""
+    pairs = similar_pairs_lsh(key_vectors(c, "member"), "member", threshold)
+    return _named(pairs, "member_1", "member_2").select("member_1", "member_2", "cosine")
+
+
 def similar_party_pairs(c: Corpus) -> DataFrame:
     """Every pair of parties with a positive cosine over all years."""
     return _named(pair_cosines(key_vectors(c, "party"), "party"), "party_1", "party_2")
