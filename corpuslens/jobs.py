@@ -89,6 +89,10 @@ def yearly_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_jobs.yearly_document_frequency(_c(spark, data_dir))
 
 
+def stemmed_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return text_jobs.stemmed_term_counts(_c(spark, data_dir))
+
+
 # Keywords
 def member_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return keywords.member_keywords(_c(spark, data_dir))

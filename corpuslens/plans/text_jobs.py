@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from corpuslens.functions.greek_stem import stem_terms
 from corpuslens.functions.text import clean_special, strip_accents, tokenize
 from corpuslens.operators.ranking import top_n
 from corpuslens.operators.terms import surface_stream, term_counts
@@ -115,3 +116,20 @@ def yearly_document_frequency(c: Corpus) -> DataFrame:
                  F.countDistinct("party").alias("parties"),
                  F.count(F.lit(1)).alias("speeches"),
                  F.sum("tf").alias("occurrences")))
+
+
+def stemmed_term_counts(c: Corpus) -> DataFrame:
+    """Per year and Greek stem: occurrences of all terms with that stem and
+    how many distinct terms share it, so inflected forms count as one word.
+
+    Terms are counted per year first (partial aggregation folds repeats
+    before the shuffle); the stemmer then runs once per distinct
+    ``(year, term)`` in Arrow batches, never per occurrence, and a second
+    aggregation merges the terms of each stem.
+    """
+    per_term = (c.terms(keep=("year",)).groupBy("year", "term")
+                .agg(F.count(F.lit(1)).alias("occurrences")))
+    return (per_term.withColumn("stem", stem_terms("term"))
+            .groupBy("year", "stem")
+            .agg(F.sum("occurrences").alias("occurrences"), F.count(F.lit(1)).alias("terms"))
+            .select(F.col("year").cast("int").alias("year"), "stem", "occurrences", "terms"))
