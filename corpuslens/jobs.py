@@ -98,6 +98,10 @@ def member_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return keywords.member_keywords(_c(spark, data_dir))
 
 
+def stemmed_member_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    return keywords.stemmed_member_keywords(_c(spark, data_dir))
+
+
 def party_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return keywords.party_keywords(_c(spark, data_dir))
 
@@ -243,6 +247,10 @@ def party_keyword_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.party_keyword_clusters(_c(spark, data_dir))
 
 
+def stemmed_member_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clusters.stemmed_member_clusters(_c(spark, data_dir))
+
+
 def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.cluster_sizes(_c(spark, data_dir))
 

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from corpuslens.functions.greek_stem import stem_terms
 from corpuslens.functions.text import MIN_TERM_LENGTH, normalize_text, split_terms, tokenize
 from corpuslens.sources.stopwords import bounded_stopwords
 
@@ -94,3 +95,14 @@ def surface_stream(speeches: DataFrame, stop: StopWords, text_col: str = "speech
 def term_counts(terms: DataFrame, keys: Sequence[str], name: str = "tf") -> DataFrame:
     """Occurrences per ``keys`` + term."""
     return terms.groupBy(*keys, "term").agg(F.count(F.lit(1)).alias(name))
+
+
+def stemmed_counts(counts: DataFrame, keys: Sequence[str], sums: Sequence[str] = ("tf",)) -> DataFrame:
+    """Term counts re-keyed by Greek stem: ``term`` becomes the stem and the
+    ``sums`` columns of all terms sharing it are added up.
+
+    The stemmer runs on the already aggregated ``(keys, term)`` rows, so its
+    cost grows with the vocabulary per key, not with the occurrences.
+    """
+    return (counts.withColumn("term", stem_terms("term"))
+            .groupBy(*keys, "term").agg(*[F.sum(s).alias(s) for s in sums]))

@@ -30,14 +30,15 @@ from corpuslens.session import checkpoint_root, scratch_path
 SEED = 42
 EMBED_DIM = 100
 MEMBER_WORDS, MEMBER_K = 15, 15
+STEMMED_MEMBER_WORDS, STEMMED_MEMBER_K = 35, 5
 PARTY_WORDS, PARTY_K = 40, 5
 KMEANS_ITER = 100
 SPEECH_BUCKETS, SPEECH_K, SPEECH_SEED, SPEECH_ITER = 10, 8, 1, 20
 
 
-def keyword_sentences(c: Corpus, key: str, n: int) -> DataFrame:
-    """``(key, words)``: each key's n top TF-IDF terms in rank order."""
-    top = top_tfidf_terms(c, key, n)
+def keyword_sentences(c: Corpus, key: str, n: int, stemmed: bool = False) -> DataFrame:
+    """``(key, words)``: each key's n top TF-IDF terms (or stems) in rank order."""
+    top = top_tfidf_terms(c, key, n, stemmed=stemmed)
     return (top.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("rank", "term"))).alias("p"))
             .select(key, F.transform("p", lambda x: x["term"]).alias("words")))
 
@@ -64,8 +65,8 @@ def kmeans(vectors: DataFrame, k: int, seed: int, max_iter: int) -> DataFrame:
     return model.transform(vectors).withColumn("cluster", F.col("cluster").cast("int"))
 
 
-def _keyword_vectors(c: Corpus, key: str, n: int) -> DataFrame:
-    _, vectors = embed(keyword_sentences(c, key, n), key)
+def _keyword_vectors(c: Corpus, key: str, n: int, stemmed: bool = False) -> DataFrame:
+    _, vectors = embed(keyword_sentences(c, key, n, stemmed), key)
     checkpoint_root(c.spark)
     return vectors.checkpoint(eager=True)
 
@@ -76,8 +77,8 @@ def write_assignments(df: DataFrame, path: str) -> None:
 
 
 def keyword_clusters(c: Corpus, key: str, n: int, k: int, seed: int = SEED,
-                     path: str | None = None) -> DataFrame:
-    vectors = _keyword_vectors(c, key, n)
+                     path: str | None = None, stemmed: bool = False) -> DataFrame:
+    vectors = _keyword_vectors(c, key, n, stemmed)
     pred = kmeans(vectors, k, seed, KMEANS_ITER)
     score = silhouette(pred)
     out = pred.select(key, "cluster", F.lit(score).alias("silhouette"))
@@ -93,6 +94,15 @@ def party_keyword_clusters(c: Corpus, n: int = PARTY_WORDS, k: int = PARTY_K) ->
     return keyword_clusters(c, "party", n, k)
 
 
+def stemmed_member_clusters(c: Corpus, n: int = STEMMED_MEMBER_WORDS,
+                            k: int = STEMMED_MEMBER_K) -> DataFrame:
+    """Member clusters as in :func:`member_keyword_clusters`, but over Greek
+    stems: a member's keyword list is its n top TF-IDF stems, so inflected
+    forms of one word add up instead of competing for places in the list."""
+    return keyword_clusters(c, "member", n, k, stemmed=True,
+                            path=scratch_path(c.spark, "stemmed_member_clusters"))
+
+
 def cluster_sizes(c: Corpus) -> DataFrame:
     return member_keyword_clusters(c).groupBy("cluster").agg(F.count(F.lit(1)).alias("members"))
 

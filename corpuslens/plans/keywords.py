@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from corpuslens.operators.ranking import top_n
 from corpuslens.operators.shift import log_ratio_shift
-from corpuslens.operators.terms import term_counts
+from corpuslens.operators.terms import stemmed_counts, term_counts
 from corpuslens.plans.corpus import Corpus
 
 MAX_DF = 10
@@ -55,6 +55,15 @@ def member_keywords(c: Corpus, max_df: float = MAX_DF, vocab_size: int = VOCAB_S
     return keyword_lists(counts, "member", max_df, vocab_size, n)
 
 
+def stemmed_member_keywords(c: Corpus, max_df: float = MAX_DF, vocab_size: int = VOCAB_SIZE,
+                            n: int = TOP_N) -> DataFrame:
+    """Member keywords per year counted over Greek stems: ``term`` is a stem
+    and ``tf`` sums the occurrences of all of its inflected forms."""
+    counts = stemmed_counts(term_counts(c.terms(keep=("member", "year")), ["member", "year"]),
+                            ["member", "year"])
+    return keyword_lists(counts, "member", max_df, vocab_size, n)
+
+
 def party_keywords(c: Corpus, max_df: float = MAX_DF, vocab_size: int = VOCAB_SIZE,
                    n: int = TOP_N) -> DataFrame:
     """Per party and year, the n most frequent words that few parties use."""

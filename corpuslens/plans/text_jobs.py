@@ -8,10 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from corpuslens.functions.greek_stem import stem_terms
 from corpuslens.functions.text import clean_special, strip_accents, tokenize
 from corpuslens.operators.ranking import top_n
-from corpuslens.operators.terms import surface_stream, term_counts
+from corpuslens.operators.terms import stemmed_counts, surface_stream, term_counts
 from corpuslens.plans.corpus import Corpus
 
 VOCAB_SIZE = 100_000
@@ -127,9 +126,8 @@ def stemmed_term_counts(c: Corpus) -> DataFrame:
     ``(year, term)`` in Arrow batches, never per occurrence, and a second
     aggregation merges the terms of each stem.
     """
-    per_term = (c.terms(keep=("year",)).groupBy("year", "term")
-                .agg(F.count(F.lit(1)).alias("occurrences")))
-    return (per_term.withColumn("stem", stem_terms("term"))
-            .groupBy("year", "stem")
-            .agg(F.sum("occurrences").alias("occurrences"), F.count(F.lit(1)).alias("terms"))
-            .select(F.col("year").cast("int").alias("year"), "stem", "occurrences", "terms"))
+    per_term = term_counts(c.terms(keep=("year",)), ["year"], "occurrences")
+    per_stem = stemmed_counts(per_term.withColumn("terms", F.lit(1).cast("long")), ["year"],
+                              ("occurrences", "terms"))
+    return per_stem.select(F.col("year").cast("int").alias("year"), F.col("term").alias("stem"),
+                           "occurrences", "terms")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from corpuslens.functions.hashing import hash_bucket
 from corpuslens.operators.ranking import top_n, tfidf
-from corpuslens.operators.terms import term_counts
+from corpuslens.operators.terms import stemmed_counts, term_counts
 from corpuslens.plans.corpus import Corpus
 
 TOP_TERMS = 15
@@ -36,10 +36,12 @@ def weigh(counts: DataFrame, doc: str, scope: Sequence[str] = ()) -> DataFrame:
     return with_m.withColumn("weight", tfidf(F.col("tf"), F.col("df"), F.col("m")))
 
 
-def key_counts(c: Corpus, key: str, scope: Sequence[str] = ()) -> DataFrame:
-    """Term counts per (scope, key); key 'party' uses trimmed non-blank parties."""
+def key_counts(c: Corpus, key: str, scope: Sequence[str] = (), stemmed: bool = False) -> DataFrame:
+    """Term counts per (scope, key); key 'party' uses trimmed non-blank parties.
+    With ``stemmed``, terms are replaced by their Greek stems."""
     speeches = c.party_speeches() if key == "party" else c.speeches
-    return term_counts(c.terms(keep=(*scope, key), speeches=speeches), [*scope, key])
+    counts = term_counts(c.terms(keep=(*scope, key), speeches=speeches), [*scope, key])
+    return stemmed_counts(counts, [*scope, key]) if stemmed else counts
 
 
 def member_term_tfidf(c: Corpus) -> DataFrame:
@@ -55,11 +57,11 @@ def key_vectors(c: Corpus, key: str) -> DataFrame:
 
 
 def capped_vocabulary_weights(c: Corpus, key: str = "member", max_df: float = CLUSTER_MAX_DF,
-                              vocab_size: int = CLUSTER_VOCAB) -> DataFrame:
+                              vocab_size: int = CLUSTER_VOCAB, stemmed: bool = False) -> DataFrame:
     """All-years weights restricted to terms used by at most ``max_df`` of the
     keys (a share below 1, a count from 1), then the ``vocab_size`` most
     frequent; ``(key, term, tf, weight)``."""
-    weighted = weigh(key_counts(c, key), key)
+    weighted = weigh(key_counts(c, key, stemmed=stemmed), key)
     bound = F.col("m") * F.lit(max_df) if max_df < 1 else F.lit(max_df)
     eligible = weighted.where(F.col("df") <= bound)
     w = Window.partitionBy("term")
@@ -71,9 +73,10 @@ def capped_vocabulary_weights(c: Corpus, key: str = "member", max_df: float = CL
 
 
 def top_tfidf_terms(c: Corpus, key: str = "member", n: int = TOP_TERMS,
-                    max_df: float = CLUSTER_MAX_DF, vocab_size: int = CLUSTER_VOCAB) -> DataFrame:
-    """Each key's n highest-weight terms of the capped vocabulary."""
-    weights = capped_vocabulary_weights(c, key, max_df, vocab_size)
+                    max_df: float = CLUSTER_MAX_DF, vocab_size: int = CLUSTER_VOCAB,
+                    stemmed: bool = False) -> DataFrame:
+    """Each key's n highest-weight terms (or stems) of the capped vocabulary."""
+    weights = capped_vocabulary_weights(c, key, max_df, vocab_size, stemmed)
     return top_n(weights, [key], [F.desc("weight"), F.asc("term")], n).select(key, "rank", "term", "weight")
 
 

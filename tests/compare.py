@@ -8,12 +8,16 @@ from collections import Counter
 
 import duckdb
 
+from corpuslens.functions.greek_stem import stem
+from corpuslens.plans.reference import STEMMER_FUNCTION
+
 TABLES = ["speeches", "members", "stopword_lines", "event_phases"]
 
 
 def duck(data_dir: str, sql: str) -> list[tuple]:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
+    con.create_function(STEMMER_FUNCTION, stem, ["VARCHAR"], "VARCHAR", side_effects=False)
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     return con.execute(sql).fetchall()

@@ -10,7 +10,8 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from corpuslens.plans import clusters, topics
+from corpuslens.functions.greek_stem import stem
+from corpuslens.plans import clusters, topics, weights
 from corpuslens.plans.corpus import Corpus
 from corpuslens.plans.similarity import main_party
 
@@ -52,6 +53,19 @@ def test_member_clusters_cover_every_member(small):
     assert len({r["silhouette"] for r in out}) == 1 and -1 <= out[0]["silhouette"] <= 1
 
 
+def test_stemmed_member_clusters_cover_members_with_stem_lists(small):
+    out = clusters.stemmed_member_clusters(small).collect()
+    listed = weights.top_tfidf_terms(small, "member", clusters.STEMMED_MEMBER_WORDS, stemmed=True)
+    stems = {(r["member"], r["term"]) for r in listed.collect()}
+    assert {r["member"] for r in out} == {m for m, _ in stems}
+    assert len(out) == len({r["member"] for r in out})
+    assert all(0 <= r["cluster"] < clusters.STEMMED_MEMBER_K for r in out)
+    assert len({r["silhouette"] for r in out}) == 1 and -1 <= out[0]["silhouette"] <= 1
+    # Every listed word is the stem of some term the member used.
+    used = {(r["member"], stem(r["term"])) for r in small.terms(keep=("member",)).collect()}
+    assert stems <= used
+
+
 def test_speech_clusters_rerun_is_stable(small):
     a = sorted(tuple(r) for r in clusters.speech_clusters(small).collect())
     b = sorted(tuple(r) for r in clusters.speech_clusters(small).collect())
