@@ -31,18 +31,35 @@ VOWELS = frozenset("αεηιουω")
 VOWELS_NO_UPSILON = frozenset("αεηιοω")
 
 
-def _longest(word: str, suffixes: tuple[str, ...]) -> str | None:
-    """Longest of ``suffixes`` (sorted longest first) that ends ``word``."""
-    for s in suffixes:
-        if word.endswith(s):
-            return s
-    return None
+class _Suffixes:
+    """A suffix list indexed by length: the longest suffix of a word is
+    found with one set lookup per distinct suffix length."""
+
+    __slots__ = ("words", "lengths", "by_length")
+
+    def __init__(self, words):
+        words = set(words)
+        self.words = tuple(words)
+        self.lengths = sorted({len(w) for w in words}, reverse=True)
+        self.by_length = {n: frozenset(w for w in words if len(w) == n) for n in self.lengths}
+
+    def longest(self, word: str) -> str | None:
+        # Most words match none of a group's suffixes: one C-level test.
+        if not word.endswith(self.words):
+            return None
+        size = len(word)
+        for n in self.lengths:
+            if n <= size and word[size - n:] in self.by_length[n]:
+                return word[size - n:]
+        return None
+
+
+def _longest(word: str, suffixes: _Suffixes) -> str | None:
+    return suffixes.longest(word)
 
 
-@lru_cache(maxsize=None)
-def _by_length(*words: str) -> tuple[str, ...]:
-    """The words longest first, so the first match is the longest."""
-    return tuple(sorted(words, key=len, reverse=True))
+def _by_length(*words: str) -> _Suffixes:
+    return _Suffixes(words)
 
 
 # Step 1: irregular nouns whose whole inflected ending is replaced by a
@@ -86,7 +103,7 @@ class _Rule:
         return _longest(rest, self.tail) is not None
 
 
-def _cut(word: str, suffixes: tuple[str, ...]) -> str | None:
+def _cut(word: str, suffixes: _Suffixes) -> str | None:
     s = _longest(word, suffixes)
     return None if s is None else word[: len(word) - len(s)]
 
@@ -193,7 +210,7 @@ ANE_RULE = _Rule(("ανε",), "αν", vowels=VOWELS_NO_UPSILON,
                         "στεφ", "ταβ", "τετ", "υπερηφ", "υποκοπ", "χαμηλοδαπ", "ψηλοταβ"))
 
 # Step 5c: -ετε.
-ETE_PRE = ("ησετε",)
+ETE_PRE = _by_length("ησετε")
 ETE_RULE = _Rule(("ετε",), "ετ", vowels=VOWELS_NO_UPSILON,
                  tail=("οδ", "αιρ", "φορ", "ταθ", "διαθ", "σχ", "ενδ", "ευρ", "τιθ", "υπερθ",
                        "ραθ", "ενθ", "ροθ", "σθ", "πυρ", "αιν", "συνδ", "συν", "συνθ", "χωρ",
@@ -275,11 +292,10 @@ class _Word:
         self.w = w
         self.untouched = True
 
-    def cut(self, suffixes: tuple[str, ...], clears: bool = True) -> bool:
-        rest = _cut(self.w, suffixes)
-        if rest is None:
+    def cut(self, suffixes: _Suffixes, clears: bool = True) -> bool:
+        if not self.w.endswith(suffixes.words):
             return False
-        self.w = rest
+        self.w = _cut(self.w, suffixes)
         if clears:
             self.untouched = False
         return True
@@ -290,7 +306,7 @@ class _Word:
             return True
         return False
 
-    def add_if_tail(self, tails: tuple[str, ...], ending: str) -> bool:
+    def add_if_tail(self, tails: _Suffixes, ending: str) -> bool:
         if _longest(self.w, tails) is not None:
             self.w += ending
             return True
@@ -304,36 +320,52 @@ class _Word:
         return True
 
 
+# The suffix lists above, indexed for matching.
+_IZ_ENDINGS_SFX = _by_length(*IZ_ENDINGS)
+_OTHIK_ENDINGS_SFX = _by_length(*OTHIK_ENDINGS)
+_ISA_ENDINGS_SFX = _by_length(*ISA_ENDINGS)
+_ISO_ENDINGS_SFX = _by_length(*ISO_ENDINGS)
+_IST_ENDINGS_SFX = _by_length(*IST_ENDINGS)
+_ISM_ENDINGS_SFX = _by_length(*ISM_ENDINGS)
+_ARAK_ENDINGS_SFX = _by_length(*ARAK_ENDINGS)
+_AK_ENDINGS_SFX = _by_length(*AK_ENDINGS)
+_IDI_ENDINGS_SFX = _by_length(*IDI_ENDINGS)
+_ISK_ENDINGS_SFX = _by_length(*ISK_ENDINGS)
+_IDI_KEEP_ID_TAIL_SFX = _by_length(*IDI_KEEP_ID_TAIL)
+_AD_KEEP_SFX = _by_length(*AD_KEEP)
+_KOR_SFX = _by_length("κορ")
+
+
 def _derivational_steps(x: _Word) -> None:
-    if x.cut(_by_length(*IZ_ENDINGS)):
+    if x.cut(_IZ_ENDINGS_SFX):
         x.add_if_whole(IZ_KEEP_I, "ι") or x.add_if_whole(IZ_KEEP_IZ, "ιζ")
-    if x.cut(_by_length(*OTHIK_ENDINGS)):
+    if x.cut(_OTHIK_ENDINGS_SFX):
         x.add_if_whole(OTHIK_KEEP_ON, "ων")
-    if x.cut(_by_length(*ISA_ENDINGS)):
+    if x.cut(_ISA_ENDINGS_SFX):
         x.add_if_whole(ISA_KEEP_I, "ι") or x.add_if_whole(ISA_KEEP_IS, "ισ")
-    if x.cut(_by_length(*ISO_ENDINGS)):
+    if x.cut(_ISO_ENDINGS_SFX):
         x.add_if_whole(ISO_KEEP_I, "ι")
-    if x.cut(_by_length(*IST_ENDINGS)):
+    if x.cut(_IST_ENDINGS_SFX):
         x.add_if_whole(IST_KEEP_I, "ι") or x.add_if_whole(IST_KEEP_IST, "ιστ")
-    if x.cut(_by_length(*ISM_ENDINGS)):
+    if x.cut(_ISM_ENDINGS_SFX):
         if not (x.add_if_whole(ISM_KEEP_ISM, "ισμ") or x.add_if_whole(ISM_KEEP_I, "ι")):
             end = _longest(x.w, _ISM_SHORTEN)
             if end is not None:
                 x.w = x.w[: len(x.w) - len(end)] + ISM_SHORTEN[end]
-    if x.cut(_by_length(*ARAK_ENDINGS)):
+    if x.cut(_ARAK_ENDINGS_SFX):
         x.add_if_whole(ARAK_KEEP_ARAK, "αρακ")
-    if x.cut(_by_length(*AK_ENDINGS)):
+    if x.cut(_AK_ENDINGS_SFX):
         (x.add_if_whole(AK_KEEP_AK, "ακ") or x.add_if_whole(AK_KEEP_ITS, "ιτσ")
-         or x.add_if_tail(("κορ",), "ιτσ"))
-    if x.cut(_by_length(*IDI_ENDINGS)):
-        x.add_if_whole(IDI_KEEP_ID_WHOLE, "ιδ") or x.add_if_tail(_by_length(*IDI_KEEP_ID_TAIL), "ιδ")
-    if x.cut(_by_length(*ISK_ENDINGS)):
+         or x.add_if_tail(_KOR_SFX, "ιτσ"))
+    if x.cut(_IDI_ENDINGS_SFX):
+        x.add_if_whole(IDI_KEEP_ID_WHOLE, "ιδ") or x.add_if_tail(_IDI_KEEP_ID_TAIL_SFX, "ιδ")
+    if x.cut(_ISK_ENDINGS_SFX):
         x.add_if_whole(ISK_KEEP_ISK, "ισκ")
 
 
 def _inflection_steps(x: _Word) -> None:
     # 2a: -αδες keeps -αδ unless the rest ends with a listed kinship form.
-    if x.apply(AD_RULE) and _longest(x.w, _by_length(*AD_KEEP)) is None:
+    if x.apply(AD_RULE) and _longest(x.w, _AD_KEEP_SFX) is None:
         x.w += "αδ"
     x.apply(ED_RULE)
     x.apply(OUD_RULE)
