@@ -24,21 +24,23 @@ from corpuslens.operators.similarity import normalize_vectors
 from corpuslens.operators.terms import term_counts
 from corpuslens.plans.corpus import Corpus
 from corpuslens.plans.similarity import main_party
-from corpuslens.plans.weights import capped_vocabulary_weights, hashed_term_features, top_tfidf_terms
+from corpuslens.plans.weights import (CLUSTER_VOCAB, capped_vocabulary_weights, hashed_term_features,
+                                      top_tfidf_terms)
 from corpuslens.session import checkpoint_root, scratch_path
 
 SEED = 42
 EMBED_DIM = 100
 MEMBER_WORDS, MEMBER_K = 15, 15
-STEMMED_MEMBER_WORDS, STEMMED_MEMBER_K = 35, 5
+STEMMED_MEMBER_WORDS, STEMMED_MEMBER_K, STEMMED_VOCAB = 35, 5, 30_000
 PARTY_WORDS, PARTY_K = 40, 5
 KMEANS_ITER = 100
 SPEECH_BUCKETS, SPEECH_K, SPEECH_SEED, SPEECH_ITER = 10, 8, 1, 20
 
 
-def keyword_sentences(c: Corpus, key: str, n: int, stemmed: bool = False) -> DataFrame:
+def keyword_sentences(c: Corpus, key: str, n: int, stemmed: bool = False,
+                      vocab_size: int = CLUSTER_VOCAB) -> DataFrame:
     """``(key, words)``: each key's n top TF-IDF terms (or stems) in rank order."""
-    top = top_tfidf_terms(c, key, n, stemmed=stemmed)
+    top = top_tfidf_terms(c, key, n, vocab_size=vocab_size, stemmed=stemmed)
     return (top.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("rank", "term"))).alias("p"))
             .select(key, F.transform("p", lambda x: x["term"]).alias("words")))
 
@@ -65,8 +67,9 @@ def kmeans(vectors: DataFrame, k: int, seed: int, max_iter: int) -> DataFrame:
     return model.transform(vectors).withColumn("cluster", F.col("cluster").cast("int"))
 
 
-def _keyword_vectors(c: Corpus, key: str, n: int, stemmed: bool = False) -> DataFrame:
-    _, vectors = embed(keyword_sentences(c, key, n, stemmed), key)
+def _keyword_vectors(c: Corpus, key: str, n: int, stemmed: bool = False,
+                     vocab_size: int = CLUSTER_VOCAB) -> DataFrame:
+    _, vectors = embed(keyword_sentences(c, key, n, stemmed, vocab_size), key)
     checkpoint_root(c.spark)
     return vectors.checkpoint(eager=True)
 
@@ -77,8 +80,9 @@ def write_assignments(df: DataFrame, path: str) -> None:
 
 
 def keyword_clusters(c: Corpus, key: str, n: int, k: int, seed: int = SEED,
-                     path: str | None = None, stemmed: bool = False) -> DataFrame:
-    vectors = _keyword_vectors(c, key, n, stemmed)
+                     path: str | None = None, stemmed: bool = False,
+                     vocab_size: int = CLUSTER_VOCAB) -> DataFrame:
+    vectors = _keyword_vectors(c, key, n, stemmed, vocab_size)
     pred = kmeans(vectors, k, seed, KMEANS_ITER)
     score = silhouette(pred)
     out = pred.select(key, "cluster", F.lit(score).alias("silhouette"))
@@ -95,11 +99,12 @@ def party_keyword_clusters(c: Corpus, n: int = PARTY_WORDS, k: int = PARTY_K) ->
 
 
 def stemmed_member_clusters(c: Corpus, n: int = STEMMED_MEMBER_WORDS,
-                            k: int = STEMMED_MEMBER_K) -> DataFrame:
+                            k: int = STEMMED_MEMBER_K, vocab_size: int = STEMMED_VOCAB) -> DataFrame:
     """Member clusters as in :func:`member_keyword_clusters`, but over Greek
-    stems: a member's keyword list is its n top TF-IDF stems, so inflected
-    forms of one word add up instead of competing for places in the list."""
-    return keyword_clusters(c, "member", n, k, stemmed=True,
+    stems: a member's keyword list is its n top TF-IDF stems among the
+    ``vocab_size`` most frequent, so inflected forms of one word add up
+    instead of competing for places in the list."""
+    return keyword_clusters(c, "member", n, k, stemmed=True, vocab_size=vocab_size,
                             path=scratch_path(c.spark, "stemmed_member_clusters"))
 
 

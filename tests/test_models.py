@@ -55,7 +55,8 @@ def test_member_clusters_cover_every_member(small):
 
 def test_stemmed_member_clusters_cover_members_with_stem_lists(small):
     out = clusters.stemmed_member_clusters(small).collect()
-    listed = weights.top_tfidf_terms(small, "member", clusters.STEMMED_MEMBER_WORDS, stemmed=True)
+    listed = weights.top_tfidf_terms(small, "member", clusters.STEMMED_MEMBER_WORDS,
+                                     vocab_size=clusters.STEMMED_VOCAB, stemmed=True)
     stems = {(r["member"], r["term"]) for r in listed.collect()}
     assert {r["member"] for r in out} == {m for m, _ in stems}
     assert len(out) == len({r["member"] for r in out})
