@@ -179,10 +179,17 @@ def topic_count_sweep(c: Corpus, ks=(5, 8, 10, 15), max_iter: int = 30, holdout:
     held = F.pmod(F.xxhash64("speech_id", F.lit(SEED)), F.lit(1000)) < int(holdout * 1000)
     train = vectors.where(~held)
     test = vectors.where(held)
+    # Log perplexity is the negated log likelihood per held-out token, so each
+    # model is scored once and the token count is summed once for all k.
+    sizes = test.select(F.aggregate(vector_to_array("features"), F.lit(0.0),
+                                    lambda acc, x: acc + x).alias("n"))
+    total = sizes.agg(F.sum("n")).first()[0]
+    tokens = float(total) if total is not None else 0.0
     rows = []
     for k in ks:
         model = fit_lda(train, k, max_iter)
-        lp = model.logPerplexity(test)
-        rows.append((int(k), float(lp), float(2.0 ** lp), float(model.logLikelihood(test))))
+        ll = float(model.logLikelihood(test))
+        lp = -ll / tokens if tokens else float("nan")
+        rows.append((int(k), lp, float(2.0 ** lp), ll))
     return c.spark.createDataFrame(
         rows, "k int, log_perplexity double, perplexity double, log_likelihood double")

@@ -45,6 +45,14 @@ def test_topic_mix_sums_to_one(small):
         assert r["dominant"] == int(np.argmax(r["mix"]))
 
 
+def test_topic_count_sweep_scores_held_out_speeches(small):
+    rows = topics.topic_count_sweep(small, ks=(2, 3), max_iter=5).collect()
+    assert [r["k"] for r in rows] == [2, 3]
+    for r in rows:
+        assert r["log_likelihood"] < 0 < r["log_perplexity"]
+        assert math.isclose(r["perplexity"], 2.0 ** r["log_perplexity"], rel_tol=1e-12)
+
+
 def test_member_clusters_cover_every_member(small):
     out = clusters.member_keyword_clusters(small).collect()
     members = {r["member"] for r in out}
