@@ -11,6 +11,8 @@ distances.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import Word2Vec, Word2VecModel
@@ -118,13 +120,24 @@ def keyword_embeddings(c: Corpus, n: int = MEMBER_WORDS) -> DataFrame:
     return model.getVectors().select(F.col("word").alias("term"), vector_to_array("vector").alias("vector"))
 
 
-def kmeans_k_sweep(c: Corpus, ks=range(2, 21), n: int = MEMBER_WORDS) -> DataFrame:
-    """Silhouette and non-empty clusters of member keyword clusterings per k."""
+def kmeans_k_sweep(c: Corpus, ks=range(2, 21), n: int = MEMBER_WORDS, parallel: int = 4) -> DataFrame:
+    """Silhouette and non-empty clusters of member keyword clusterings per k.
+
+    The fits are independent and seeded, so up to ``parallel`` of them run
+    at once from driver threads; each is a distributed MLlib job over the
+    same checkpointed vectors, and the rows do not depend on the order.
+    """
     vectors = _keyword_vectors(c, "member", n)
-    rows = []
-    for k in ks:
-        pred = kmeans(vectors, k, SEED, KMEANS_ITER)
-        rows.append((int(k), silhouette(pred), int(pred.select("cluster").distinct().count())))
+
+    def one(k: int) -> tuple[int, float, int]:
+        pred = kmeans(vectors, k, SEED, KMEANS_ITER).cache()
+        try:
+            return int(k), silhouette(pred), int(pred.select("cluster").distinct().count())
+        finally:
+            pred.unpersist()
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        rows = list(pool.map(one, ks))
     return c.spark.createDataFrame(rows, "k int, silhouette double, clusters int")
 
 
