@@ -75,6 +75,14 @@ def test_stemmed_member_clusters_cover_members_with_stem_lists(small):
     assert stems <= used
 
 
+def test_kmeans_k_sweep_is_the_same_sequential_or_threaded(small):
+    seq = [tuple(r) for r in clusters.kmeans_k_sweep(small, ks=(2, 3, 4), parallel=1).collect()]
+    par = [tuple(r) for r in clusters.kmeans_k_sweep(small, ks=(2, 3, 4), parallel=3).collect()]
+    assert seq == par
+    assert [k for k, _, _ in seq] == [2, 3, 4]
+    assert all(1 <= n <= k and -1 <= s <= 1 for k, s, n in seq)
+
+
 def test_speech_clusters_rerun_is_stable(small):
     a = sorted(tuple(r) for r in clusters.speech_clusters(small).collect())
     b = sorted(tuple(r) for r in clusters.speech_clusters(small).collect())
