@@ -33,7 +33,7 @@ from corpuslens.session import checkpoint_root, scratch_path
 SEED = 42
 EMBED_DIM = 100
 MEMBER_WORDS, MEMBER_K = 15, 15
-STEMMED_MEMBER_WORDS, STEMMED_MEMBER_K, STEMMED_VOCAB = 35, 5, 30_000
+STEMMED_MEMBER_WORDS, STEMMED_MEMBER_K, STEMMED_VOCAB, STEMMED_ITER = 35, 5, 30_000, 10
 PARTY_WORDS, PARTY_K = 40, 5
 KMEANS_ITER = 100
 SPEECH_BUCKETS, SPEECH_K, SPEECH_SEED, SPEECH_ITER = 10, 8, 1, 20
@@ -83,9 +83,9 @@ def write_assignments(df: DataFrame, path: str) -> None:
 
 def keyword_clusters(c: Corpus, key: str, n: int, k: int, seed: int = SEED,
                      path: str | None = None, stemmed: bool = False,
-                     vocab_size: int = CLUSTER_VOCAB) -> DataFrame:
+                     vocab_size: int = CLUSTER_VOCAB, max_iter: int = KMEANS_ITER) -> DataFrame:
     vectors = _keyword_vectors(c, key, n, stemmed, vocab_size)
-    pred = kmeans(vectors, k, seed, KMEANS_ITER)
+    pred = kmeans(vectors, k, seed, max_iter)
     score = silhouette(pred)
     out = pred.select(key, "cluster", F.lit(score).alias("silhouette"))
     write_assignments(out.select(key, "cluster"), path or scratch_path(c.spark, f"{key}_clusters"))
@@ -101,13 +101,14 @@ def party_keyword_clusters(c: Corpus, n: int = PARTY_WORDS, k: int = PARTY_K) ->
 
 
 def stemmed_member_clusters(c: Corpus, n: int = STEMMED_MEMBER_WORDS,
-                            k: int = STEMMED_MEMBER_K, vocab_size: int = STEMMED_VOCAB) -> DataFrame:
+                            k: int = STEMMED_MEMBER_K, vocab_size: int = STEMMED_VOCAB,
+                            max_iter: int = STEMMED_ITER) -> DataFrame:
     """Member clusters as in :func:`member_keyword_clusters`, but over Greek
     stems: a member's keyword list is its n top TF-IDF stems among the
     ``vocab_size`` most frequent, so inflected forms of one word add up
     instead of competing for places in the list."""
     return keyword_clusters(c, "member", n, k, stemmed=True, vocab_size=vocab_size,
-                            path=scratch_path(c.spark, "stemmed_member_clusters"))
+                            max_iter=max_iter, path=scratch_path(c.spark, "stemmed_member_clusters"))
 
 
 def cluster_sizes(c: Corpus) -> DataFrame:
