@@ -251,6 +251,10 @@ def stemmed_member_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.stemmed_member_clusters(_c(spark, data_dir))
 
 
+def word2vec_member_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clusters.word2vec_member_clusters(_c(spark, data_dir))
+
+
 def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.cluster_sizes(_c(spark, data_dir))
 

@@ -26,23 +26,26 @@ from corpuslens.operators.similarity import normalize_vectors
 from corpuslens.operators.terms import term_counts
 from corpuslens.plans.corpus import Corpus
 from corpuslens.plans.similarity import main_party
-from corpuslens.plans.weights import (CLUSTER_VOCAB, capped_vocabulary_weights, hashed_term_features,
-                                      top_tfidf_terms)
+from corpuslens.plans.weights import (CLUSTER_MAX_DF, CLUSTER_VOCAB, capped_vocabulary_weights,
+                                      hashed_term_features, top_tfidf_terms)
 from corpuslens.session import checkpoint_root, scratch_path
 
 SEED = 42
 EMBED_DIM = 100
 MEMBER_WORDS, MEMBER_K = 15, 15
 STEMMED_MEMBER_WORDS, STEMMED_MEMBER_K, STEMMED_VOCAB, STEMMED_ITER = 35, 5, 30_000, 10
+# Small-embedding member clustering: words per member, k, vector size,
+# vocabulary (members per term at most, size) and k-means iterations.
+W2V_MEMBER_WORDS, W2V_MEMBER_K, W2V_DIM, W2V_MAX_DF, W2V_VOCAB, W2V_ITER = 40, 3, 5, 250, 100_000, 5
 PARTY_WORDS, PARTY_K = 40, 5
 KMEANS_ITER = 100
 SPEECH_BUCKETS, SPEECH_K, SPEECH_SEED, SPEECH_ITER = 10, 8, 1, 20
 
 
 def keyword_sentences(c: Corpus, key: str, n: int, stemmed: bool = False,
-                      vocab_size: int = CLUSTER_VOCAB) -> DataFrame:
+                      vocab_size: int = CLUSTER_VOCAB, max_df: float = CLUSTER_MAX_DF) -> DataFrame:
     """``(key, words)``: each key's n top TF-IDF terms (or stems) in rank order."""
-    top = top_tfidf_terms(c, key, n, vocab_size=vocab_size, stemmed=stemmed)
+    top = top_tfidf_terms(c, key, n, max_df=max_df, vocab_size=vocab_size, stemmed=stemmed)
     return (top.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("rank", "term"))).alias("p"))
             .select(key, F.transform("p", lambda x: x["term"]).alias("words")))
 
@@ -70,8 +73,9 @@ def kmeans(vectors: DataFrame, k: int, seed: int, max_iter: int) -> DataFrame:
 
 
 def _keyword_vectors(c: Corpus, key: str, n: int, stemmed: bool = False,
-                     vocab_size: int = CLUSTER_VOCAB) -> DataFrame:
-    _, vectors = embed(keyword_sentences(c, key, n, stemmed, vocab_size), key)
+                     vocab_size: int = CLUSTER_VOCAB, max_df: float = CLUSTER_MAX_DF,
+                     dim: int = EMBED_DIM) -> DataFrame:
+    _, vectors = embed(keyword_sentences(c, key, n, stemmed, vocab_size, max_df), key, dim)
     checkpoint_root(c.spark)
     return vectors.checkpoint(eager=True)
 
@@ -83,8 +87,9 @@ def write_assignments(df: DataFrame, path: str) -> None:
 
 def keyword_clusters(c: Corpus, key: str, n: int, k: int, seed: int = SEED,
                      path: str | None = None, stemmed: bool = False,
-                     vocab_size: int = CLUSTER_VOCAB, max_iter: int = KMEANS_ITER) -> DataFrame:
-    vectors = _keyword_vectors(c, key, n, stemmed, vocab_size)
+                     vocab_size: int = CLUSTER_VOCAB, max_iter: int = KMEANS_ITER,
+                     max_df: float = CLUSTER_MAX_DF, dim: int = EMBED_DIM) -> DataFrame:
+    vectors = _keyword_vectors(c, key, n, stemmed, vocab_size, max_df, dim)
     pred = kmeans(vectors, k, seed, max_iter)
     score = silhouette(pred)
     out = pred.select(key, "cluster", F.lit(score).alias("silhouette"))
@@ -111,6 +116,21 @@ def stemmed_member_clusters(c: Corpus, n: int = STEMMED_MEMBER_WORDS,
                             max_iter=max_iter, path=scratch_path(c.spark, "stemmed_member_clusters"))
 
 
+def word2vec_member_clusters(c: Corpus, n: int = W2V_MEMBER_WORDS, k: int = W2V_MEMBER_K,
+                             dim: int = W2V_DIM, max_df: float = W2V_MAX_DF,
+                             vocab_size: int = W2V_VOCAB, max_iter: int = W2V_ITER) -> DataFrame:
+    """Members clustered on small word embeddings of their keyword lists.
+
+    Each member's n top TF-IDF terms (the vocabulary keeps terms used by at
+    most ``max_df`` members, then the ``vocab_size`` most frequent) are
+    embedded with a ``dim``-dimensional Word2Vec; a member's vector is the
+    mean of its words' vectors, clustered by k-means with a silhouette.
+    """
+    return keyword_clusters(c, "member", n, k, vocab_size=vocab_size, max_iter=max_iter,
+                            max_df=max_df, dim=dim,
+                            path=scratch_path(c.spark, "word2vec_member_clusters"))
+
+
 def cluster_sizes(c: Corpus) -> DataFrame:
     return member_keyword_clusters(c).groupBy("cluster").agg(F.count(F.lit(1)).alias("members"))
 

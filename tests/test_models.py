@@ -75,6 +75,18 @@ def test_stemmed_member_clusters_cover_members_with_stem_lists(small):
     assert stems <= used
 
 
+def test_word2vec_member_clusters_cover_members_with_keyword_lists(small):
+    out = clusters.word2vec_member_clusters(small).collect()
+    listed = clusters.keyword_sentences(small, "member", clusters.W2V_MEMBER_WORDS,
+                                        vocab_size=clusters.W2V_VOCAB, max_df=clusters.W2V_MAX_DF)
+    assert {r["member"] for r in out} == {r["member"] for r in listed.collect()}
+    assert len(out) == len({r["member"] for r in out})
+    assert all(0 <= r["cluster"] < clusters.W2V_MEMBER_K for r in out)
+    assert len({r["silhouette"] for r in out}) == 1 and -1 <= out[0]["silhouette"] <= 1
+    _, vectors = clusters.embed(listed, "member", clusters.W2V_DIM)
+    assert {len(r["features"]) for r in vectors.collect()} == {clusters.W2V_DIM}
+
+
 def test_kmeans_k_sweep_is_the_same_sequential_or_threaded(small):
     seq = [tuple(r) for r in clusters.kmeans_k_sweep(small, ks=(2, 3, 4), parallel=1).collect()]
     par = [tuple(r) for r in clusters.kmeans_k_sweep(small, ks=(2, 3, 4), parallel=3).collect()]
