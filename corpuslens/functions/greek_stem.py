@@ -18,6 +18,7 @@ The Spark side calls this through a vectorised UDF over distinct
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from functools import lru_cache
 
@@ -431,9 +432,13 @@ def _fold(word: str) -> str:
     return unicodedata.normalize("NFC", bare).replace("ς", "σ")
 
 
+# Lower-case letters of the basic Greek alphabet (final sigma included).
+_GREEK_WORD = re.compile("[α-ω]+")
+
+
 def is_greek(word: str) -> bool:
     """True when every character is a letter of the basic Greek alphabet."""
-    return bool(word) and all("α" <= ch <= "ω" for ch in word)
+    return bool(word) and _GREEK_WORD.fullmatch(word) is not None
 
 
 @lru_cache(maxsize=200_000)
@@ -441,7 +446,9 @@ def stem(word: str) -> str:
     """Stem of one word; words not in Greek script come back unchanged."""
     if word is None:
         return None
-    w = _fold(word)
+    # Terms of the term stream are already folded; only other spellings
+    # need the Unicode pass.
+    w = word.replace("ς", "σ") if is_greek(word) else _fold(word)
     if not is_greek(w):
         return word
     if len(w) < 3:
