@@ -6,6 +6,8 @@ import os
 from collections import Counter, defaultdict
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from corpuslens.functions.greek_stem import is_greek, stem
 from corpuslens.plans import text_jobs
@@ -58,6 +60,25 @@ def test_words_outside_greek_script_keep_themselves():
     assert is_greek("ελλαδα")
 
 
+GREEK_LETTERS = "αβγδεζηθικλμνξοπρστυφχψω"
+
+
+@settings(max_examples=2000, deadline=None)
+@given(st.text(alphabet=GREEK_LETTERS, min_size=4, max_size=16))
+def test_stems_of_greek_words_are_never_longer(word):
+    s = stem(word)
+    assert len(s) <= len(word)
+    assert is_greek(s) or s == ""
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.text(alphabet=GREEK_LETTERS, min_size=1, max_size=8),
+       st.text(alphabet="abcxyz", min_size=1, max_size=4))
+def test_words_with_latin_letters_are_kept(greek, latin):
+    for w in (latin + greek, greek + latin):
+        assert stem(w) == w
+
+
 def test_stemmed_term_counts_small_corpus(spark):
     # Made-up texts: two inflected forms of one noun in 2011, one in 2012,
     # a Latin word, and a stop word that must not be counted.
