@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from corpuslens.functions.greek_stem import is_greek, stem
-from corpuslens.plans import text_jobs
+from corpuslens.plans import keywords, text_jobs
 from corpuslens.plans.corpus import Corpus
 from tests.fixtures import corpus_of, speech_row
 
@@ -92,6 +92,17 @@ def test_stemmed_term_counts_small_corpus(spark):
     assert got == [(2011, "covid", 2, 1), (2011, "βουλευτ", 3, 2), (2012, "βουλευτ", 1, 1)]
 
 
+def test_stemmed_member_keywords_merge_inflected_forms(spark):
+    # Made-up texts: one member uses two forms of one noun and one other word.
+    rows = [
+        speech_row(1, "ΑΛΦΑ ΒΗΤΑ", "01/02/2011", "Ο βουλευτής και οι βουλευτές"),
+        speech_row(2, "ΑΛΦΑ ΒΗΤΑ", "05/02/2011", "κυβέρνηση"),
+    ]
+    c = corpus_of(spark, rows)
+    got = sorted(tuple(r) for r in keywords.stemmed_member_keywords(c).collect())
+    assert got == [("ΑΛΦΑ ΒΗΤΑ", 2011, 1, "βουλευτ", 2), ("ΑΛΦΑ ΒΗΤΑ", 2011, 2, "κυβερνησ", 1)]
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_stemmed_term_counts_brute_force(spark, root, folder):
     c = Corpus(spark, os.path.join(root, folder))
