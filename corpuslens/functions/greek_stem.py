@@ -12,8 +12,9 @@ case, accents removed, final sigma written 'σ'); :func:`stem` applies the
 stemmer's own case and accent folding first, so other spellings work too.
 Words with letters outside the Greek alphabet are returned unchanged.
 
-The Spark side calls this through a vectorised UDF over distinct
-``(year, term)`` rows, never per occurrence.
+The Spark side calls this through a vectorised UDF over already counted
+``(key, term)`` rows (see ``operators.terms.stemmed_counts``), never per
+occurrence.
 """
 
 from __future__ import annotations
