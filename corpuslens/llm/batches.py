@@ -54,40 +54,44 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
 class WordTokenizer:
     """Token ids of single words, for byte-level tokenizers that split at white space.
 
-    Plain Latin words go straight to the tokenizer's merge model, which skips
-    normalising and splitting them again; all others take the full encoder.
-    Recent words are kept, up to ``remembered`` of them.
+    Words of Latin letters, digits and marks are cut into pieces here, and the
+    pieces go straight to the tokenizer's merge model; all other words take the full
+    encoder. Recent words and pieces are kept, up to ``remembered`` of each.
     """
 
-    PLAIN = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([.,]?)")
+    LETTERS = "a-z\u00df-\u00f6\u00f8-\u00ff"
+    SIMPLE = re.compile("[!-~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+")
+    PIECES = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[0-9]|[^{LETTERS}0-9]+")
 
-    def __init__(self, path: str, remembered: int = 500_000):
+    def __init__(self, path: str, remembered: int = 600_000):
         from tokenizers import Tokenizer
 
         self.full = Tokenizer.from_file(path)
         self.model = self.full.model
-        self.remembered, self.known = remembered, {}
+        self.remembered, self.words, self.pieces = remembered, {}, {}
         shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
         hidden = (b for b in range(256) if b not in shown)
         self.letters = {b: 256 + n for n, b in enumerate(hidden)}
-        self.ends = {"": b""} | {x: self.encode(x) for x in ".,"}
 
     def encode(self, word: str) -> bytes:
         return array("I", self.full.encode(word, add_special_tokens=False).ids).tobytes()
 
-    def plain(self, word: str) -> bytes:
-        spelled = word.encode().decode("latin-1").translate(self.letters)
-        return array("I", [t.id for t in self.model.tokenize(spelled)]).tobytes()
+    def piece(self, piece: str) -> bytes:
+        if (found := self.pieces.get(piece)) is None:
+            spelled = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.letters)
+            found = self.pieces[piece] = array("I", [t.id for t in self.model.tokenize(spelled)]).tobytes()
+        return found
 
     def ids(self, words: list[str]) -> list[bytes]:
         """The ids of each word as little-endian unsigned 32-bit integers."""
-        if len(self.known) > self.remembered:
-            self.known.clear()
-        known, out = self.known, []
+        for kept in (self.words, self.pieces):
+            if len(kept) > self.remembered:
+                kept.clear()
+        known, out = self.words, []
         for word in words:
             if (found := known.get(word)) is None:
-                if m := self.PLAIN.fullmatch(word):
-                    found = self.plain(m[1].lower()) + self.ends[m[2]]
+                if self.SIMPLE.fullmatch(word) and "<|" not in word:
+                    found = b"".join(map(self.piece, self.PIECES.findall(word.lower())))
                 else:
                     found = self.encode(word)
                 known[word] = found
@@ -115,7 +119,7 @@ def token_ids(texts: pa.Array, tokenizer_path: str) -> tuple[np.ndarray, np.ndar
     distinct word is encoded once and its ids are copied to all its places.
     """
     offsets, codes, distinct = split_words(texts)
-    encoded = load_tokenizer(tokenizer_path).ids(distinct.to_pylist())
+    encoded = load_tokenizer(tokenizer_path).ids(distinct.to_numpy(zero_copy_only=False).tolist())
     lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
     flat = np.frombuffer(b"".join(encoded), np.uint32)
     starts = np.cumsum(lengths) - lengths
