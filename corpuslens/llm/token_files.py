@@ -247,7 +247,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     before = F.coalesce(F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     kind = blocks.schema["doc_ids"].dataType.elementType.simpleString()
     docs = blocks.mapInArrow(run, f"part int, doc_id {kind}, start long, n_tokens long, ids binary")
-    return (docs.join(parts.select("part", before.alias("before")), "part")
+    starts = F.broadcast(parts.select("part", before.alias("before")))  # a row per range of the sort, not per document
+    return (docs.join(starts, "part")
             .select("doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids"))
 
 
