@@ -125,3 +125,22 @@ def token_ids(texts: pa.Array, tokenizer_path: str) -> tuple[np.ndarray, np.ndar
     starts = np.cumsum(lengths) - lengths
     ids = take_ranges(flat, starts[codes], lengths[codes])
     return np.concatenate([[0], np.cumsum(lengths[codes])])[offsets], ids
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Batches of sorted rows, cut so that no value of ``key`` is split between two."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = batch.column(key)
+        last = pc.index(keys, keys[-1]).as_py()
+        if held and (last or held[-1].column(key)[-1] != keys[0]):
+            ready = [*held, batch.slice(0, last)]
+            yield pa.Table.from_batches(ready).combine_chunks().to_batches()[0]
+            held = []
+        elif last:
+            yield batch.slice(0, last)
+        held.append(batch.slice(last))
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]

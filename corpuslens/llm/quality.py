@@ -77,12 +77,8 @@ def measure(docs: DataFrame, weights: Sequence[float]) -> DataFrame:
     lines = F.filter(F.split(text, "\n"), lambda x: F.length(F.translate(x, blank, "")) > 0)
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     ratio = F.split(F.lit(",".join(f"{w:.5f}" for w in weights)), ",").cast("array<double>")  # folded into one constant
-    start = F.struct(F.lit(0).cast("long").alias("before"), F.lit(0.0).alias("sum"))
-
-    def add(s: Column, part: Column) -> Column:
-        both = F.get(ratio, bucket(part)) + F.get(ratio, bucket(pair(s["before"], part)))
-        return F.struct(part.alias("before"), (s["sum"] + both).alias("sum"))
-
+    before = F.concat(F.array(F.lit(0).cast("long")), "parts")
+    each = F.zip_with("parts", F.slice(before, F.lit(1), F.size("parts")), lambda x, b: F.get(ratio, bucket(x)) + F.get(ratio, bucket(pair(b, x))))
     rows = rows.select(
         "doc_id", F.length(F.translate(text, blank, "")).cast("long").alias("word_chars"),
         (F.length(text) - F.length(F.translate(text, "#*$%&|<>", ""))).cast("long").alias("n_symbols"),
@@ -93,7 +89,7 @@ def measure(docs: DataFrame, weights: Sequence[float]) -> DataFrame:
         F.size("words").cast("long").alias("n_words"),
         F.expr("if(size(words) < 5, array(), transform(sequence(0, size(words) - 5), "
                "i -> xxhash64(words[i], words[i + 1], words[i + 2], words[i + 3], words[i + 4])))").alias("windows"),
-        F.when(F.size("parts") > 0, F.aggregate("parts", start, add, lambda s: s["sum"]) / (2 * F.size("parts")))
+        F.when(F.size("parts") > 0, F.aggregate(each, F.lit(0.0), lambda s, x: s + x) / (2 * F.size("parts")))
         .otherwise(0.0).alias("score"))
     order = F.sort_array(F.transform("windows", lambda h, i: F.struct(h.alias("hash"), i.alias("place"))))
     rows = rows.withColumn("sorted", F.when(F.size(F.array_distinct("windows")) < F.size("windows"), order))

@@ -2,8 +2,9 @@
 
 The tagger has two states, clean and toxic. A word's score for the toxic state
 comes from hashed weights of the word and its beginnings; transition scores tie it to its
-neighbours. The forward-backward marginals give each word a probability, the
-largest one is the document's score, and words from 0.5 up are reported by place.
+neighbours. The forward-backward marginals give each word a probability. A document's
+score follows from how many toxic words they expect and how sure the surest one is, and
+words from 0.5 up are reported by place.
 
 Labels exist for whole documents only. Words are labelled from them first: a word of
 a toxic document is toxic if it, or a beginning of it, occurs in toxic documents
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,7 +30,7 @@ from corpuslens.session import table_path
 
 BITS = 18
 EDGES = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¿¡«»“”‘’…"
-BEGINNINGS = (3, 4, 5, 6)
+BEGINNINGS = (4, 5, 6, 7, 8)
 
 
 def word_features(word: str) -> list[int]:
@@ -42,12 +44,13 @@ def word_features(word: str) -> list[int]:
 
 @dataclass
 class Tagger:
-    """Feature weights, the score every word starts from, and the 2 x 2
-    transition factors between clean (0) and toxic (1)."""
+    """Feature weights, the score every word starts from, the 2 x 2 transition factors
+    between clean (0) and toxic (1), and how word probabilities make a document's score."""
 
     weights: np.ndarray
     bias: float
     moves: np.ndarray
+    summary: np.ndarray
 
 
 class WordOdds:
@@ -101,6 +104,28 @@ def marginals(odds: np.ndarray, offsets: np.ndarray, factors: np.ndarray) -> np.
     return both / (1 + both)
 
 
+def summaries(found: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each text: 1, the log of its expected toxic words, and the largest log odds of a word."""
+    out = np.zeros((len(offsets) - 1, 3))
+    filled = np.flatnonzero(np.diff(offsets))
+    if len(filled):
+        first = offsets[:-1][filled]
+        top = np.clip(np.maximum.reduceat(found, first), 1e-4, 1 - 1e-4)
+        out[filled] = np.stack([np.ones(len(filled)), np.log(np.add.reduceat(np.where(found > 0.1, found, 0), first) + 0.1),
+                                np.log(top / (1 - top))], axis=1)
+    return out
+
+
+def regress(rows: np.ndarray, truth: np.ndarray, pull: float = 1.0, rounds: int = 30) -> np.ndarray:
+    """Logistic regression by Newton steps."""
+    weights = np.zeros(rows.shape[1])
+    for _ in range(rounds):
+        p = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
+        slope = rows.T @ (truth - p) - pull * weights
+        weights += np.linalg.solve((rows * (p * (1 - p))[:, None]).T @ rows + pull * np.eye(len(weights)), slope)
+    return weights
+
+
 def label_words(offsets: np.ndarray, codes: np.ndarray, features: np.ndarray, counts: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Whether each word of the sample is toxic. ``features`` are those of the distinct words, ``counts`` how many each has.
 
@@ -115,15 +140,18 @@ def label_words(offsets: np.ndarray, codes: np.ndarray, features: np.ndarray, co
     groups, group_of = np.unique(np.stack([copies, toxic.astype(np.int64)]), axis=1, return_inverse=True)
     group_toxic = groups[1].astype(float)
     words = np.repeat(group_of.ravel(), np.diff(offsets))
-    group, word = np.divmod(np.unique(words * len(counts) + codes), len(counts))
+    pairs = np.unique(words * len(counts) + codes)
     starts = np.cumsum(counts) - counts
-    seen = np.unique(np.repeat(group, counts[word]) << BITS | take_ranges(features, starts[word], counts[word]))
-    group, feature = seen >> BITS, seen & (1 << BITS) - 1
-    total = np.bincount(feature, minlength=1 << BITS)
-    bad = np.bincount(feature, group_toxic[group], minlength=1 << BITS)
+    total, bad = np.zeros(1 << BITS, np.int64), np.zeros(1 << BITS)
+    for part in np.split(pairs, np.searchsorted(pairs, np.arange(200, len(group_toxic), 200) * len(counts))):
+        group, word = np.divmod(part, len(counts))
+        seen = np.unique(np.repeat(group, counts[word]) << BITS | take_ranges(features, starts[word], counts[word]))
+        group, feature = seen >> BITS, seen & (1 << BITS) - 1
+        total += np.bincount(feature, minlength=1 << BITS)
+        bad += np.bincount(feature, group_toxic[group], minlength=1 << BITS)
     surprise = bad * -np.log(min(group_toxic.mean(), 0.5))
     often = bad >= 0.015 * group_toxic.sum()
-    telling = often & (bad >= 0.9 * total) & (surprise > np.log(max(2, (total >= 3).sum())))
+    telling = often & (bad >= 0.7 * total) & (surprise > np.log(max(2, (total >= 3).sum())))
     return np.maximum.reduceat(telling[features], starts)[codes] & np.repeat(toxic > 0, np.diff(offsets))
 
 
@@ -132,10 +160,13 @@ def train(texts: list[str], toxic: np.ndarray, rounds: int = 40, rate: float = 0
     weights, bias, moves = np.zeros(1 << BITS), -3.0, np.log([[1.0, 0.1], [1.0, 0.5]])
     offsets, codes, distinct = split_words(pa.array(texts, pa.string()))
     if not len(codes) or not toxic.any():
-        return Tagger(weights, -30.0, np.exp(moves))
-    lists = [word_features(w) for w in distinct.to_pylist()]
-    counts = np.fromiter(map(len, lists), np.int64, len(lists))
-    features = np.concatenate([np.array(f, np.int64) for f in lists])
+        return Tagger(weights, -30.0, np.exp(moves), np.array([-30.0, 0, 0]))
+    flat, counts = array("q"), np.zeros(len(distinct), np.int64)
+    for n, word in enumerate(distinct):
+        found = word_features(word.as_py())
+        flat.extend(found)
+        counts[n] = len(found)
+    features = np.frombuffer(flat, np.int64)
     labels = label_words(offsets, codes, features, counts, toxic)
     cuts = np.unique(np.concatenate([offsets, np.arange(0, len(codes), segment)]))
     starts = np.cumsum(counts) - counts
@@ -152,10 +183,11 @@ def train(texts: list[str], toxic: np.ndarray, rounds: int = 40, rate: float = 0
         follows[cuts[:-1]] = False
         both, both_found = labels[1:] & labels[:-1], found[1:] * found[:-1]
         moves[1, 1] += 0.5 * np.tanh((both - both_found)[follows[1:]].sum() / max(1, labels.sum()))
-    return Tagger(weights, bias, np.exp(moves))
+    odds = np.exp(np.clip(np.add.reduceat(weights[features], starts) + bias, -30, 30))[codes]
+    return Tagger(weights, bias, np.exp(moves), regress(summaries(marginals(odds, offsets, np.exp(moves)), offsets), toxic))
 
 
-def fit(docs: DataFrame, labels: DataFrame, sample: int = 6000) -> Tagger:
+def fit(docs: DataFrame, labels: DataFrame, sample: int = 4000) -> Tagger:
     """Fit on at most ``sample`` labelled documents, drawn by their id.
 
     Documents whose crc32(doc_id) is divisible by 5 are held out. Rows without
@@ -173,15 +205,12 @@ def held_out(doc_id):
     return F.crc32(doc_id.cast("string")) % 5 == 0
 
 
-def tag(batch: pa.RecordBatch, odds: WordOdds, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Offsets, word probabilities, and the largest one of each text (0 if it has no words)."""
+def tag(batch: pa.RecordBatch, odds: WordOdds, tagger: Tagger) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Offsets, word probabilities, and the score of each text (0 if it has no words)."""
     offsets, codes, distinct = split_words(batch.column("text"))
-    found = marginals(odds(distinct.to_numpy(zero_copy_only=False).tolist())[codes], offsets, moves)
-    scores = np.zeros(batch.num_rows)
-    filled = np.flatnonzero(np.diff(offsets))
-    if len(filled):
-        scores[filled] = np.maximum.reduceat(found, offsets[:-1][filled])
-    return offsets, found, scores
+    found = marginals(odds(distinct.to_numpy(zero_copy_only=False).tolist())[codes], offsets, tagger.moves)
+    scores = 1 / (1 + np.exp(-np.clip(summaries(found, offsets) @ tagger.summary, -30, 30)))
+    return offsets, found, np.where(np.diff(offsets) > 0, scores, 0.0)
 
 
 def toxic_spans(text: str, found: np.ndarray) -> list[dict[str, int]]:
@@ -205,7 +234,7 @@ def score(docs: DataFrame, tagger: Tagger) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         odds = WordOdds(tagger)
         for batch in steps(batches, "text"):
-            offsets, found, scores = tag(batch, odds, tagger.moves)
+            offsets, found, scores = tag(batch, odds, tagger)
             texts = batch.column("text")
             spans = [toxic_spans(texts[row].as_py(), found[offsets[row]:offsets[row + 1]]) if s >= 0.5 else [] for row, s in enumerate(scores)]
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "score": pa.array(scores), "spans": pa.array(spans, place)})
@@ -219,7 +248,7 @@ def without_toxic(docs: DataFrame, tagger: Tagger, most: float = 0.5) -> DataFra
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         odds = WordOdds(tagger)
         for batch in steps(batches, "text"):
-            yield batch.filter(pa.array(tag(batch, odds, tagger.moves)[2] < most))
+            yield batch.filter(pa.array(tag(batch, odds, tagger)[2] < most))
 
     return docs.mapInArrow(run, docs.schema)
 
