@@ -193,7 +193,8 @@ def family_links(docs: DataFrame, sketches: DataFrame, families: DataFrame, leas
 
     def with_text(rows: DataFrame) -> DataFrame:
         rows = rows.withColumn("cell", F.xxhash64("component", "block", "part"))
-        found = texts.join(rows.withColumn("_id", F.coalesce("doc_id", F.lit(-1))), ["_id", "digest"])
+        # Families grow with the corpus: their members are dealt out by id, never broadcast.
+        found = texts.hint("merge").join(rows.withColumn("_id", F.coalesce("doc_id", F.lit(-1))), ["_id", "digest"])
         return found.select("cell", "node", "text", "probe")
 
     own = F.pmod(F.hash("node"), F.greatest("blocks", F.lit(1)))
@@ -228,8 +229,10 @@ def near_copies(docs: DataFrame, least: float = 0.8, cell_chars: int = CELL_CHAR
     copies = sketches.groupBy("word_key", "word_check").agg(F.min("node").alias("text_node"))
     distinct = sketches.join(copies.select(F.col("text_node").alias("node")), "node").select("node", F.explode("bands").alias("band"))
     shared = distinct.groupBy("band").agg(F.min("node").alias("least"), F.max("node").alias("most")).filter("least < most")
-    alike = distinct.join(shared, "band").filter("node > least").select(F.col("node").alias("a"), F.col("least").alias("b"))
-    links = family_links(docs, sketches, components(alike), least, cell_chars)
+    # A text's bands may have several smallest texts. It joins the lowest of them, and so do the others.
+    joined = distinct.join(shared, "band").filter("node > least").groupBy("node").agg(F.collect_set("least").alias("found"))
+    joined = joined.select(F.explode(F.concat(F.array("node"), "found")).alias("a"), F.array_min("found").alias("b"))
+    links = family_links(docs, sketches, components(joined), least, cell_chars)
     classes = components(links).select(F.col("node").alias("text_node"), F.col("component").alias("class_node"))
     placed = (sketches.select("node", "doc_id", "digest", "word_key", "word_check").join(copies, ["word_key", "word_check"])
               .join(classes, "text_node", "left").withColumn("class_node", F.coalesce("class_node", "text_node")))
