@@ -55,6 +55,7 @@ def parse(page: str) -> tuple[list[tuple[str, str]], list[tuple[int, int]]]:
     """A page as (tag, text) pieces without furniture, and the spans of its main elements.
 
     A piece is a tag with an empty text, or a stretch of text with an empty tag.
+    What is left of furniture is its tag in angle brackets, which costs next to nothing.
     Furniture that is never closed only loses its tag.
     """
     pieces: list[tuple[str, str]] = []
@@ -100,7 +101,7 @@ def learn_costs(pages: Iterable[str]) -> dict[str, float]:
         pieces, main = parse(page)
         if main:
             for n, (tag, _) in enumerate(pieces):
-                if tag:
+                if tag and not tag.startswith("<"):
                     (inside if any(a < n < b for a, b in main) else outside)[tag] += 1
     return {tag: LEAST_COST + OUTSIDE_COST * outside[tag] / (outside[tag] + inside[tag]) for tag in inside | outside}
 
@@ -125,7 +126,7 @@ def main_text(page: str, costs: dict[str, float]) -> str:
     """
     pieces, main = parse(page)
     unknown = LEAST_COST + OUTSIDE_COST / 10
-    scores = [-costs.get(tag, LEAST_COST if tag.strip("/") in INLINE | {"br"} else unknown) if tag else WORD_SCORE * len(text.split()) for tag, text in pieces]
+    scores = [-costs.get(tag, LEAST_COST if tag.strip("/") in INLINE | {"br"} or tag.startswith("<") else unknown) if tag else WORD_SCORE * len(text.split()) for tag, text in pieces]
     start, end = best_stretch(scores)
     shared = {(a, b): min(b, end) - max(a, start) for a, b in main}
     if shared and max(shared.values()) > 0:
