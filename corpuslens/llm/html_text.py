@@ -160,8 +160,8 @@ def extract(pages: DataFrame, costs: dict[str, float]) -> DataFrame:
 def fit(pages: DataFrame, sample: int = 1000) -> dict[str, float]:
     """Learn tag costs from at most ``sample`` pages with an article or main element, drawn by id."""
     labelled = pages.filter(F.col("html").rlike("(?i)<(article|main)[ >]"))
-    drawn = labelled.orderBy(unit_draw(F.lit("pages"), F.col("page_id")), "page_id").limit(sample)
-    return learn_costs(r.html for r in drawn.select("html").collect())
+    drawn = labelled.select("page_id").distinct().orderBy(unit_draw(F.lit("pages"), F.col("page_id")), "page_id").limit(sample)
+    return learn_costs(r.html for r in labelled.join(F.broadcast(drawn), "page_id").select("html").collect())
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:

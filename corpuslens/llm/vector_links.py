@@ -21,7 +21,7 @@ from corpuslens.llm.tables import unit_draw, written
 from corpuslens.session import table_path
 
 CODE_BITS, TABLES = 14, 20
-#: Vectors compared with each other in one step; fuller tables cells are dealt into blocks.
+#: Vectors compared with each other in one step; fuller cells are dealt into blocks.
 BLOCK = 1000
 
 
@@ -56,7 +56,9 @@ def encode(vectors: DataFrame, sample: int = 5000) -> DataFrame:
     The rotations come from at most ``sample`` vectors, drawn by node; the
     codes cover every row. Vectors of another length than most have codes of zeros.
     """
-    drawn = vectors.filter("label is not null and embedding is not null").orderBy(unit_draw(F.lit("vectors"), F.col("node")), "node").limit(sample).select("embedding").toArrow()
+    usable = vectors.filter("label is not null and embedding is not null")
+    drawn = usable.select("node").orderBy(unit_draw(F.lit("vectors"), F.col("node")), "node").limit(sample)
+    drawn = vectors.join(F.broadcast(drawn), "node").orderBy("node").select("embedding").toArrow()
     units = unit_vectors(drawn.column("embedding").combine_chunks())[1]
     lengths = np.array([len(v) for v in units], np.int64)
     common = int(np.bincount(lengths).argmax()) if len(units) else 1
