@@ -56,7 +56,7 @@ class Tagger:
 class WordOdds:
     """Factors by which words favour the toxic state; recent words are kept, up to ``remembered``."""
 
-    def __init__(self, tagger: Tagger, remembered: int = 600_000):
+    def __init__(self, tagger: Tagger, remembered: int = 300_000):
         self.weights, self.bias = tagger.weights.tolist(), tagger.bias
         self.remembered, self.known = remembered, {}
 
@@ -187,7 +187,7 @@ def train(texts: list[str], toxic: np.ndarray, rounds: int = 40, rate: float = 0
     return Tagger(weights, bias, np.exp(moves), regress(summaries(marginals(odds, offsets, np.exp(moves)), offsets), toxic))
 
 
-def fit(docs: DataFrame, labels: DataFrame, sample: int = 4000) -> Tagger:
+def fit(docs: DataFrame, labels: DataFrame, sample: int = 3000) -> Tagger:
     """Fit on at most ``sample`` labelled documents, drawn by their id.
 
     Documents whose crc32(doc_id) is divisible by 5 are held out. Rows without
