@@ -86,12 +86,6 @@ def normalize_text(col: Column | str) -> Column:
     return F.translate(F.lower(strip_accents(col)), "ς", "σ")
 
 
-def lower_fold_sigma(col: Column | str) -> Column:
-    """Lower case with final sigma folded, accents kept (for display forms)."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.translate(F.lower(c), "ς", "σ")
-
-
 def split_terms(normalized: Column, min_length: int = MIN_TERM_LENGTH) -> Column:
     """Array of letter runs of at least ``min_length`` code points, in order."""
     return F.filter(
@@ -130,13 +124,6 @@ def normalize_member(col: Column | str) -> Column:
     return F.upper(F.trim(F.regexp_replace(c, r"\s+", " ")))
 
 
-def blank_to_null(col: Column | str) -> Column:
-    """Trimmed text, with empty results as null."""
-    c = F.col(col) if isinstance(col, str) else col
-    t = F.trim(c)
-    return F.when(F.length(t) > 0, t)
-
-
 def normalize_gender(col: Column | str) -> Column:
     """Gender label trimmed and lower-cased; null stays null."""
     c = F.col(col) if isinstance(col, str) else col

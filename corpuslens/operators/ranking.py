@@ -31,32 +31,3 @@ def idf(df_col: Column, m_col: Column) -> Column:
 
 def tfidf(tf_col: Column, df_col: Column, m_col: Column) -> Column:
     return tf_col * idf(df_col, m_col)
-
-
-def with_doc_stats(counts: DataFrame, scope: Sequence[str], doc_key: str | None = None) -> DataFrame:
-    """Add ``df`` (documents of the scope holding the term) and ``occ``
-    (occurrences of the term in the scope) to ``(scope.., doc, term, tf)``.
-
-    ``counts`` has one row per (document, term), so ``df`` is the row count
-    of the (scope, term) window; one shuffle by (scope, term) serves both.
-    """
-    w = Window.partitionBy(*scope, "term")
-    return (counts.withColumn("df", F.count(F.lit(1)).over(w))
-            .withColumn("occ", F.sum("tf").over(w)))
-
-
-def documents_per_scope(counts: DataFrame, scope: Sequence[str], doc_key: str) -> DataFrame:
-    """``m``: distinct documents with terms per scope (one row per scope)."""
-    if scope:
-        return counts.groupBy(*scope).agg(F.countDistinct(doc_key).alias("m"))
-    return counts.agg(F.countDistinct(doc_key).alias("m"))
-
-
-def attach_scope_value(df: DataFrame, per_scope: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Join a one-row-per-scope table onto ``df`` (cross-free: with no scope
-    the single row is attached as literals by a join on a constant key)."""
-    if scope:
-        return df.join(per_scope, list(scope), "inner")
-    key = "_scope_key"
-    return (df.withColumn(key, F.lit(0))
-            .join(per_scope.withColumn(key, F.lit(0)), key, "inner").drop(key))

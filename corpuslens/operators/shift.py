@@ -20,16 +20,18 @@ from pyspark.sql import functions as F
 from corpuslens.operators.ranking import top_n
 
 
-def log_ratio_shift(sides: DataFrame, group: Sequence[str], n: int) -> DataFrame:
+def log_ratio_shift(sides: DataFrame, group: Sequence[str], n: int, both_sides: bool = True) -> DataFrame:
     """``sides`` holds ``(group.., term, c_a, c_b)`` rows, one side non-zero
-    each; returns ``(group.., direction, rank, term, count_a, count_b, change)``."""
+    each; returns ``(group.., direction, rank, term, count_a, count_b, change)``.
+    With ``both_sides``, groups that have no terms on one side are left out."""
     merged = sides.groupBy(*group, "term").agg(F.sum("c_a").alias("count_a"),
                                                 F.sum("c_b").alias("count_b"))
     g = Window.partitionBy(*group)
     stats = (merged.withColumn("N_a", F.sum("count_a").over(g))
              .withColumn("N_b", F.sum("count_b").over(g))
-             .withColumn("V", F.count(F.lit(1)).over(g))
-             .where((F.col("N_a") > 0) & (F.col("N_b") > 0)))
+             .withColumn("V", F.count(F.lit(1)).over(g)))
+    if both_sides:
+        stats = stats.where((F.col("N_a") > 0) & (F.col("N_b") > 0))
     # The change is the log of one ratio of integer products: terms whose
     # changes are mathematically equal get bit-identical doubles, so the
     # tie-break by term is decided by the data, not by rounding noise.

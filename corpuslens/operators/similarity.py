@@ -44,7 +44,7 @@ def normalize_vectors(weights: DataFrame, scope: Sequence[str], key: str) -> Dat
             .select(*scope, key, "term", (F.col("w") / F.col("_norm")).alias("w")))
 
 
-def _plan_sizes(unit: DataFrame, scope: Sequence[str], key: str, shuffle_partitions: int) -> tuple[int, int]:
+def _plan_sizes(unit: DataFrame, scope: Sequence[str], key: str) -> tuple[int, int]:
     """Blocks per scope and term shards, from two scalar counts."""
     keys_per_scope = unit.groupBy(*scope).agg(F.countDistinct(key).alias("m")) if scope else \
         unit.agg(F.countDistinct(key).alias("m"))
@@ -52,7 +52,7 @@ def _plan_sizes(unit: DataFrame, scope: Sequence[str], key: str, shuffle_partiti
     m = int(stats["m"] or 0)
     nnz = unit.count()
     nb = max(1, math.ceil(m / KEY_BLOCK))
-    shards = max(1, min(shuffle_partitions, math.ceil(nnz * nb / ROWS_PER_TASK)))
+    shards = max(1, math.ceil(nnz * nb / ROWS_PER_TASK))
     return nb, shards
 
 
@@ -109,8 +109,7 @@ def pair_cosines(weights: DataFrame, key: str, scope: Sequence[str] = (),
     # them from the speeches, and a lost executor does not replay the lineage.
     checkpoint_root(spark)
     unit = unit.checkpoint(eager=True)
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    nb, shards = _plan_sizes(unit, scope, key, shuffle_partitions)
+    nb, shards = _plan_sizes(unit, scope, key)
 
     block = F.pmod(F.xxhash64(F.col(key)), F.lit(nb)).cast("int")
     shard = F.pmod(F.xxhash64(F.col("term")), F.lit(shards)).cast("int")

@@ -104,7 +104,7 @@ def speaker_activity(c: Corpus, n: int = 25) -> DataFrame:
     s = with_term_totals(c)
     counted = s.groupBy("year", "member").agg(F.count(F.lit(1)).alias("speeches"),
                                               F.sum("n_terms").cast("long").alias("terms"))
-    counted = counted.withColumn("term_share", F.col("terms") / F.sum("terms").over(Window.partitionBy("year")))
+    counted = counted.withColumn("term_share", F.try_divide("terms", F.sum("terms").over(Window.partitionBy("year"))))
     ranked = top_n(counted, ["year"], [F.desc("terms"), F.desc("speeches"), F.asc("member")], n)
     return ranked.select("year", "rank", "member", "speeches", "terms", "term_share")
 

@@ -267,7 +267,7 @@ def party_vocabulary_silhouette(c: Corpus) -> DataFrame:
     a = F.col("a")
     b = F.when(parties_total > 1, F.coalesce(F.col("b_seen"), F.lit(2.0)))
     s = (F.when((F.col("size") <= 1) | b.isNull(), F.lit(0.0))
-         .otherwise((b - a) / F.greatest(a, b)))
+         .otherwise(F.coalesce(F.try_divide(b - a, F.greatest(a, b)), F.lit(0.0))))
     per_member = per_member.withColumn("s", s)
     by_party = per_member.groupBy(F.col("own").alias("party")).agg(
         F.count(F.lit(1)).alias("members"), F.avg("s").alias("silhouette"))

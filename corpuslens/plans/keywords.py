@@ -122,7 +122,7 @@ def rising_terms(c: Corpus, n: int = TOP_N) -> DataFrame:
         "year", "term", F.col("c").alias("c_a"), F.lit(0).cast("long").alias("c_b"))
     earlier = (counts.withColumnRenamed("year", "prev_year").join(prev, "prev_year")
                .select("year", "term", F.lit(0).cast("long").alias("c_a"), F.col("c").alias("c_b")))
-    shifted = log_ratio_shift(current.unionByName(earlier), ["year"], n)
+    shifted = log_ratio_shift(current.unionByName(earlier), ["year"], n, both_sides=False)
     return shifted.select("year", "direction", "rank", "term",
                           F.col("count_a").alias("count_year"),
                           F.col("count_b").alias("count_prev"), "change")

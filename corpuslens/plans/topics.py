@@ -9,6 +9,7 @@ hash-partitioned, sorted input so reruns give the same topics.
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.clustering import LDA, LDAModel
@@ -190,6 +191,6 @@ def topic_count_sweep(c: Corpus, ks=(5, 8, 10, 15), max_iter: int = 30, holdout:
         model = fit_lda(train, k, max_iter)
         ll = float(model.logLikelihood(test))
         lp = -ll / tokens if tokens else float("nan")
-        rows.append((int(k), lp, float(2.0 ** lp), ll))
+        rows.append((int(k), lp, math.exp(lp), ll))
     return c.spark.createDataFrame(
         rows, "k int, log_perplexity double, perplexity double, log_likelihood double")

@@ -67,7 +67,7 @@ DAY_MICROS = 86_400_000_000
 
 def late_speech_arrivals(c: Corpus) -> DataFrame:
     """Per sitting year, speeches by arrival delay band (whole days)."""
-    delay = F.floor((F.unix_micros("ingested_at") - F.unix_micros(F.to_timestamp("sitting_date")))
+    delay = F.floor((F.unix_micros("ingested_at") - F.unix_date("sitting_date").cast("long") * F.lit(DAY_MICROS))
                     / F.lit(float(DAY_MICROS))).cast("long")
     band = (F.when(F.col("delay_days") < 0, "before_sitting")
             .when(F.col("delay_days") <= 7, "on_time")

@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from corpuslens.functions.text import percent, tokenize
 from corpuslens.sources.speeches import (
@@ -51,6 +52,13 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def _stored_schema(spark: SparkSession) -> StructType:
+    """Columns of the speech and quarantine tables; a table without rows can't tell them."""
+    raw = precheck(spark.createDataFrame([], RAW_SPEECH_SCHEMA))
+    return raw.select(*cleaned_columns(F.lit(None).cast("string")), fingerprint().alias("fingerprint"),
+                      F.lit(0).cast("long").alias(BATCH_COL)).schema
+
+
 def _write_batch(df: DataFrame, path: str, partitions: list[str]) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partitions).parquet(path))
@@ -66,7 +74,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, table: str, quarantine: str) -
     if _table_exists(spark, table):
         years = [r["_year"] for r in ranked.where(F.col("_precheck").isNull())
                  .select("_year").distinct().collect()]
-        stored = (spark.read.parquet(table)
+        stored = (spark.read.schema(_stored_schema(spark)).parquet(table)
                   .where(F.col("year").isin(years) & (F.col(BATCH_COL) < F.lit(batch_id)))
                   .select(F.col("fingerprint").alias("_fp")).distinct()
                   .withColumn("_seen", F.lit(True)))
@@ -79,10 +87,11 @@ def ingest_batch(batch: DataFrame, batch_id: int, table: str, quarantine: str) -
                         F.lit(batch_id).cast("long").alias(BATCH_COL))
     out.persist()
     try:
-        _write_batch(out.where(F.col("reason").isNull()).select(*VALID_COLUMNS, "fingerprint", BATCH_COL),
-                     table, ["year", BATCH_COL])
+        # The table comes last: it is read above, and writing it drops what was kept from it.
         _write_batch(out.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS, BATCH_COL),
                      quarantine, [BATCH_COL])
+        _write_batch(out.where(F.col("reason").isNull()).select(*VALID_COLUMNS, "fingerprint", BATCH_COL),
+                     table, ["year", BATCH_COL])
     finally:
         out.unpersist()
 
@@ -97,11 +106,11 @@ def start_ingest(spark: SparkSession, source: str, table: str, quarantine: str,
 
 
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*VALID_COLUMNS)
+    return spark.read.schema(_stored_schema(spark)).parquet(table).select(*VALID_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
-    return spark.read.parquet(quarantine).select(*QUARANTINE_COLUMNS)
+    return spark.read.schema(_stored_schema(spark)).parquet(quarantine).select(*QUARANTINE_COLUMNS)
 
 
 def _valid_unique(stream: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ def test_topic_count_sweep_scores_held_out_speeches(small):
     assert [r["k"] for r in rows] == [2, 3]
     for r in rows:
         assert r["log_likelihood"] < 0 < r["log_perplexity"]
-        assert math.isclose(r["perplexity"], 2.0 ** r["log_perplexity"], rel_tol=1e-12)
+        assert math.isclose(r["perplexity"], math.exp(r["log_perplexity"]), rel_tol=1e-12)
 
 
 def test_member_clusters_cover_every_member(small):
