@@ -86,30 +86,10 @@ def normalize_text(col: Column | str) -> Column:
     return F.translate(F.lower(strip_accents(col)), "ς", "σ")
 
 
-def split_terms(normalized: Column, min_length: int = MIN_TERM_LENGTH) -> Column:
-    """Array of letter runs of at least ``min_length`` code points, in order."""
-    return F.filter(
-        F.split(normalized, TERM_SEPARATOR), lambda x: F.length(x) >= min_length
-    )
-
-
-def tokenize(
-    col: Column | str,
-    stopwords: Iterable[str] | None = None,
-    min_length: int = MIN_TERM_LENGTH,
-) -> Column:
-    """Normalised terms of a text in text order, stop words removed.
-
-    ``stopwords`` is a bounded literal set; Catalyst turns the membership
-    test into a hash set (``INSET``), so the filter costs one lookup per
-    piece. Callers with an unbounded list use the join path in
-    :mod:`corpuslens.operators.terms` instead.
-    """
-    pieces = F.split(normalize_text(col), TERM_SEPARATOR)
-    stop = sorted(set(stopwords or ()))
-    if stop:
-        return F.filter(pieces, lambda x: (F.length(x) >= min_length) & ~x.isin(stop))
-    return F.filter(pieces, lambda x: F.length(x) >= min_length)
+def tokenize(col: Column | str, min_length: int = MIN_TERM_LENGTH) -> Column:
+    """Normalised terms of a text in text order: letter runs of at least
+    ``min_length`` code points, stop words included."""
+    return F.filter(F.split(normalize_text(col), TERM_SEPARATOR), lambda x: F.length(x) >= min_length)
 
 
 def clean_special(col: Column | str, replacement: str = " ") -> Column:

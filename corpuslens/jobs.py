@@ -1,320 +1,122 @@
-"""Entry points of the jobs: each takes a session and a data folder holding
-``speeches``, ``members``, ``stopword_lines`` and ``event_phases`` Parquet
-tables, and returns the job's result as a DataFrame (nothing is collected).
+"""Entry points of the jobs.
 
-Jobs that write tables write them under the session's shared folder
-(``spark.checkpoint.dir``).
+Each takes a session and the speeches to work on, and returns the job's result
+as a DataFrame. The speeches are a folder holding the ``speeches``, ``members``,
+``stopword_lines`` and ``event_phases`` Parquet tables, or a
+:class:`~corpuslens.plans.corpus.Corpus`, for example one over the table that
+``speeches_load`` stored, which saves cleaning the feed again. Named options, such as ``k``,
+``event_name`` or ``path``, are those of the job's plan function.
+
+Jobs that write tables write them to ``path``, by default to a new folder under the
+session's shared folder (``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
 from corpuslens.plans import activity, clusters, keywords, similarity, sketches, store, text_jobs, topics, validation, weights
 from corpuslens.plans.corpus import Corpus
-from corpuslens.session import scratch_path
 
 
-def _c(spark: SparkSession, data_dir: str) -> Corpus:
-    return Corpus(spark, data_dir)
+def _job(plan: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    @wraps(plan)
+    def run(spark: SparkSession, data: str | Corpus, **options) -> DataFrame:
+        return plan(data if isinstance(data, Corpus) else Corpus(spark, data), **options)
+    return run
 
 
 # Loading and validation
-def speeches_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validation.load_speech_table(_c(spark, data_dir))
-
-
-def speech_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validation.write_quarantine(_c(spark, data_dir))
-
-
-def stopword_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _c(spark, data_dir).stopwords
-
-
-def role_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validation.role_lists(_c(spark, data_dir))
-
-
-def speaker_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validation.speaker_resolution(_c(spark, data_dir))
-
-
-def unmatched_speakers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validation.unmatched_speakers(_c(spark, data_dir))
-
-
-def late_speech_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validation.late_speech_arrivals(_c(spark, data_dir))
-
+speeches_load = _job(validation.load_speech_table)
+speech_quarantine = _job(validation.write_quarantine)
+stopword_set = _job(text_jobs.stopwords)
+role_lists = _job(validation.role_lists)
+speaker_resolution = _job(validation.speaker_resolution)
+unmatched_speakers = _job(validation.unmatched_speakers)
+late_speech_arrivals = _job(validation.late_speech_arrivals)
 
 # Text products
-def speech_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    return text_jobs.speech_terms(_c(spark, data_dir))
-
-
-def speech_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return text_jobs.speech_term_counts(_c(spark, data_dir))
-
-
-def accent_free_speeches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return text_jobs.accent_free_speeches(_c(spark, data_dir))
-
-
-def special_char_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return text_jobs.special_char_cleanup(_c(spark, data_dir))
-
-
-def term_display_forms(spark: SparkSession, data_dir: str) -> DataFrame:
-    return text_jobs.term_display_forms(_c(spark, data_dir))
-
-
-def member_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return text_jobs.member_documents(_c(spark, data_dir))
-
-
-def speech_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return text_jobs.speech_text_lines(_c(spark, data_dir))
-
-
-def corpus_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return text_jobs.corpus_vocabulary(_c(spark, data_dir))
-
-
-def speech_count_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return text_jobs.speech_count_vectors(_c(spark, data_dir))
-
-
-def yearly_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return text_jobs.yearly_document_frequency(_c(spark, data_dir))
-
-
-def stemmed_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return text_jobs.stemmed_term_counts(_c(spark, data_dir))
-
+speech_terms = _job(text_jobs.speech_terms)
+speech_term_counts = _job(text_jobs.speech_term_counts)
+accent_free_speeches = _job(text_jobs.accent_free_speeches)
+special_char_cleanup = _job(text_jobs.special_char_cleanup)
+term_display_forms = _job(text_jobs.term_display_forms)
+member_documents = _job(text_jobs.member_documents)
+speech_text_lines = _job(text_jobs.speech_text_lines)
+corpus_vocabulary = _job(text_jobs.corpus_vocabulary)
+speech_count_vectors = _job(text_jobs.speech_count_vectors)
+yearly_document_frequency = _job(text_jobs.yearly_document_frequency)
+stemmed_term_counts = _job(text_jobs.stemmed_term_counts)
 
 # Keywords
-def member_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    return keywords.member_keywords(_c(spark, data_dir))
-
-
-def stemmed_member_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    return keywords.stemmed_member_keywords(_c(spark, data_dir))
-
-
-def party_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    return keywords.party_keywords(_c(spark, data_dir))
-
-
-def chamber_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    return keywords.chamber_keywords(_c(spark, data_dir))
-
-
-def keyword_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return keywords.keyword_evolution(_c(spark, data_dir))
-
-
-def rising_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    return keywords.rising_terms(_c(spark, data_dir))
-
-
-def member_crisis_shift(spark: SparkSession, data_dir: str) -> DataFrame:
-    return keywords.member_crisis_shift(_c(spark, data_dir))
-
-
-def party_crisis_shift(spark: SparkSession, data_dir: str) -> DataFrame:
-    return keywords.party_crisis_shift(_c(spark, data_dir))
-
-
-def chamber_crisis_shift(spark: SparkSession, data_dir: str) -> DataFrame:
-    return keywords.chamber_crisis_shift(_c(spark, data_dir))
-
+member_keywords = _job(store.stored_member_keywords)
+stemmed_member_keywords = _job(keywords.stemmed_member_keywords)
+party_keywords = _job(store.stored_party_keywords)
+chamber_keywords = _job(keywords.chamber_keywords)
+keyword_evolution = _job(keywords.keyword_evolution)
+rising_terms = _job(keywords.rising_terms)
+member_crisis_shift = _job(keywords.member_crisis_shift)
+party_crisis_shift = _job(keywords.party_crisis_shift)
+chamber_crisis_shift = _job(keywords.chamber_crisis_shift)
 
 # Weights
-def member_term_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weights.member_term_tfidf(_c(spark, data_dir))
-
-
-def member_top_tfidf_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weights.member_top_tfidf_terms(_c(spark, data_dir))
-
-
-def hashed_term_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weights.hashed_term_features(_c(spark, data_dir))
-
+member_term_tfidf = _job(weights.member_term_tfidf)
+member_top_tfidf_terms = _job(weights.member_top_tfidf_terms)
+hashed_term_features = _job(weights.hashed_term_features)
 
 # Shares and activity
-def yearly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.yearly_activity(_c(spark, data_dir))
-
-
-def gender_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.gender_share_by_year(_c(spark, data_dir))
-
-
-def role_share_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.role_share_by_gender(_c(spark, data_dir))
-
-
-def office_holders_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.office_holders_by_year(_c(spark, data_dir))
-
-
-def party_speech_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.party_speech_share(_c(spark, data_dir))
-
-
-def gender_speech_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.gender_speech_share(_c(spark, data_dir))
-
-
-def speaker_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.speaker_activity(_c(spark, data_dir))
-
-
-def party_switchers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.party_switchers(_c(spark, data_dir))
-
-
-def region_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.region_activity(_c(spark, data_dir))
-
+yearly_activity = _job(activity.yearly_activity)
+gender_share_by_year = _job(activity.gender_share_by_year)
+role_share_by_gender = _job(activity.role_share_by_gender)
+office_holders_by_year = _job(activity.office_holders_by_year)
+party_speech_share = _job(activity.party_speech_share)
+gender_speech_share = _job(activity.gender_speech_share)
+speaker_activity = _job(activity.speaker_activity)
+party_switchers = _job(activity.party_switchers)
+region_activity = _job(activity.region_activity)
 
 # Similarity
-def similar_member_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return similarity.similar_member_pairs(_c(spark, data_dir))
-
-
-def member_pair_cosines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return similarity.member_pair_cosines(_c(spark, data_dir))
-
-
-def approx_similar_member_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return similarity.approx_similar_member_pairs(_c(spark, data_dir))
-
-
-def hashed_similar_member_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return similarity.hashed_similar_member_pairs(_c(spark, data_dir))
-
-
-def similar_party_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return similarity.similar_party_pairs(_c(spark, data_dir))
-
-
-def member_nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return similarity.member_nearest_neighbors(_c(spark, data_dir))
-
-
-def yearly_similar_member_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return similarity.yearly_similar_member_pairs(_c(spark, data_dir))
-
-
-def party_cohesion(spark: SparkSession, data_dir: str) -> DataFrame:
-    return similarity.party_cohesion(_c(spark, data_dir))
-
+similar_member_pairs = _job(similarity.similar_member_pairs)
+member_pair_cosines = _job(similarity.member_pair_cosines)
+approx_similar_member_pairs = _job(similarity.approx_similar_member_pairs)
+hashed_similar_member_pairs = _job(similarity.hashed_similar_member_pairs)
+similar_party_pairs = _job(similarity.similar_party_pairs)
+member_nearest_neighbors = _job(similarity.member_nearest_neighbors)
+yearly_similar_member_pairs = _job(similarity.yearly_similar_member_pairs)
+party_cohesion = _job(similarity.party_cohesion)
 
 # Topics
-def corpus_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return topics.corpus_topics(_c(spark, data_dir))
-
-
-def yearly_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return topics.yearly_topics(_c(spark, data_dir))
-
-
-def speech_topic_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return topics.speech_topic_mix(_c(spark, data_dir)).select("speech_id", "mix", "dominant")
-
-
-def member_topic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return topics.member_topic_profile(_c(spark, data_dir))
-
-
-def topic_prevalence_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return topics.topic_prevalence_by_year(_c(spark, data_dir))
-
-
-def topic_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    return topics.topic_count_sweep(_c(spark, data_dir))
-
+corpus_topics = _job(topics.corpus_topics)
+yearly_topics = _job(topics.yearly_topics)
+topic_evolution = _job(topics.topic_evolution)
+speech_topic_mix = _job(topics.speech_topics)
+member_topic_profile = _job(topics.member_topic_profile)
+topic_prevalence_by_year = _job(topics.topic_prevalence_by_year)
+topic_count_sweep = _job(topics.topic_count_sweep)
 
 # Clusters
-def member_keyword_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clusters.member_keyword_clusters(_c(spark, data_dir))
-
-
-def party_keyword_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clusters.party_keyword_clusters(_c(spark, data_dir))
-
-
-def stemmed_member_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clusters.stemmed_member_clusters(_c(spark, data_dir))
-
-
-def word2vec_member_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clusters.word2vec_member_clusters(_c(spark, data_dir))
-
-
-def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clusters.cluster_sizes(_c(spark, data_dir))
-
-
-def keyword_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clusters.keyword_embeddings(_c(spark, data_dir))
-
-
-def kmeans_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clusters.kmeans_k_sweep(_c(spark, data_dir))
-
-
-def member_tfidf_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clusters.member_tfidf_clusters(_c(spark, data_dir))
-
-
-def speech_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clusters.speech_clusters(_c(spark, data_dir))
-
-
-def cluster_participation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clusters.cluster_participation(_c(spark, data_dir))
-
-
-def party_vocabulary_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clusters.party_vocabulary_silhouette(_c(spark, data_dir))
-
+member_keyword_clusters = _job(clusters.member_keyword_clusters)
+party_keyword_clusters = _job(clusters.party_keyword_clusters)
+stemmed_member_clusters = _job(clusters.stemmed_member_clusters)
+word2vec_member_clusters = _job(clusters.word2vec_member_clusters)
+cluster_sizes = _job(clusters.cluster_sizes)
+keyword_embeddings = _job(clusters.keyword_embeddings)
+kmeans_k_sweep = _job(clusters.kmeans_k_sweep)
+member_tfidf_clusters = _job(clusters.member_tfidf_clusters)
+speech_clusters = _job(clusters.speech_clusters)
+cluster_participation = _job(clusters.cluster_participation)
+party_vocabulary_silhouette = _job(clusters.party_vocabulary_silhouette)
 
 # Keyword store
-def keyword_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = _c(spark, data_dir)
-    return store.export_keyword_text(keywords.member_keywords(c), scratch_path(spark, "keyword_text"))
-
-
-def keyword_lookup(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
-    """Store member keywords, then read back one year (default: the latest)."""
-    c = _c(spark, data_dir)
-    path = scratch_path(spark, "keyword_store")
-    store.write_keywords(keywords.member_keywords(c), path)
-    years = store.stored_years(spark, path)
-    wanted = year if year is not None else (years[-1] if years else 0)
-    return store.keyword_lookup(spark, path, wanted)
-
+keyword_text_export = _job(store.keyword_text_export)
+keyword_lookup = _job(store.latest_keywords)
 
 # Sketches and samples
-def approx_distinct_terms_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sketches.approx_distinct_terms_by_year(_c(spark, data_dir))
-
-
-def approx_speech_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sketches.approx_speech_length_quantiles(_c(spark, data_dir))
-
-
-def heavy_hitter_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sketches.heavy_hitter_terms(_c(spark, data_dir))
-
-
-def speech_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sketches.speech_sample(_c(spark, data_dir))
-
-
-def approx_party_term_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sketches.approx_party_term_share(_c(spark, data_dir))
+approx_distinct_terms_by_year = _job(sketches.approx_distinct_terms_by_year)
+approx_speech_length_quantiles = _job(sketches.approx_speech_length_quantiles)
+heavy_hitter_terms = _job(sketches.heavy_hitter_terms)
+speech_sample = _job(sketches.speech_sample)
+approx_party_term_share = _job(sketches.approx_party_term_share)

@@ -24,6 +24,18 @@ def top_n(df: DataFrame, group: Sequence[str], order: Sequence[Column], n: int,
             .withColumn(rank_col, F.col(rank_col).cast("int")))
 
 
+def largest(df: DataFrame, group: Sequence[str], order: Sequence[Column], n: int, spread: Column,
+            parts: int = 64) -> DataFrame:
+    """The first ``n`` rows of each group for an ``n`` too large to trim before the shuffle.
+
+    Each group is cut in ``parts`` slices by a hash of ``spread`` first, so the
+    last task ranks at most ``parts * n`` rows, however large the group.
+    """
+    sliced = df.withColumn("_slice", F.pmod(F.xxhash64(spread), F.lit(parts)))
+    best = top_n(sliced, [*group, "_slice"], order, n, "_place").drop("_slice", "_place")
+    return top_n(best, group, order, n, "_place").drop("_place")
+
+
 def idf(df_col: Column, m_col: Column) -> Column:
     """Smoothed inverse document frequency ln((m + 1) / (df + 1))."""
     return F.log((m_col + F.lit(1.0)) / (df_col + F.lit(1.0)))

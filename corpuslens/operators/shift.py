@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpuslens.operators.ranking import top_n
@@ -26,10 +26,12 @@ def log_ratio_shift(sides: DataFrame, group: Sequence[str], n: int, both_sides:
     With ``both_sides``, groups that have no terms on one side are left out."""
     merged = sides.groupBy(*group, "term").agg(F.sum("c_a").alias("count_a"),
                                                 F.sum("c_b").alias("count_b"))
-    g = Window.partitionBy(*group)
-    stats = (merged.withColumn("N_a", F.sum("count_a").over(g))
-             .withColumn("N_b", F.sum("count_b").over(g))
-             .withColumn("V", F.count(F.lit(1)).over(g)))
+    # Totals are aggregated and joined back: a window would put a group's whole vocabulary into one task.
+    # Counting V by a condition on both counts keeps the two uses of ``merged`` alike, so it is computed once.
+    totals = merged.groupBy(*group).agg(
+        F.sum("count_a").alias("N_a"), F.sum("count_b").alias("N_b"),
+        F.count_if(F.col("count_a") + F.col("count_b") > 0).alias("V"))
+    stats = merged.join(totals, list(group))
     if both_sides:
         stats = stats.where((F.col("N_a") > 0) & (F.col("N_b") > 0))
     # The change is the log of one ratio of integer products: terms whose

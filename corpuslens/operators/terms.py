@@ -1,11 +1,10 @@
 """The term stream: one row per kept term occurrence of each speech.
 
 Every text job starts here. A speech is normalised and split in a single
-projection; the stop-word filter runs inside the same projection as a hash
-set lookup when the list is bounded (the normal case), so the stream never
-needs a shuffle of its own. Counting jobs then aggregate with map-side
-partial aggregation, which folds a speech's repeated terms before anything
-crosses the network.
+projection, and an anti-join removes the stop words. Spark broadcasts a list
+of ordinary size, so the stream has no shuffle of its own, and shuffles a long
+one. Counting jobs then aggregate with map-side partial aggregation, which
+folds a speech's repeated terms before anything crosses the network.
 """
 
 from __future__ import annotations
@@ -16,63 +15,43 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpuslens.functions.greek_stem import stem_terms
-from corpuslens.functions.text import MIN_TERM_LENGTH, normalize_text, split_terms, tokenize
-from corpuslens.sources.stopwords import bounded_stopwords
+from corpuslens.functions.text import MIN_TERM_LENGTH, normalize_text, tokenize
 
 
-class StopWords:
-    """A stop-word set that is inlined when small and joined when large."""
-
-    def __init__(self, words: DataFrame):
-        self.frame = words
-        self.literal = bounded_stopwords(words)
-
-    @property
-    def inline(self) -> bool:
-        return self.literal is not None
-
-
-def _keep_cols(keep: Sequence[str | Column]) -> list[Column]:
-    return [F.col(c) if isinstance(c, str) else c for c in keep]
+def without_stopwords(terms: DataFrame, stopwords: DataFrame) -> DataFrame:
+    """Rows whose ``term`` is not among the words of ``stopwords`` (word)."""
+    return terms.join(stopwords.select(F.col("word").alias("term")), "term", "left_anti")
 
 
 def term_stream(
     speeches: DataFrame,
-    stop: StopWords,
+    stopwords: DataFrame,
     keep: Sequence[str | Column] = ("speech_id",),
     with_position: bool = False,
     text_col: str = "speech",
     min_length: int = MIN_TERM_LENGTH,
 ) -> DataFrame:
-    """``keep`` columns plus ``term`` (and ``position`` from 1) per kept term."""
-    cols = _keep_cols(keep)
-    if stop.inline:
-        arr = tokenize(F.col(text_col), stop.literal, min_length)
-        staged = speeches.select(*cols, arr.alias("_terms"))
-        rest = [c for c in staged.columns if c != "_terms"]
-        # The outer explode keeps Catalyst from inferring a "has terms" filter
-        # that it would push below the copy-detection window into the scan,
-        # tokenising every speech twice; empty arrays give one null row,
-        # dropped right away.
-        if with_position:
-            return (staged.select(*rest, F.posexplode_outer("_terms").alias("position", "term"))
-                    .where(F.col("term").isNotNull())
-                    .withColumn("position", (F.col("position") + 1).cast("int")))
-        return (staged.select(*rest, F.explode_outer("_terms").alias("term"))
-                .where(F.col("term").isNotNull()))
-    # Unbounded list: explode the pieces, remove stop words with a join and,
-    # when positions are wanted, renumber the survivors within each speech.
-    pieces = speeches.select(*cols, F.posexplode_outer(
-        split_terms(normalize_text(F.col(text_col)), min_length)).alias("_pos", "term")).where(
-        F.col("term").isNotNull())
-    kept = pieces.join(stop.frame.withColumnRenamed("word", "term"), "term", "left_anti")
-    if with_position:
-        w = Window.partitionBy("speech_id").orderBy("_pos")
-        kept = kept.withColumn("position", F.row_number().over(w).cast("int"))
-    return kept.drop("_pos")
-
-
-def surface_stream(speeches: DataFrame, stop: StopWords, text_col: str = "speech",
+    """``keep`` columns plus ``term`` per kept term.
+
+    With ``with_position``, ``keep`` must hold ``speech_id``, and ``position``
+    numbers the kept terms of each speech from 1.
+    """
+    cols = [F.col(c) if isinstance(c, str) else c for c in keep]
+    # The outer explode keeps Catalyst from inferring a "has terms" filter
+    # that it would push below the copy-detection window into the scan,
+    # tokenising every speech twice; empty arrays give one null row,
+    # dropped right away.
+    words = tokenize(F.col(text_col), min_length)
+    if not with_position:
+        pieces = speeches.select(*cols, F.explode_outer(words).alias("term"))
+        return without_stopwords(pieces.where(F.col("term").isNotNull()), stopwords)
+    pieces = speeches.select(*cols, F.posexplode_outer(words).alias("_place", "term"))
+    kept = without_stopwords(pieces.where(F.col("term").isNotNull()), stopwords)
+    in_order = Window.partitionBy("speech_id").orderBy("_place")
+    return kept.withColumn("position", F.row_number().over(in_order).cast("int")).drop("_place")
+
+
+def surface_stream(speeches: DataFrame, stopwords: DataFrame, text_col: str = "speech",
                    min_length: int = MIN_TERM_LENGTH) -> DataFrame:
     """``(term, spelling)`` per kept occurrence: the normalised term next to
     its lower-cased original spelling (accents and final sigma kept).
@@ -87,9 +66,7 @@ def surface_stream(speeches: DataFrame, stop: StopWords, text_col: str = "speech
         normalize_text(s).alias("term"), s.alias("spelling"))).alias("_pairs"))
     pairs = staged.select(F.explode_outer("_pairs").alias("p")).where(F.col("p").isNotNull())
     pairs = pairs.select("p.term", "p.spelling").where(F.length("term") >= min_length)
-    if stop.inline:
-        return pairs.where(~F.col("term").isin(stop.literal))
-    return pairs.join(stop.frame.withColumnRenamed("word", "term"), "term", "left_anti")
+    return without_stopwords(pairs, stopwords)
 
 
 def term_counts(terms: DataFrame, keys: Sequence[str], name: str = "tf") -> DataFrame:

@@ -13,9 +13,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpuslens.operators.terms import StopWords, term_stream
+from corpuslens.operators.terms import term_stream
 from corpuslens.sources import tables
-from corpuslens.sources.speeches import valid_speeches
+from corpuslens.sources.speeches import read_speech_table, valid_speeches
 from corpuslens.sources.stopwords import stopword_set
 
 
@@ -51,10 +51,6 @@ class Corpus:
     def stopwords(self) -> DataFrame:
         return stopword_set(self.stopword_lines)
 
-    @cached_property
-    def stop(self) -> StopWords:
-        return StopWords(self.stopwords)
-
     @cached_property
     def members(self) -> DataFrame:
         return self._members if self._members is not None else tables.read_members(self.spark, self.data_dir)
@@ -68,7 +64,7 @@ class Corpus:
     def terms(self, keep=("speech_id",), with_position: bool = False,
               speeches: DataFrame | None = None) -> DataFrame:
         """Term stream of (the given or all) valid speeches."""
-        return term_stream(self.speeches if speeches is None else speeches, self.stop,
+        return term_stream(self.speeches if speeches is None else speeches, self.stopwords,
                            keep=keep, with_position=with_position)
 
     def party_speeches(self) -> DataFrame:
@@ -77,5 +73,7 @@ class Corpus:
                 .where(F.col("party").isNotNull() & (F.length("party") > 0)))
 
 
-def corpus(spark: SparkSession, data_dir: str) -> Corpus:
-    return Corpus(spark, data_dir)
+def stored_corpus(spark: SparkSession, data_dir: str, speech_table: str) -> Corpus:
+    """The corpus of a data folder whose speeches were loaded into ``speech_table``:
+    jobs read that table, only its needed years, and don't clean the feed again."""
+    return Corpus(spark, data_dir, speeches=read_speech_table(spark, speech_table))

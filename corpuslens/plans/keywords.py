@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from corpuslens.operators.ranking import top_n
+from corpuslens.operators.ranking import largest, top_n
 from corpuslens.operators.shift import log_ratio_shift
 from corpuslens.operators.terms import stemmed_counts, term_counts
 from corpuslens.plans.corpus import Corpus
@@ -41,8 +41,8 @@ def keyword_lists(counts: DataFrame, key: str, max_df: float = MAX_DF,
                     .where(F.col("df") <= F.col("m") * F.lit(float(max_df))).drop("m"))
     else:
         eligible = stats.where(F.col("df") <= F.lit(int(max_df)))
-    vocab = top_n(eligible.where("_first").select("year", "term", "occ"),
-                  ["year"], [F.desc("occ"), F.asc("term")], vocab_size, "vrank")
+    vocab = largest(eligible.where("_first").select("year", "term", "occ"),
+                    ["year"], [F.desc("occ"), F.asc("term")], vocab_size, F.col("term"))
     kept = eligible.join(vocab.select("year", "term"), ["year", "term"], "left_semi")
     ranked = top_n(kept, [key, "year"], [F.desc("tf"), F.asc("term")], n)
     return ranked.select(key, "year", "rank", "term", "tf")

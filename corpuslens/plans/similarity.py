@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from corpuslens.operators.ranking import top_n
 from corpuslens.operators.cosine_lsh import similar_pairs_lsh
-from corpuslens.operators.similarity import pair_cosines
+from corpuslens.operators.similarity import normalize_vectors, pair_cosines
 from corpuslens.plans.corpus import Corpus
 from corpuslens.plans.weights import hashed_counts, key_vectors, member_term_tfidf, weigh
 
@@ -74,23 +74,27 @@ def main_party(c: Corpus) -> DataFrame:
 
 
 def party_cohesion(c: Corpus) -> DataFrame:
-    """Mean cosine of member pairs inside each party and across its border."""
+    """Mean cosine of member pairs inside each party and across its border.
+
+    The cosines of unit vectors add up to dot products of their sums, so the
+    means follow from one summed vector per party, without any pairs.
+    """
     vectors = key_vectors(c, "member")
     labels = main_party(c).join(vectors.select("member").distinct(), "member")
     sizes = labels.groupBy("party").agg(F.count(F.lit(1)).alias("members"))
     total = labels.agg(F.count(F.lit(1))).scalar()
-    pairs = pair_cosines(vectors, "member")
-    l1 = labels.select(F.col("member").alias("key_1"), F.col("party").alias("p1"))
-    l2 = labels.select(F.col("member").alias("key_2"), F.col("party").alias("p2"))
-    labelled = pairs.join(l1, "key_1").join(l2, "key_2")
-    within = (labelled.where(F.col("p1") == F.col("p2"))
-              .groupBy(F.col("p1").alias("party")).agg(F.sum("cosine").alias("within_sum")))
-    across = labelled.where(F.col("p1") != F.col("p2"))
-    outside = (across.select(F.col("p1").alias("party"), "cosine")
-               .unionByName(across.select(F.col("p2").alias("party"), "cosine"))
-               .groupBy("party").agg(F.sum("cosine").alias("outside_sum")))
+    sums = (normalize_vectors(vectors, [], "member").join(labels, "member").groupBy("party", "term")
+            .agg(F.sum("w").alias("s"), F.sum(F.col("w") * F.col("w")).alias("squares")))
+    everyone = sums.groupBy("term").agg(F.sum("s").alias("all_s"), F.sum("squares").alias("_squares"))
+    products = sums.join(everyone, "term").groupBy("party").agg(
+        ((F.sum(F.col("s") * F.col("s")) - F.sum("squares")) / 2).alias("within_sum"),
+        F.sum(F.col("s") * (F.col("all_s") - F.col("s"))).alias("outside_sum"))
     n = F.col("members")
-    return (sizes.join(within, "party", "left").join(outside, "party", "left")
-            .select("party", "members",
-                    F.when(n >= 2, F.coalesce("within_sum", F.lit(0.0)) / (n * (n - 1) / 2)).alias("within_mean"),
-                    F.when(total - n > 0, F.coalesce("outside_sum", F.lit(0.0)) / (n * (total - n))).alias("outside_mean")))
+
+    def mean(sum_of_cosines: str, pairs):
+        return F.greatest(F.coalesce(sum_of_cosines, F.lit(0.0)), F.lit(0.0)) / pairs
+
+    return sizes.join(products, "party", "left").select(
+        "party", "members",
+        F.when(n >= 2, mean("within_sum", n * (n - 1) / 2)).alias("within_mean"),
+        F.when(total - n > 0, mean("outside_sum", n * (total - n))).alias("outside_mean"))

@@ -3,7 +3,7 @@ frequent terms, and estimates from a reproducible sample of speeches."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpuslens.operators.terms import term_counts
@@ -46,8 +46,8 @@ def heavy_hitter_terms(c: Corpus, share: float = 0.001) -> DataFrame:
     spilling; the counts are exact, so the estimate never errs.
     """
     counts = term_counts(c.terms(keep=("year",)), ["year"], "estimated_count")
-    total = F.sum("estimated_count").over(Window.partitionBy("year"))
-    return (counts.withColumn("_n", total).where(F.col("estimated_count") > F.col("_n") * F.lit(share))
+    totals = counts.groupBy("year").agg(F.sum("estimated_count").alias("_n"))
+    return (counts.join(totals, "year").where(F.col("estimated_count") > F.col("_n") * F.lit(share))
             .select("year", "term", "estimated_count"))
 
 

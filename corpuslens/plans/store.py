@@ -1,4 +1,4 @@
-"""The member keyword store: keywords written partitioned by year, read
+"""The keyword stores of members and parties: keywords written partitioned by year, read
 back one year at a time, exported as text, refreshed for missing years and
 updated for late-arriving speeches.
 
@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from corpuslens.functions.text import keyword_line
 from corpuslens.plans.corpus import Corpus
-from corpuslens.plans.keywords import member_keywords
-
-KEYWORD_COLUMNS = ["member", "year", "rank", "term", "tf"]
+from corpuslens.plans.keywords import member_keywords, party_keywords
+from corpuslens.session import scratch_path
 
 
 def _overwrite_years(df: DataFrame, path: str, fmt: str = "parquet") -> None:
@@ -26,11 +25,30 @@ def _overwrite_years(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 
 def write_keywords(keywords: DataFrame, path: str) -> None:
     """Store keywords; each year present in ``keywords`` is replaced whole."""
-    _overwrite_years(keywords.select(*KEYWORD_COLUMNS), path)
+    _overwrite_years(keywords, path)
+
+
+def read_keywords(spark: SparkSession, path: str, key: str = "member") -> DataFrame:
+    """Stored keywords; the declared schema also reads a store without any."""
+    stored = spark.read.schema(f"{key} string, rank int, term string, tf long, year int").parquet(path)
+    return stored.select(key, "year", "rank", "term", "tf")
+
+
+def stored_member_keywords(c: Corpus, path: str | None = None, **options) -> DataFrame:
+    """Write the keywords of members by year to ``path`` and return the stored table.
+
+    ``options`` are those of :func:`corpuslens.plans.keywords.member_keywords`.
+    """
+    path = path or scratch_path(c.spark, "member_keywords")
+    write_keywords(member_keywords(c, **options), path)
+    return read_keywords(c.spark, path)
 
 
-def read_keywords(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*KEYWORD_COLUMNS)
+def stored_party_keywords(c: Corpus, path: str | None = None, **options) -> DataFrame:
+    """The same for parties."""
+    path = path or scratch_path(c.spark, "party_keywords")
+    write_keywords(party_keywords(c, **options), path)
+    return read_keywords(c.spark, path, "party")
 
 
 def stored_years(spark: SparkSession, path: str) -> list[int]:
@@ -72,10 +90,11 @@ def keyword_text_lines(keywords: DataFrame) -> DataFrame:
     return grouped.select("year", "member", keyword_line(F.col("member"), F.col("year"), words).alias("line"))
 
 
-def export_keyword_text(keywords: DataFrame, path: str) -> DataFrame:
-    """Write the printed lines as text, one folder per year (each year's
-    folder replaced whole), and return the lines."""
-    lines = keyword_text_lines(keywords)
+def keyword_text_export(c: Corpus, path: str | None = None) -> DataFrame:
+    """Write the printed lines of member keywords as text, one folder per year
+    (each year's folder replaced whole), and return the lines."""
+    path = path or scratch_path(c.spark, "keyword_text")
+    lines = keyword_text_lines(member_keywords(c))
     _overwrite_years(lines.select("year", "line"), path, "text")
     return lines
 
@@ -111,3 +130,11 @@ def upsert_late_rows(c: Corpus, path: str, cut) -> DataFrame:
                      stopword_lines=c.stopword_lines, members=c.members, event_phases=c.event_phases)
         write_keywords(member_keywords(sub), path)
     return read_keywords(c.spark, path)
+
+
+def latest_keywords(c: Corpus, year: int | None = None, path: str | None = None) -> DataFrame:
+    """Store member keywords, then read back one year (default: the latest)."""
+    path = path or scratch_path(c.spark, "keyword_store")
+    write_keywords(member_keywords(c), path)
+    years = stored_years(c.spark, path)
+    return keyword_lookup(c.spark, path, year if year is not None else max(years, default=0))

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from corpuslens.functions.text import clean_special, strip_accents, tokenize
+from corpuslens.functions.text import clean_special, strip_accents
 from corpuslens.operators.ranking import top_n
 from corpuslens.operators.terms import stemmed_counts, surface_stream, term_counts
 from corpuslens.plans.corpus import Corpus
@@ -16,6 +16,11 @@ from corpuslens.plans.corpus import Corpus
 VOCAB_SIZE = 100_000
 
 
+def stopwords(c: Corpus) -> DataFrame:
+    """The normalised stop words as ``(word)``."""
+    return c.stopwords
+
+
 def speech_terms(c: Corpus) -> DataFrame:
     """``(speech_id, position, term)``: kept terms of each speech in order."""
     return c.terms(keep=("speech_id",), with_position=True).select("speech_id", "position", "term")
@@ -27,13 +32,9 @@ def speech_term_counts(c: Corpus) -> DataFrame:
 
 
 def with_term_totals(c: Corpus, speeches: DataFrame | None = None) -> DataFrame:
-    """Speeches with ``n_terms``: computed in the projection when the stop
-    list is inline, otherwise from the exploded stream and a join."""
+    """Speeches with ``n_terms``, the number of their terms (0 without any)."""
     s = c.speeches if speeches is None else speeches
-    if c.stop.inline:
-        return s.withColumn("n_terms", F.size(tokenize(F.col("speech"), c.stop.literal)).cast("long"))
-    totals = term_counts(c.terms(keep=("speech_id",), speeches=s), ["speech_id"]).groupBy(
-        "speech_id").agg(F.sum("tf").alias("n_terms"))
+    totals = c.terms(speeches=s).groupBy("speech_id").agg(F.count(F.lit(1)).alias("n_terms"))
     return (s.join(totals, "speech_id", "left")
             .withColumn("n_terms", F.coalesce("n_terms", F.lit(0)).cast("long")))
 
@@ -48,7 +49,7 @@ def special_char_cleanup(c: Corpus) -> DataFrame:
 
 def term_display_forms(c: Corpus) -> DataFrame:
     """Most frequent lower-cased spelling of each normalised term."""
-    spelled = surface_stream(c.speeches, c.stop).groupBy("term", "spelling").agg(
+    spelled = surface_stream(c.speeches, c.stopwords).groupBy("term", "spelling").agg(
         F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy("term")
     ranked = (spelled.withColumn("occurrences", F.sum("n").over(w))

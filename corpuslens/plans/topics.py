@@ -1,28 +1,27 @@
 """Topic models of the speeches (latent Dirichlet allocation, MLlib).
 
-Speeches become count vectors over the corpus vocabulary by a
-``CountVectorizerModel`` built from that vocabulary, applied to each speech's
-term array in place (no explode). The vocabulary is the one thing brought to
-the driver, and it is bounded by ``vocab_size``. Fits take a seed and a
-hash-partitioned, sorted input so reruns give the same topics.
+Speeches become count vectors over the corpus vocabulary. The vocabulary,
+bounded by ``vocab_size``, is the one thing brought to the driver. Vectors are
+written by year, so a model of one year reads that year alone. Fits take a
+seed and a hash-partitioned, sorted input, so reruns give the same topics.
 """
 
 from __future__ import annotations
 
 import math
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from corpuslens.functions.text import tokenize
 from corpuslens.plans.corpus import Corpus
 from corpuslens.plans.text_jobs import VOCAB_SIZE, corpus_vocabulary
-from corpuslens.session import checkpoint_root
+from corpuslens.session import scratch_path
 
 SEED = 42
 CORPUS_K = 8
@@ -32,40 +31,53 @@ YEARLY_ITER = 70
 TOP_TERMS = 10
 
 
-def vocabulary_list(c: Corpus, vocab_size: int = VOCAB_SIZE) -> list[str]:
-    """Vocabulary terms in rank order (index = rank - 1)."""
-    rows = corpus_vocabulary(c, vocab_size).orderBy("rank").select("term").collect()
-    return [r["term"] for r in rows]
+@dataclass
+class CountVectors:
+    """Speeches as count vectors ``(speech_id, member, n_terms, features, year)``
+    and the vocabulary ``(term_index, term)`` that they count."""
 
+    vectors: DataFrame
+    vocabulary: DataFrame
 
-def _token_arrays(c: Corpus, speeches: DataFrame | None = None) -> DataFrame:
-    s = c.speeches if speeches is None else speeches
-    if c.stop.inline:
-        return s.select("speech_id", "member", "year", tokenize(F.col("speech"), c.stop.literal).alias("tokens"))
-    terms = c.terms(keep=("speech_id", "member", "year"), with_position=True, speeches=s)
-    return (terms.groupBy("speech_id", "member", "year")
-            .agg(F.array_sort(F.collect_list(F.struct("position", "term"))).alias("p"))
-            .select("speech_id", "member", "year", F.transform("p", lambda x: x["term"]).alias("tokens")))
 
+@dataclass
+class TopicModel:
+    """A fitted model with the vectors it was fitted on."""
 
-def count_vectors(c: Corpus, vocab: list[str], partitions: int | None = None) -> DataFrame:
-    """``(speech_id, member, year, features)`` for speeches with at least one
-    vocabulary term, in a deterministic layout, written to the checkpoint
-    folder (the fits iterate over it many times)."""
-    cv = CountVectorizerModel.from_vocabulary(vocab, inputCol="tokens", outputCol="features")
-    # Keep speeches holding a vocabulary term; the membership test is a hash
-    # set over the (bounded) vocabulary.
-    tokens = _token_arrays(c).where(F.exists("tokens", lambda t: t.isin(vocab)))
-    vectors = cv.transform(tokens)
-    n = partitions or int(c.spark.conf.get("spark.sql.shuffle.partitions"))
-    checkpoint_root(c.spark)
-    return (vectors.select("speech_id", "member", "year", "features")
-            .repartition(n, "speech_id").sortWithinPartitions("speech_id")
-            .checkpoint(eager=True))
+    model: LDAModel
+    counts: CountVectors
+
+
+def count_vectors(c: Corpus, vocab_size: int = VOCAB_SIZE) -> CountVectors:
+    """Vectors of all speeches with at least one vocabulary term, written by year."""
+    words_path, path = scratch_path(c.spark, "vocabulary"), scratch_path(c.spark, "count_vectors")
+    (corpus_vocabulary(c, vocab_size).select((F.col("rank") - 1).alias("term_index"), "term")
+     .write.parquet(words_path))
+    vocabulary = c.spark.read.parquet(words_path)
+    ranked = [r["term"] for r in vocabulary.orderBy("term_index").collect()]
+    # The vocabulary is at most vocab_size rows, so it is broadcast.
+    kept = c.terms(keep=("speech_id", "member", "year")).join(
+        F.broadcast(vocabulary.select("term")), "term", "left_semi")
+    tokens = kept.groupBy("speech_id", "member", "year").agg(
+        F.collect_list("term").alias("tokens"), F.count(F.lit(1)).alias("n_terms"))
+    model = CountVectorizerModel.from_vocabulary(ranked, inputCol="tokens", outputCol="features")
+    (model.transform(tokens).drop("tokens").hint("rebalance", F.col("year"))
+     .write.partitionBy("year").parquet(path))
+    return CountVectors(c.spark.read.parquet(path), vocabulary)
+
+
+def _in_order(vectors: DataFrame) -> DataFrame:
+    """Vectors in a layout that depends on their ids alone, kept for many passes."""
+    n = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return vectors.repartition(n, "speech_id").sortWithinPartitions("speech_id").persist()
 
 
 def fit_lda(vectors: DataFrame, k: int, max_iter: int, seed: int = SEED) -> LDAModel:
-    return LDA(k=k, maxIter=max_iter, seed=seed, featuresCol="features").fit(vectors)
+    ordered = _in_order(vectors)
+    try:
+        return LDA(k=k, maxIter=max_iter, seed=seed, featuresCol="features").fit(ordered)
+    finally:
+        ordered.unpersist()
 
 
 def describe(model: LDAModel, vocab_frame: DataFrame, n: int = TOP_TERMS) -> DataFrame:
@@ -80,85 +92,105 @@ def describe(model: LDAModel, vocab_frame: DataFrame, n: int = TOP_TERMS) -> Dat
             .select("topic", "rank", "term", "weight"))
 
 
-def _vocab_frame(c: Corpus, vocab: list[str]) -> DataFrame:
-    return c.spark.createDataFrame(list(enumerate(vocab)), "term_index int, term string")
+def fit_corpus_topics(c: Corpus, k: int = CORPUS_K, max_iter: int = CORPUS_ITER, seed: int = SEED) -> TopicModel:
+    """Fit the topics of all speeches, to be passed to the jobs that use them."""
+    counts = count_vectors(c)
+    return TopicModel(fit_lda(counts.vectors, k, max_iter, seed), counts)
 
 
-_MODELS: dict[tuple, tuple] = {}
+def corpus_topics(c: Corpus, k: int = CORPUS_K, max_iter: int = CORPUS_ITER,
+                  fitted: TopicModel | None = None) -> DataFrame:
+    """The k themes of all speeches with their 10 heaviest terms."""
+    fitted = fitted or fit_corpus_topics(c, k, max_iter)
+    return describe(fitted.model, fitted.counts.vocabulary)
 
 
-def corpus_model(c: Corpus, k: int = CORPUS_K, max_iter: int = CORPUS_ITER, seed: int = SEED):
-    """The corpus topic model, its input vectors and vocabulary.
+def _yearly_models(counts: CountVectors, k: int, max_iter: int, parallel: int) -> list[tuple[int, LDAModel]]:
+    """One model per year with vectors, in order of years.
 
-    Fits are deterministic for a given input and seed, so a model fitted for
-    one data folder is reused by the scoring jobs of the same session.
+    Each fit is a distributed job over one year's files; up to ``parallel``
+    of them run at once, so small years do not idle the cluster.
     """
-    key = (id(c.spark), c.data_dir, k, max_iter, seed) if c.data_dir else None
-    if key is not None and key in _MODELS:
-        return _MODELS[key]
-    vocab = vocabulary_list(c)
-    vectors = count_vectors(c, vocab)
-    result = (fit_lda(vectors, k, max_iter, seed), vectors, vocab)
-    if key is not None:
-        _MODELS[key] = result
-    return result
-
-
-def corpus_topics(c: Corpus, k: int = CORPUS_K, max_iter: int = CORPUS_ITER) -> DataFrame:
-    """The k themes of all speeches with their 10 heaviest terms."""
-    model, _, vocab = corpus_model(c, k, max_iter)
-    return describe(model, _vocab_frame(c, vocab))
+    years = sorted(r["year"] for r in counts.vectors.select("year").distinct().collect())
+
+    def fit(year: int) -> LDAModel:
+        return fit_lda(counts.vectors.where(F.col("year") == year), k, max_iter)
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        return list(zip(years, pool.map(fit, years)))
+
+
+def _listed_words(models: list[tuple[int, LDAModel]], vocabulary: DataFrame) -> list[tuple]:
+    """``(year, topic, rank, term, weight)`` of all yearly models."""
+    return [(year, r["topic"], r["rank"], r["term"], r["weight"])
+            for year, model in models for r in describe(model, vocabulary).collect()]
 
 
 def yearly_topics(c: Corpus, k: int = YEARLY_K, max_iter: int = YEARLY_ITER, parallel: int = 8) -> DataFrame:
-    """One topic model per year over the shared corpus vocabulary.
+    """One topic model per year over the shared corpus vocabulary."""
+    counts = count_vectors(c)
+    rows = _listed_words(_yearly_models(counts, k, max_iter, parallel), counts.vocabulary)
+    return c.spark.createDataFrame(rows, "year int, topic int, rank int, term string, weight double")
+
 
-    Each year's fit is a distributed MLlib job over that year's vectors
-    (partition-pruned from the checkpointed table); up to ``parallel`` fits
-    run at once from driver threads so small years do not idle the cluster.
+def topic_evolution(c: Corpus, k: int = YEARLY_K, max_iter: int = YEARLY_ITER, parallel: int = 8) -> DataFrame:
+    """Each yearly topic with the topic of the latest earlier year that it continues.
+
+    That is the one whose term probabilities have the highest cosine with its
+    own, the lowest number on ties; ``shared`` holds the words listed for both.
+    A model is k numbers per vocabulary term, so two of them fit the driver.
     """
-    vocab = vocabulary_list(c)
-    vectors = count_vectors(c, vocab)
-    vocab_frame = _vocab_frame(c, vocab)
-    sizes = {r["year"]: r["n"] for r in vectors.groupBy("year").agg(F.count(F.lit(1)).alias("n")).collect()}
-    years = sorted(sizes)
-
-    def one(year: int) -> DataFrame:
-        # A year's vectors get partitions in proportion to their number, so
-        # small years do not pay per-task overhead on every iteration.
-        parts = max(1, min(int(c.spark.conf.get("spark.sql.shuffle.partitions")), -(-sizes[year] // 20_000)))
-        model = fit_lda(vectors.where(F.col("year") == year).coalesce(parts), k, max_iter)
-        rows = describe(model, vocab_frame).withColumn("year", F.lit(year).cast("int")).collect()
-        return rows
-
-    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        results = list(pool.map(one, years))
-    schema = T.StructType([T.StructField("year", T.IntegerType()), T.StructField("topic", T.IntegerType()),
-                           T.StructField("rank", T.IntegerType()), T.StructField("term", T.StringType()),
-                           T.StructField("weight", T.DoubleType())])
-    rows = [(r["year"], r["topic"], r["rank"], r["term"], r["weight"]) for part in results for r in part]
-    return c.spark.createDataFrame(rows, schema)
-
-
-def speech_topic_mix(c: Corpus, k: int = CORPUS_K, max_iter: int = CORPUS_ITER) -> DataFrame:
+    counts = count_vectors(c)
+    models = _yearly_models(counts, k, max_iter, parallel)
+    words: dict[tuple[int, int], set[str]] = {}
+    for year, topic, _, term, _ in _listed_words(models, counts.vocabulary):
+        words.setdefault((year, topic), set()).add(term)
+
+    def unit_topics(model: LDAModel) -> np.ndarray:
+        weights = model.topicsMatrix().toArray()
+        return weights / np.linalg.norm(weights, axis=0)
+
+    rows, earlier = [], None
+    for year, model in models:
+        topics = unit_topics(model)
+        if earlier is not None:
+            prev_year, prev_topics = earlier
+            cosines = np.minimum(topics.T @ prev_topics, 1.0)
+            for topic, best in enumerate(cosines.argmax(axis=1).tolist()):
+                shared = sorted(words[year, topic] & words[prev_year, best])
+                rows.append((year, topic, prev_year, best, float(cosines[topic, best]), shared))
+        earlier = year, topics
+    return c.spark.createDataFrame(
+        rows, "year int, topic int, prev_year int, prev_topic int, similarity double, shared array<string>")
+
+
+def speech_topic_mix(c: Corpus, k: int = CORPUS_K, max_iter: int = CORPUS_ITER,
+                     fitted: TopicModel | None = None) -> DataFrame:
     """Topic mixture and dominant topic of every speech with vocabulary terms."""
-    model, vectors, _ = corpus_model(c, k, max_iter)
-    mixed = model.transform(vectors).select("speech_id", "member", "year",
-                                            vector_to_array("topicDistribution").alias("mix"))
+    fitted = fitted or fit_corpus_topics(c, k, max_iter)
+    mixed = fitted.model.transform(fitted.counts.vectors).select(
+        "speech_id", "member", "year", vector_to_array("topicDistribution").alias("mix"))
     return mixed.withColumn("dominant", (F.array_position("mix", F.array_max("mix")) - 1).cast("int"))
 
 
-def member_topic_profile(c: Corpus) -> DataFrame:
+def speech_topics(c: Corpus, **options) -> DataFrame:
+    """:func:`speech_topic_mix` without the speakers."""
+    return speech_topic_mix(c, **options).select("speech_id", "mix", "dominant")
+
+
+def member_topic_profile(c: Corpus, fitted: TopicModel | None = None) -> DataFrame:
     """Mean topic mixture of each member's scored speeches."""
-    mix = speech_topic_mix(c)
+    mix = speech_topic_mix(c, fitted=fitted)
     exploded = mix.select("member", F.posexplode("mix").alias("topic", "share"))
     return (exploded.groupBy("member", F.col("topic").cast("int").alias("topic"))
             .agg(F.avg("share").alias("share"), F.count(F.lit(1)).alias("speeches")))
 
 
-def topic_prevalence_by_year(c: Corpus, k: int = CORPUS_K) -> DataFrame:
+def topic_prevalence_by_year(c: Corpus, k: int = CORPUS_K, fitted: TopicModel | None = None) -> DataFrame:
     """Share of each year's scored speeches whose dominant topic is each topic."""
-    mix = speech_topic_mix(c, k)
+    fitted = fitted or fit_corpus_topics(c, k)
+    k = fitted.model.getK()
+    mix = speech_topic_mix(c, fitted=fitted)
     counts = mix.groupBy("year", "dominant").agg(F.count(F.lit(1)).alias("n"))
     per_year = mix.groupBy("year").agg(F.count(F.lit(1)).alias("total"))
     grid = per_year.select("year", "total", F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("topic"))
@@ -168,29 +200,31 @@ def topic_prevalence_by_year(c: Corpus, k: int = CORPUS_K) -> DataFrame:
                          (F.coalesce("n", F.lit(0)) / F.col("total")).alias("share"))
 
 
-def topic_count_sweep(c: Corpus, ks=(5, 8, 10, 15), max_iter: int = 30, holdout: float = 0.2) -> DataFrame:
+def topic_count_sweep(c: Corpus, ks=(5, 8, 10, 15), max_iter: int = CORPUS_ITER, holdout: float = 0.2,
+                      parallel: int = 4) -> DataFrame:
     """Held-out perplexity of topic models with k topics, to choose k.
 
     Speeches are split by a hash of their id (so the split does not depend on
     partitioning); each model is fitted on the rest and scored on the
-    held-out part.
+    held-out part. Up to ``parallel`` fits run at once.
     """
-    vocab = vocabulary_list(c)
-    vectors = count_vectors(c, vocab)
+    vectors = count_vectors(c).vectors
     held = F.pmod(F.xxhash64("speech_id", F.lit(SEED)), F.lit(1000)) < int(holdout * 1000)
-    train = vectors.where(~held)
-    test = vectors.where(held)
-    # Log perplexity is the negated log likelihood per held-out token, so each
-    # model is scored once and the token count is summed once for all k.
-    sizes = test.select(F.aggregate(vector_to_array("features"), F.lit(0.0),
-                                    lambda acc, x: acc + x).alias("n"))
-    total = sizes.agg(F.sum("n")).first()[0]
-    tokens = float(total) if total is not None else 0.0
-    rows = []
-    for k in ks:
-        model = fit_lda(train, k, max_iter)
-        ll = float(model.logLikelihood(test))
-        lp = -ll / tokens if tokens else float("nan")
-        rows.append((int(k), lp, math.exp(lp), ll))
+    train, test = _in_order(vectors.where(~held)), _in_order(vectors.where(held))
+    terms = test.agg(F.sum("n_terms")).first()[0] or 0
+
+    def score(k: int) -> tuple[int, float, float, float]:
+        model = LDA(k=k, maxIter=max_iter, seed=SEED, featuresCol="features").fit(train)
+        likelihood = float(model.logLikelihood(test))
+        # Log perplexity is the negated log likelihood per held-out term.
+        log_perplexity = -likelihood / terms if terms else float("nan")
+        return int(k), log_perplexity, math.exp(log_perplexity), likelihood
+
+    try:
+        with ThreadPoolExecutor(max_workers=parallel) as pool:
+            rows = list(pool.map(score, ks))
+    finally:
+        train.unpersist()
+        test.unpersist()
     return c.spark.createDataFrame(
         rows, "k int, log_perplexity double, perplexity double, log_likelihood double")

@@ -3,19 +3,25 @@ stop-word set, speaker spellings against the roster, and arrival delays."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuslens.functions.text import clean_roles, is_deputy_minister, is_minister, is_plain_member, normalize_member, role_array
 from corpuslens.plans.corpus import Corpus
 from corpuslens.session import scratch_path
 from corpuslens.sources.speeches import quarantined_speeches, read_speech_table, write_year_partitioned
+from corpuslens.sources.tables import read_speeches_csv
 
 
-def load_speech_table(c: Corpus, path: str | None = None) -> DataFrame:
-    """Validate the raw feed, write the speech table partitioned by year
-    (whole partitions replaced on rerun) and return the stored table."""
+def load_speech_table(c: Corpus, path: str | None = None, quarantine: str | None = None) -> DataFrame:
+    """Validate the raw feed and return the stored speech table.
+
+    Valid speeches go to ``path`` by year, rejected rows with their reason to
+    ``quarantine``. A rerun with the same paths replaces what it finds there, whole years
+    at a time, so a stopped run leaves neither partial nor doubled years.
+    """
     path = path or scratch_path(c.spark, "speeches")
+    write_quarantine(c, quarantine)
     write_year_partitioned(c.speeches, path)
     return read_speech_table(c.spark, path)
 
@@ -31,6 +37,12 @@ def speech_quarantine(c: Corpus) -> DataFrame:
     return quarantined_speeches(c.raw)
 
 
+def load_speech_csv(spark: SparkSession, files: str, path: str | None = None,
+                    quarantine: str | None = None) -> DataFrame:
+    """:func:`load_speech_table` for speeches delivered as CSV files with a header."""
+    return load_speech_table(Corpus(spark, raw=read_speeches_csv(spark, files)), path, quarantine)
+
+
 def role_lists(c: Corpus) -> DataFrame:
     """Each distinct printed role list parsed, with office flags and row count."""
     counted = c.raw.where(F.col("roles").isNotNull()).groupBy("roles").agg(F.count(F.lit(1)).alias("rows"))

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from corpuslens.functions.hashing import hash_bucket
 from corpuslens.operators.ranking import top_n, tfidf
 from corpuslens.operators.terms import stemmed_counts, term_counts
 from corpuslens.plans.corpus import Corpus
@@ -24,10 +25,15 @@ CLUSTER_VOCAB = 70_000
 
 
 def weigh(counts: DataFrame, doc: str, scope: Sequence[str] = ()) -> DataFrame:
-    """Add ``df``, ``m`` and ``weight`` to ``(scope.., doc, term, tf)``."""
+    """Add ``df``, ``m`` and ``weight`` to ``(scope.., doc, term, tf)``.
+
+    ``df`` is aggregated and joined back, so a term that all documents hold
+    never has to fit one task. Counting it by a condition on ``tf`` keeps both
+    uses of ``counts`` alike, so they are computed once.
+    """
     scope = list(scope)
-    w = Window.partitionBy(*scope, "term")
-    with_df = counts.withColumn("df", F.count(F.lit(1)).over(w))
+    df = counts.groupBy(*scope, "term").agg(F.count_if(F.col("tf") > 0).alias("df"))
+    with_df = counts.join(df, [*scope, "term"])
     if scope:
         m = counts.groupBy(*scope).agg(F.countDistinct(doc).alias("m"))
         with_m = with_df.join(m, scope)
@@ -84,17 +90,18 @@ def member_top_tfidf_terms(c: Corpus, n: int = TOP_TERMS) -> DataFrame:
     return top_tfidf_terms(c, "member", n)
 
 
-def term_buckets(terms: DataFrame, buckets: int) -> DataFrame:
-    """``(term, bucket)`` for the distinct terms of a stream."""
-    return terms.select("term").distinct().withColumn("bucket", hash_bucket(F.col("term"), buckets))
-
-
 def hashed_counts(c: Corpus, doc: str, buckets: int) -> DataFrame:
-    """Occurrences per (doc, bucket): terms are counted per document first,
-    then hashed once per distinct term and re-summed by bucket."""
-    counts = term_counts(c.terms(keep=(doc,)), [doc])
-    return (counts.join(term_buckets(counts, buckets), "term")
-            .groupBy(doc, "bucket").agg(F.sum("tf").alias("tf")))
+    """``(doc, bucket, tf)``: occurrences of each document's terms per bucket.
+
+    MLlib hashes the terms of one speech at a time, so no array grows beyond
+    a speech; the buckets of its speeches then add up to a document's.
+    """
+    keys = list(dict.fromkeys(["speech_id", doc]))
+    speeches = c.terms(keep=keys).groupBy(*keys).agg(F.collect_list("term").alias("terms"))
+    hashed = HashingTF(numFeatures=buckets, inputCol="terms", outputCol="cells").transform(speeches)
+    cells = F.transform(vector_to_array("cells"), lambda n, i: F.struct(i.alias("bucket"), n.alias("n")))
+    filled = hashed.select(doc, F.inline(F.filter(cells, lambda x: x["n"] > 0)))
+    return filled.groupBy(doc, "bucket").agg(F.sum("n").cast("long").alias("tf"))
 
 
 def hashed_term_features(c: Corpus, buckets: int = 10) -> DataFrame:

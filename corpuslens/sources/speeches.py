@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corpuslens.functions.text import normalize_gender, normalize_member
-from corpuslens.sources.tables import RAW_SPEECH_COLUMNS
+from corpuslens.sources.tables import RAW_SPEECH_COLUMNS, RAW_SPEECH_SCHEMA
 
 DATE_PATTERN = r"^\d{2}/\d{2}/\d{4}$"
 DATE_FORMAT = "dd/MM/yyyy"
@@ -111,9 +111,10 @@ def write_year_partitioned(df: DataFrame, path: str) -> None:
 
     Dynamic partition overwrite stages the new files and swaps each year's
     folder at commit, so a rerun after a stop replaces every year it
-    produces instead of appending to a partial one.
+    produces instead of appending to a partial one. Rows are brought together
+    by year first, large years in several tasks, so files stay few and large.
     """
-    (df.write.mode("overwrite")
+    (df.hint("rebalance", F.col("year")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("year")
      .parquet(path))
@@ -121,4 +122,5 @@ def write_year_partitioned(df: DataFrame, path: str) -> None:
 
 def read_speech_table(spark: SparkSession, path: str) -> DataFrame:
     """The stored speech table with the contract column order."""
-    return spark.read.parquet(path).select(*VALID_COLUMNS)
+    stored = spark.createDataFrame([], RAW_SPEECH_SCHEMA)
+    return spark.read.schema(valid_speeches(stored).schema).parquet(path).select(*VALID_COLUMNS)

@@ -12,10 +12,6 @@ from pyspark.sql import functions as F
 
 from corpuslens.functions.text import normalize_text
 
-# Largest stop-word list that is shipped to the executors as a literal hash
-# set; longer lists are removed with a join instead.
-MAX_LITERAL_STOPWORDS = 100_000
-
 
 def stopword_set(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Distinct normalised stop words as ``(word)``."""
@@ -26,15 +22,3 @@ def stopword_set(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return (lines.select(word.alias("word"))
             .where(F.length("word") > 0)
             .distinct())
-
-
-def bounded_stopwords(stop: DataFrame, limit: int = MAX_LITERAL_STOPWORDS) -> list[str] | None:
-    """The stop words as a sorted list when there are at most ``limit``.
-
-    The check reads at most ``limit + 1`` rows; ``None`` tells the caller
-    the list is too long to inline and must be joined.
-    """
-    rows = stop.select("word").limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return sorted(r["word"] for r in rows)

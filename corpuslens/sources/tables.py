@@ -8,6 +8,7 @@ change a column's type.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from corpuslens.session import table_path
@@ -55,15 +56,14 @@ def read_speeches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_speeches_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Raw speeches from CSV with a header.
+    """Raw speeches from CSV files with a header, columns found by their names.
 
-    Quoted fields may hold commas, quotes and line breaks, so the reader runs
-    in multi-line mode with ``"`` as escape character.
+    Quoted fields may hold commas, quotes and line breaks, and come through
+    unchanged. An empty field is null, a quoted empty one is an empty text.
     """
-    return (spark.read.schema(RAW_SPEECH_SCHEMA)
-            .option("header", True).option("multiLine", True)
-            .option("escape", '"').option("timestampFormat", "yyyy-MM-dd HH:mm:ss.SSSSSSXXX")
-            .csv(path))
+    text = (spark.read.option("header", True).option("multiLine", True).option("lineSep", "\n")
+            .option("quote", '"').option("escape", '"').csv(path))
+    return text.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_SPEECH_SCHEMA])
 
 
 def read_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,6 @@ def read_stopword_text(spark: SparkSession, path: str) -> DataFrame:
     Line numbers come from the file order within each split, so they are
     unique but only dense for a single-split file.
     """
-    from pyspark.sql import functions as F
     return (spark.read.option("lineSep", "\n").text(path)
             .select(F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line")))
 

@@ -12,7 +12,8 @@
   Spark's own state store: de-duplication by fingerprint, then a streaming
   aggregation, both checkpointed.
 * :func:`start_daily_counts` counts speeches per sitting day with a 30-day
-  event-time watermark; rows further behind the latest sitting are dropped.
+  event-time watermark; rows further behind the latest sitting are dropped,
+  and so is the state of days that can no longer change.
 """
 
 from __future__ import annotations
@@ -22,16 +23,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from corpuslens.functions.text import percent, tokenize
+from corpuslens.functions.text import percent
+from corpuslens.operators.terms import term_stream
 from corpuslens.sources.speeches import (
     QUARANTINE_COLUMNS,
     REASON_REDELIVERED,
     VALID_COLUMNS,
     cleaned_columns,
     fingerprint,
+    parse_sitting_date,
     precheck,
 )
-from corpuslens.sources.stopwords import bounded_stopwords
 from corpuslens.sources.tables import RAW_SPEECH_SCHEMA
 
 BATCH_COL = "ingest_batch"
@@ -131,12 +133,9 @@ def start_member_term_counts(spark: SparkSession, source: str, stopwords: DataFr
                              checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Per (member, year, term) counts in update mode; each batch's changed
     counts are appended to ``changes`` (one partition per batch)."""
-    stop = bounded_stopwords(stopwords)
-    if stop is None:
-        raise ValueError("the streaming term counts need a bounded stop-word list")
     speeches = _valid_unique(speech_stream(spark, source, max_files_per_trigger))
-    terms = speeches.select("member", "year", F.explode(tokenize(F.col("speech"), stop)).alias("term"))
-    counts = terms.groupBy("member", "year", "term").agg(F.count(F.lit(1)).alias("tf"))
+    counts = term_stream(speeches, stopwords, keep=("member", "year"))
+    counts = counts.groupBy("member", "year", "term").agg(F.count(F.lit(1)).alias("tf"))
     return (counts.writeStream.outputMode("update").foreachBatch(_append_changes(changes))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
@@ -166,15 +165,20 @@ def start_gender_share(spark: SparkSession, source: str, result: str, checkpoint
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def start_daily_counts(spark: SparkSession, source: str, output: str, checkpoint: str,
+def start_daily_counts(spark: SparkSession, source: str, changes: str, checkpoint: str,
                        lateness: str = "30 days", max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Speeches per sitting day; the watermark trails the latest sitting by
-    ``lateness`` and rows behind it are dropped. Days are written once final."""
+    """Speeches per sitting day, each re-delivered speech counted once.
+
+    The watermark trails the latest sitting by ``lateness``, and rows behind it
+    are dropped. Copies share their sitting day, so a day's fingerprints leave
+    the state with its count. Changed days are appended to ``changes``; read
+    them with :func:`latest_counts`, which also shows days still open.
+    """
     checked = precheck(speech_stream(spark, source, max_files_per_trigger)).where(F.col("_precheck").isNull())
-    dated = checked.withColumn("sitting_ts", F.to_timestamp(F.try_to_date("sitting_date", "dd/MM/yyyy")))
-    daily = (dated.withWatermark("sitting_ts", lateness)
-             .groupBy(F.window("sitting_ts", "1 day").alias("day"))
-             .agg(F.count(F.lit(1)).alias("speeches"))
-             .select(F.to_date(F.col("day.start")).alias("sitting_date"), "speeches"))
-    return (daily.writeStream.outputMode("append").format("parquet").option("path", output)
+    dated = checked.select(F.to_timestamp(parse_sitting_date(F.col("sitting_date"))).alias("sitting_ts"),
+                           fingerprint().alias("_fp"))
+    daily = (dated.withWatermark("sitting_ts", lateness).dropDuplicates(["_fp", "sitting_ts"])
+             .groupBy("sitting_ts").agg(F.count(F.lit(1)).alias("speeches"))
+             .select(F.to_date("sitting_ts").alias("sitting_date"), "speeches"))
+    return (daily.writeStream.outputMode("update").foreachBatch(_append_changes(changes))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

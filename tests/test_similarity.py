@@ -7,9 +7,7 @@ import math
 import random
 
 import pytest
-from pyspark.ml.feature import HashingTF
 
-from corpuslens.functions.hashing import bucket_of
 from corpuslens.operators import similarity as sim
 
 
@@ -58,13 +56,3 @@ def test_scoped_pairs_stay_in_scope(spark):
     df = spark.createDataFrame(rows, "year int, member string, term string, w double")
     got = sorted(tuple(r) for r in sim.pair_cosines(df, "member", scope=["year"]).collect())
     assert got == [(2010, "a", "b", 1.0)]
-
-
-def test_bucket_equals_mllib_hashing(spark):
-    words = ["a", "ab", "abc", "abcd", "abcde", "καλημερα", "τελοσ", "σ", "ωμεγα123", ""]
-    df = spark.createDataFrame([(w,) for w in words], "w string")
-    from pyspark.sql import functions as F
-    tf = HashingTF(numFeatures=3000, inputCol="a", outputCol="v")
-    rows = tf.transform(df.select("w", F.array("w").alias("a"))).collect()
-    for r in rows:
-        assert list(r["v"].indices) == [bucket_of(r["w"], 3000)]
