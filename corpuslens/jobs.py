@@ -18,7 +18,8 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corpuslens.plans import activity, clusters, keywords, similarity, sketches, store, text_jobs, topics, validation, weights
+from corpuslens.plans import (activity, careers, clusters, keywords, phrases, similarity, sketches, store, text_jobs, topics,
+                              validation, weights)
 from corpuslens.plans.corpus import Corpus
 
 
@@ -57,7 +58,9 @@ stemmed_member_keywords = _job(keywords.stemmed_member_keywords)
 party_keywords = _job(store.stored_party_keywords)
 chamber_keywords = _job(keywords.chamber_keywords)
 keyword_evolution = _job(keywords.keyword_evolution)
+partisan_phrases = _job(phrases.partisan_phrases)
 rising_terms = _job(keywords.rising_terms)
+crisis_deviation = _job(keywords.crisis_deviation)
 member_crisis_shift = _job(keywords.member_crisis_shift)
 party_crisis_shift = _job(keywords.party_crisis_shift)
 chamber_crisis_shift = _job(keywords.chamber_crisis_shift)
@@ -75,6 +78,7 @@ office_holders_by_year = _job(activity.office_holders_by_year)
 party_speech_share = _job(activity.party_speech_share)
 gender_speech_share = _job(activity.gender_speech_share)
 speaker_activity = _job(activity.speaker_activity)
+role_spells = _job(careers.role_spells)
 party_switchers = _job(activity.party_switchers)
 region_activity = _job(activity.region_activity)
 

@@ -139,9 +139,9 @@ def _phase_pairs(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(COMPARISONS, "comparison string, phase_a string, phase_b string")
 
 
-def crisis_shift(c: Corpus, key: str | None, n: int, event_name: str = "debt_crisis") -> DataFrame:
-    """Terms whose use rose or fell most between the phases of an event,
-    per ``key`` (member or party) or for the whole chamber (``key=None``)."""
+def _phase_counts(c: Corpus, key: str | None, event_name: str) -> DataFrame:
+    """``(key, comparison, term, c_a, c_b)`` per ``key`` (member or party, None for the
+    whole chamber), with one row for each side of a comparison that holds the term."""
     phases = (c.event_phases.where(F.col("event_name") == event_name)
               .select("phase", "first_year", "last_year"))
     speeches = c.party_speeches() if key == "party" else c.speeches
@@ -156,7 +156,48 @@ def crisis_shift(c: Corpus, key: str | None, n: int, event_name: str = "debt_cri
         *keys, "comparison", "term", F.col("c").alias("c_a"), F.lit(0).cast("long").alias("c_b"))
     side_b = counts.join(pairs, F.col("phase") == F.col("phase_b")).select(
         *keys, "comparison", "term", F.lit(0).cast("long").alias("c_a"), F.col("c").alias("c_b"))
-    return log_ratio_shift(side_a.unionByName(side_b), keys + ["comparison"], n)
+    return side_a.unionByName(side_b)
+
+
+def crisis_shift(c: Corpus, key: str | None, n: int, event_name: str = "debt_crisis") -> DataFrame:
+    """Terms whose use rose or fell most between the phases of an event,
+    per ``key`` (member or party) or for the whole chamber (``key=None``)."""
+    return log_ratio_shift(_phase_counts(c, key, event_name), ([key] if key else []) + ["comparison"], n)
+
+
+#: Likelihood ratio from which a term's change is significant at the 0.01% level (chi-squared, one degree).
+SIGNIFICANT = 15.13
+
+
+def crisis_deviation(c: Corpus, event_name: str = "debt_crisis") -> DataFrame:
+    """How strongly each member, each party and the chamber changed its language between phases.
+
+    ``divergence`` is the Jensen-Shannon divergence (base 2) of the term shares of both phases;
+    ``significant_terms`` are those whose likelihood ratio reaches :data:`SIGNIFICANT`.
+    """
+    def of_kind(kind: str, key: str | None) -> DataFrame:
+        name = F.col(key) if key else F.lit("all")
+        return _phase_counts(c, key, event_name).select(
+            F.lit(kind).alias("key_kind"), name.alias("key"), "comparison", "term", "c_a", "c_b")
+
+    group = ["key_kind", "key", "comparison"]
+    sides = of_kind("member", "member").unionByName(of_kind("party", "party")).unionByName(of_kind("chamber", None))
+    merged = sides.groupBy(*group, "term").agg(F.sum("c_a").alias("c_a"), F.sum("c_b").alias("c_b"))
+    totals = merged.groupBy(*group).agg(F.sum("c_a").alias("terms_a"), F.sum("c_b").alias("terms_b"))
+    totals = totals.where((F.col("terms_a") > 0) & (F.col("terms_b") > 0))
+
+    def part(weight, ratio):
+        return F.when(weight > 0, weight * F.log(ratio)).otherwise(0.0)
+    a, b, n_a, n_b = (F.col(x).cast("double") for x in ("c_a", "c_b", "terms_a", "terms_b"))
+    p, q = a / n_a, b / n_b
+    divergence = (part(p, 2 * p / (p + q)) + part(q, 2 * q / (p + q))) / (2 * F.log(F.lit(2.0)))
+    ratio = 2 * (part(a, a * (n_a + n_b) / ((a + b) * n_a)) + part(b, b * (n_a + n_b) / ((a + b) * n_b)))
+    scored = merged.join(totals, group).select(
+        *group, "terms_a", "terms_b", divergence.alias("d"), F.when(ratio >= SIGNIFICANT, F.col("term")).alias("changed"))
+    return scored.groupBy(*group).agg(
+        F.first("terms_a").alias("terms_a"), F.first("terms_b").alias("terms_b"),
+        F.least(F.greatest(F.sum("d"), F.lit(0.0)), F.lit(1.0)).alias("divergence"),
+        F.array_sort(F.collect_list("changed")).alias("significant_terms"))
 
 
 def member_crisis_shift(c: Corpus, event_name: str = "debt_crisis", n: int = 10) -> DataFrame:

@@ -61,7 +61,8 @@ def read_speeches_csv(spark: SparkSession, path: str) -> DataFrame:
     Quoted fields may hold commas, quotes and line breaks, and come through
     unchanged. An empty field is null, a quoted empty one is an empty text.
     """
-    text = (spark.read.option("header", True).option("multiLine", True).option("lineSep", "\n")
+    # Spark reads fields equal to the null value as null, so it must be one that no text has.
+    text = (spark.read.option("nullValue", "\u0000").option("header", True).option("multiLine", True).option("lineSep", "\n")
             .option("quote", '"').option("escape", '"').csv(path))
     return text.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_SPEECH_SCHEMA])
 
