@@ -46,10 +46,14 @@ def ratios(docs: DataFrame, trusted: DataFrame, sample: int = 20_000, smoothing:
     drawn = (trusted.select("doc_id").filter("doc_id is not null").distinct()
              .orderBy(unit_draw(F.lit("trusted"), F.col("doc_id")), "doc_id").limit(sample).withColumn("good", F.lit(1)))
     marked = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id", "left")
-    before = F.concat(F.array(F.lit(0).cast("long")), "parts")
-    singles_and_pairs = F.concat("parts", F.zip_with("parts", F.slice(before, F.lit(1), F.size("parts")), lambda x, b: pair(b, x)))
-    counts = (marked.select("good", hashed_parts(F.col("text")).alias("parts")).select("good", F.explode(singles_and_pairs).alias("part"))
-              .groupBy(bucket(F.col("part")).alias("bucket")).agg(F.count("*").alias("n"), F.count("good").alias("n_good")))
+    # Parts become rows before they are hashed, so that the hashing is compiled and not interpreted.
+    parts = F.regexp_extract_all("text", F.lit(PARTS), F.lit(0))
+    rows = marked.select("good", parts.alias("part")).select("good", F.explode(
+        F.arrays_zip("part", F.concat(F.array(F.lit(None).cast("string")), "part").alias("before"))).alias("p"))
+    part, before = F.xxhash64("p.part"), F.when(F.col("p.before").isNull(), F.lit(0).cast("long")).otherwise(F.xxhash64("p.before"))
+    rows = rows.where("p.part is not null").select("good", part.alias("part"), pair(before, part).alias("pair"))
+    counts = (rows.select("good", F.explode(F.array(bucket(F.col("part")), bucket(F.col("pair")))).alias("bucket"))
+              .groupBy("bucket").agg(F.count("*").alias("n"), F.count("good").alias("n_good")))
     every, added = Window.partitionBy(), smoothing * BUCKETS
     ratio = (F.log((F.col("n_good") + smoothing) / (F.sum("n_good").over(every) + added))
              - F.log((F.col("n") + smoothing) / (F.sum("n").over(every) + added)))
