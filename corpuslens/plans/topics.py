@@ -66,14 +66,15 @@ def count_vectors(c: Corpus, vocab_size: int = VOCAB_SIZE) -> CountVectors:
     return CountVectors(c.spark.read.parquet(path), vocabulary)
 
 
-def _in_order(vectors: DataFrame) -> DataFrame:
+def _in_order(vectors: DataFrame, speeches_per_task: int = 1) -> DataFrame:
     """Vectors in a layout that depends on their ids alone, kept for many passes."""
-    n = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = min(int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+            max(1, -(-vectors.count() // speeches_per_task)))
     return vectors.repartition(n, "speech_id").sortWithinPartitions("speech_id").persist()
 
 
-def fit_lda(vectors: DataFrame, k: int, max_iter: int, seed: int = SEED) -> LDAModel:
-    ordered = _in_order(vectors)
+def fit_lda(vectors: DataFrame, k: int, max_iter: int, seed: int = SEED, speeches_per_task: int = 1) -> LDAModel:
+    ordered = _in_order(vectors, speeches_per_task)
     try:
         return LDA(k=k, maxIter=max_iter, seed=seed, featuresCol="features").fit(ordered)
     finally:
@@ -114,7 +115,7 @@ def _yearly_models(counts: CountVectors, k: int, max_iter: int, parallel: int) -
     years = sorted(r["year"] for r in counts.vectors.select("year").distinct().collect())
 
     def fit(year: int) -> LDAModel:
-        return fit_lda(counts.vectors.where(F.col("year") == year), k, max_iter)
+        return fit_lda(counts.vectors.where(F.col("year") == year), k, max_iter, speeches_per_task=20_000)
 
     with ThreadPoolExecutor(max_workers=parallel) as pool:
         return list(zip(years, pool.map(fit, years)))
