@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from bisect import bisect
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -25,17 +26,25 @@ from corpuslens.session import table_path
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?][^>]*>", re.DOTALL | re.IGNORECASE)
-NAMED = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+NAMED = re.compile(r"""(?<![\w:.-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 
 #: Elements that belong to a page's main text as a whole.
 MAIN = {"article", "main"}
 #: Elements that never hold main text.
 FURNITURE = {"nav", "footer", "aside", "form", "button", "dialog", "menu", "object"}
-#: Words in the class, id or role of elements that never hold main text.
+#: Furniture that is never laid around a page's main text.
+BESIDE = {"nav", "footer", "aside"}
+#: Classes, ids and roles of elements that never hold main text. Only whole names count: "has-sidebar" is no sidebar.
 FURNITURE_NAMES = {
     "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie", "cookies",
     "disclaimer", "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notices", "popup", "promo", "related", "search",
-    "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+    "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
+    "ad-banner", "ad-container", "ad-slot", "ad-unit", "ad-wrapper", "comment-body", "comment-form", "comment-list", "comments-area", "comments-list",
+    "comments-section", "cookie-banner", "cookie-bar", "cookie-consent", "cookie-notice", "cookie-popup", "footer-links", "main-menu", "main-nav",
+    "main-navigation", "nav-bar", "nav-links", "nav-menu", "newsletter-form", "newsletter-signup", "page-footer", "post-navigation", "related-articles",
+    "related-links", "related-posts", "search-bar", "search-box", "search-form", "share-bar", "share-buttons", "share-links", "side-bar", "site-footer",
+    "site-nav", "site-navigation", "social-icons", "social-links", "social-media", "social-share", "top-nav", "widget-area"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Elements that don't end a block of text.
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp",
@@ -43,12 +52,51 @@ INLINE = {
 WORD_SCORE, OUTSIDE_COST, LEAST_COST = 1.0, 20.0, 0.001
 
 
-def is_furniture(name: str, attributes: str, inside: bool) -> bool:
-    """Whether an element holds no main text. A header inside the main text is its heading."""
-    if name in FURNITURE or name == "header" and not inside:
-        return True
-    names = " ".join("".join(m) for m in NAMED.findall(attributes)).lower() if attributes and name not in {"body", "html", *MAIN} else ""
-    return bool(names) and not FURNITURE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+def says_furniture(name: str, attributes: str) -> bool:
+    """Whether a class, id or role of an element is a name of furniture. Ids of headings are link targets made from their text."""
+    for kind, *values in NAMED.findall(attributes):
+        if not (kind.lower() == "id" and name in HEADINGS) and not FURNITURE_NAMES.isdisjoint("".join(values).lower().replace("_", "-").split()):
+            return True
+    return False
+
+
+def furniture(tags: list[re.Match]) -> dict[int, int]:
+    """First and last tag, by number, of the elements that hold no main text.
+
+    A header inside the main text is its heading. An element around the page's article
+    (or main element, if there is no article) is a wrapper, whatever it is called, and so is
+    a form around most of the page. If there are several articles, those in the fewest such
+    elements count, so comments and teasers that are articles too don't keep their surroundings.
+    Elements that are never closed are not furniture.
+    """
+    opened: dict[str, list[int]] = defaultdict(list)
+    ends = {}
+    for n, m in enumerate(tags):
+        name = (m[3] or "").lower()
+        if m[2] and opened[name]:
+            ends[opened[name].pop()] = n
+        elif name and not m[2] and not m[4].endswith("/"):
+            opened[name].append(n)
+    found, left, articles = {}, defaultdict(list), []
+    inside = around = beside = 0
+    for n, m in enumerate(tags):
+        name = (m[3] or "").lower()
+        for was_beside in left.pop(n, ()):
+            around, beside = around - 1, beside - was_beside
+        if name in MAIN:
+            inside = max(0, inside + (-1 if m[2] else 1))
+            if not m[2] and not says_furniture(name, m[4]):
+                articles.append(((beside, name == "main", around), n))
+        elif n in ends and name not in {"body", "html"} and (
+                name in FURNITURE or name == "header" and not inside or m[4] and says_furniture(name, m[4])):
+            if name == "form" and 2 * (tags[ends[n]].start() - m.end()) > len(m.string):
+                continue
+            found[n] = ends[n]
+            left[ends[n]].append(name in BESIDE)
+            around, beside = around + 1, beside + (name in BESIDE)
+    least = min(articles, default=(None, 0))[0]
+    kept = [n for key, n in articles if key == least]
+    return {a: b for a, b in found.items() if bisect(kept, a) == bisect(kept, b)}
 
 
 def parse(page: str) -> tuple[list[tuple[str, str]], list[tuple[int, int]]]:
@@ -56,28 +104,23 @@ def parse(page: str) -> tuple[list[tuple[str, str]], list[tuple[int, int]]]:
 
     A piece is a tag with an empty text, or a stretch of text with an empty tag.
     What is left of furniture is its tag in angle brackets, which costs next to nothing.
-    Furniture that is never closed only loses its tag.
     """
     pieces: list[tuple[str, str]] = []
     main, opened = [], []
-    hidden, depth, at = "", 0, 0
-    closes = Counter(m.lower() for m in re.findall(r"</([a-z][a-z0-9:-]*)", page, re.IGNORECASE))
-    for m in MARKUP.finditer(page):
-        if not hidden and m.start() > at:
+    at, shown = 0, 0
+    tags = list(MARKUP.finditer(page))
+    hidden = furniture(tags)
+    for n, m in enumerate(tags):
+        if n < shown:
+            continue
+        if m.start() > at:
             pieces.append(("", page[at:m.start()]))
         at, name = m.end(), (m[3] or "").lower()
         if not name:
             continue
-        if m[2]:
-            closes[name] -= 1
-        if hidden:
-            if name == hidden and not m[4].endswith("/"):
-                depth += -1 if m[2] else 1
-                hidden = hidden if depth else ""
-            continue
-        if not m[2] and closes[name] > 0 and is_furniture(name, m[4], bool(opened)):
+        if n in hidden:
             pieces.append((f"<{name}>", ""))
-            hidden, depth = name, 1
+            shown, at = hidden[n] + 1, tags[hidden[n]].end()
             continue
         if name in MAIN:
             if not m[2]:
@@ -87,7 +130,7 @@ def parse(page: str) -> tuple[list[tuple[str, str]], list[tuple[int, int]]]:
                 if not opened:
                     main.append((start, len(pieces)))
         pieces.append((f"{m[2]}{name}", ""))
-    if not hidden and at < len(page):
+    if at < len(page):
         pieces.append(("", page[at:]))
     if opened:
         main.append((opened[0], len(pieces)))

@@ -28,6 +28,28 @@ def test_furniture_is_left_out(around, extra):
     assert html_text.main_text(page, costs) == TEXT
 
 
+@pytest.mark.parametrize("wrapper", ['div class="site has-sidebar"', 'div class="no-sidebar"', 'div class="sidebar"', "form", 'div data-id="search"'])
+@pytest.mark.parametrize("around", ["article", "main"])
+def test_wrappers_of_the_main_text_are_kept(wrapper, around):
+    page = f"<body><{wrapper}><nav>Home</nav><{around}>{STORY}</{around}><div class='share-buttons'>Share</div></{wrapper.split()[0]}></body>"
+    assert html_text.main_text(page, COSTS) == TEXT
+    if around == "article":
+        assert html_text.main_text(page.replace("<body>", "<body><main>").replace("</body>", "</main></body>"), COSTS) == TEXT
+
+
+def test_names_that_only_contain_a_name_of_furniture():
+    page = ('<article><h2 id="social-impact">Impact</h2><h2 id="search">Search</h2><section id="search-methods"><p>How we searched.</p></section>'
+            '<p class="shared related-work">More.</p></article>')
+    assert html_text.main_text(page, COSTS) == "Impact\nSearch\nHow we searched.\nMore."
+
+
+def test_comments_and_teasers_that_are_articles_are_left_out():
+    comments = '<div id="comments"><article class="comment-body"><p>I liked it.</p></article><article><p>Me too.</p></article></div>'
+    teasers = "<aside><article><p>Read this next.</p></article></aside>"
+    for inside in (f"<article>{STORY}</article>{comments}{teasers}", STORY + teasers):
+        assert html_text.main_text(f'<body><div class="sidebar"><main>{inside}</main></div></body>', COSTS) == TEXT
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None), (2, None, ""), (None, "u", "plain text only"), (4, "u", "<p>never closed <b>bold"), (5, "u", "<nav>open menu <p>and text"), (5, "u", "< 3 & 4 > 2 <a href=\"x"),
             (6, "u", "<article></article>"), (7, "u", "<article><p>" + "long " * 50_000 + "</article>")]
