@@ -2,7 +2,7 @@
 
 Words score positive and tags negative. How much a tag costs is learnt from
 labelled pages: the more often it stands outside the main text, the more. One pass over the page
-finds the stretch with the largest sum. Menus, adverts, comments and other
+finds the stretch with the largest sum, and the element around it is taken as a whole. Menus, adverts, comments and other
 furniture are taken out by what their elements say of themselves, wherever they stand.
 """
 
@@ -13,6 +13,7 @@ import re
 from bisect import bisect
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -161,11 +162,42 @@ def best_stretch(scores: list[float]) -> tuple[int, int]:
     return found
 
 
+def surroundings(pieces: list[tuple[str, str]], start: int, end: int) -> tuple[int, int]:
+    """The whole element around a stretch that holds most of a page's words.
+
+    It grows to the elements around it unless they add mostly links, as menus do. A text that
+    doesn't begin with a heading also grows to the one before it. Without such an element, the page counts.
+    """
+    around, opened, tags = [], defaultdict(list), Counter()
+    counts = []
+    for n, (tag, text) in enumerate(pieces):
+        tags[tag.strip("/")] = 0 if tag.startswith("/") else 1
+        if tag in {"div", "section"}:
+            opened[tag].append(n)
+        elif tag in {"/div", "/section"} and opened[tag[1:]]:
+            first = opened[tag[1:]].pop()
+            if first <= start and n + 1 >= end:
+                around.append((first, n + 1))
+        size = len(text.split())
+        counts.append((size, size * tags["a"], size * any(tags[h] for h in HEADINGS)))
+    words, linked, headings = ([0, *accumulate(c)] for c in zip(*counts)) if counts else ([0], [0], [0])
+    a, b = start, end
+    for first, last in [*around, (0, len(pieces))]:
+        added = words[last] - words[first] - words[b] + words[a]
+        links = linked[last] - linked[first] - linked[b] + linked[a]
+        begin = bisect(words, words[a])
+        untitled = headings[a] > headings[first] and begin < len(words) and headings[begin] == headings[begin - 1]
+        if (a, b) == (start, end) or 2 * (words[b] - words[a]) <= words[-1] or 2 * links < added or untitled:
+            a, b = first, last
+    return a, b
+
+
 def main_text(page: str, costs: dict[str, float]) -> str:
     """The main text: its blocks in page order, a line each, white space made single.
 
-    If the best stretch lies in an element for main text, the whole element counts. A tag that
-    no labelled page has costs a tenth of one that always stands outside.
+    The best stretch only tells where the main text is. If it lies in an element for main text, the
+    whole element counts, otherwise the whole element around it that holds most of the page's words.
+    A tag that no labelled page has costs a tenth of one that always stands outside.
     """
     pieces, main = parse(page)
     unknown = LEAST_COST + OUTSIDE_COST / 10
@@ -174,6 +206,8 @@ def main_text(page: str, costs: dict[str, float]) -> str:
     shared = {(a, b): min(b, end) - max(a, start) for a, b in main}
     if shared and max(shared.values()) > 0:
         start, end = max(shared, key=shared.get)
+    else:
+        start, end = surroundings(pieces, start, end)
     blocks, block = [], []
     for tag, text in [*pieces[start:end], ("p", "")]:
         name = tag.strip("/<>")

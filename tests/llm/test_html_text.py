@@ -50,6 +50,17 @@ def test_comments_and_teasers_that_are_articles_are_left_out():
         assert html_text.main_text(f'<body><div class="sidebar"><main>{inside}</main></div></body>', COSTS) == TEXT
 
 
+@pytest.mark.parametrize("around", ["{}", "<div>{}</div>", "<div><ul><li><a>Home</a></li><li><a>All our news</a></li></ul></div><div>{}</div>", "<section><div>{}</div></section>"])
+def test_pages_without_a_main_element_keep_their_whole_text(around):
+    prose, cells = "many words in a row " * 12, "<tr>" + "<td>1</td>" * 60 + "</tr>"
+    parts = ["<h2>Two words</h2>", f"<p>{prose}</p>", f"<table>{cells}</table>", f"<div><p>{prose}</p></div>", "<div>Short end.</div>", "<ul><li>one</li><li>two</li></ul>"]
+    text = "\n".join(["Two words", prose.strip(), *["1"] * 60, prose.strip(), "Short end.", "one", "two"])
+    found = html_text.main_text(f"<body>{around.format(''.join(parts))}</body>", COSTS)
+    assert found == text
+    title = "<h1>Title</h1><div><a>tag</a> <a>other tag</a></div>"
+    assert html_text.main_text(f"<body><div>{title}<div><p>{prose}</p></div></div></body>", COSTS) == f"Title\ntag other tag\n{prose.strip()}"
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None), (2, None, ""), (None, "u", "plain text only"), (4, "u", "<p>never closed <b>bold"), (5, "u", "<nav>open menu <p>and text"), (5, "u", "< 3 & 4 > 2 <a href=\"x"),
             (6, "u", "<article></article>"), (7, "u", "<article><p>" + "long " * 50_000 + "</article>")]
