@@ -27,11 +27,20 @@ class Rule(NamedTuple):
     least: int = 1
 
 
+#: The end of a line, also as it is written in JSON and in settings.
+LINE_END = r"(?:\r?\n|(?:\\r)?\\n)"
+#: A private key from its first line to its last. If the last one is missing, the key ends with the lines of base64 that follow.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
+    r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
+    rf"|(?:(?:{LINE_END}[A-Za-z-]++:\x20[^\r\n\\]*+)++{LINE_END})?+"
+    rf"(?:(?:\s|\\[rn])*+[A-Za-z0-9+/=]{{40,}}+|{LINE_END}[\x20\t]*+[A-Za-z0-9+/=]++(?=[\x20\t]*+(?:[\r\n\\\"']|\z)))*+)")
+
 RULES = (
     Rule("assign", 1, r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     Rule("access", 1, r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", 1, r"[0-9a-f]{24,}"),
-    Rule("issued", 1, r"gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{20,}|-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("issued", 2, r"gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{20,}|" + PRIVATE_KEY),
 )
 
 LEDGER = "blob string, rule string, version int, places array<struct<start: int, end: int>>"
