@@ -58,30 +58,16 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_epochs: floa
     return placed.join(targets, "origin").select("doc_id", "digest", "size", "source_size", "target", taken.cast("long").alias("taken"))
 
 
-def first_words(text: str, count: str) -> str:
-    """SQL for the text up to the end of its word number ``count``."""
-    blank = r"[\\x20\\x09-\\x0D]"
-    pieces = f"slice(split({text}, '(?<={blank.replace('[', '[^')})(?={blank})'), 1, int({count}))"
-    return f"substring({text}, 1, aggregate({pieces}, 0, (n, piece) -> n + length(piece)))"
-
-
 def mixture(docs: DataFrame, **options) -> DataFrame:
     """The documents of the mix, with the columns of ``docs``.
 
-    A document read several times has as many rows. The one at which a
-    source's budget ends has a last row with only the words that still fit;
-    its n_chars, if there is such a column, follows the text.
+    A document read several times has as many rows. Texts stay whole: the one at which a
+    source's budget ends is taken if at least half of it fits, and left out otherwise.
     """
-    taken = mix(docs, **options).filter("taken > 0").groupBy("doc_id", "digest").agg(F.first("size").alias("_size"), F.sum("taken").alias("_taken"))
-    rows = matched_rows(docs, taken, "_size", "_taken")
-    copies = rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")).cast("int"))))
-    copies = copies.withColumn("_left", F.col("_taken") - (F.col("_copy") - 1) * F.col("_size"))
-    text = F.when(F.col("_left") < F.col("_size"), F.expr(first_words("row.text", "_left"))).otherwise(F.col("row.text"))
-    copies = copies.withColumn("_text", text)
-    own = {"text": F.col("_text")}
-    if "n_chars" in docs.columns:
-        own["n_chars"] = F.when(F.col("_left") < F.col("_size"), F.length("_text")).otherwise(F.col("row.n_chars")).cast(docs.schema["n_chars"].dataType)
-    return copies.select(*[own.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
+    copies = F.sum(F.round(F.col("taken") / F.col("size")).cast("int")).alias("_copies")
+    taken = mix(docs, **options).filter("taken > 0").groupBy("doc_id", "digest").agg(copies).filter("_copies > 0")
+    rows = matched_rows(docs, taken, "_copies").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
+    return rows.select(*[F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
