@@ -24,9 +24,10 @@ def direct(docs: list[tuple], least: int = 10) -> set[tuple]:
         kept = [t for t, n in held.items() if n >= least]
         groups = {s: Counter({t: c[t] for t in kept}) for (own, s), c in counts.items() if own == lang}
         groups[None] = sum(groups.values(), Counter())
+        totals = {s: c.total() for s, c in groups.items()}
 
-        def share(source, term, groups=groups, kept=kept):
-            return 1 + 10**9 * (groups[source][term] + 2) // (groups[source].total() + 2 * len(kept))
+        def share(source, term, groups=groups, totals=totals, kept=kept):
+            return 1 + 10**9 * (groups[source][term] + 2) // (totals[source] + 2 * len(kept))
 
         for source in groups.keys() - {None}:
             pairs = [(-sum((share(source, t) - share(o, t)) ** 2 // (share(source, t) + share(o, t)) for t in kept), o.encode()) for o in groups.keys() - {None, source}]
