@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -28,7 +27,7 @@ PLAIN = bytes(b if b >= 128 or chr(b).islower() else ord(chr(b).lower()) if chr(
 #: Beginnings that share a bit with a frequent one are kept too, and fall out when complete terms are counted.
 MARK_BITS = 25
 #: Bytes of text that are counted together before they leave a task.
-STEP_BYTES = 16 << 20
+STEP_BYTES = 8 << 20
 #: Sources and terms compared in one step.
 SOURCES, TERMS = 256, 2000
 PARTS = 1_000_000_000
@@ -44,44 +43,57 @@ def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
 
 
 def beginnings(words: pa.Array, length: int) -> np.ndarray:
-    """One 64-bit hash for the first ``length`` bytes of each word; a shorter word is a beginning of its own."""
-    # The closing zero byte tells a complete word from a longer one that starts with it.
-    closed = pc.binary_join_element_wise(words.cast(pa.large_binary()), *(pa.scalar(end, pa.large_binary()) for end in (b"\0", b"")))
-    return pd.util.hash_array(pc.binary_slice(closed, 0, length).to_numpy(zero_copy_only=False), categorize=False)
+    """A 64-bit hash of the first ``length`` bytes of each word; a word that ends before them is a beginning of its own."""
+    _, offsets, data = words.cast(pa.large_string()).buffers()
+    offsets = np.frombuffer(offsets, np.int64)[words.offset:words.offset + len(words) + 1]
+    data = np.append(np.frombuffer(data or b"", np.uint8), np.uint8(0))
+    keys = np.full(len(words), 0xCBF29CE484222325, np.uint64)
+    for place in range(length):
+        at = offsets[:-1] + place
+        # No term holds a zero byte, so zeros after its end tell it from longer ones.
+        keys = (keys ^ np.where(at < offsets[1:], data[np.minimum(at, len(data) - 1)], 0).astype(np.uint64)) * np.uint64(0x100000001B3)
+    return keys
 
 
 def in_language(keys: np.ndarray, language: np.ndarray) -> np.ndarray:
-    mixed = (keys ^ language) * np.uint64(0x9E3779B97F4A7C15)
+    """The same hashes, told apart by language, with even upper bits."""
+    mixed = (keys ^ language * np.uint64(0xD6E8FEB86659FD93)) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
     return mixed ^ mixed >> np.uint64(32)
 
 
 class Scan:
-    """The distinct terms of each document of a batch that have a frequent beginning."""
+    """What each document of a batch holds and how often: terms, or their beginnings of ``length`` bytes.
 
-    def __init__(self, batch: pa.RecordBatch, length: int, marked: np.ndarray | None):
-        offsets, codes, self.words = plain_words(batch.column("text"))
+    Only those whose first ``before`` bytes are ``marked`` count. ``row`` and ``unit`` name the documents and the places in
+    ``words``, which has one term for each beginning.
+    """
+
+    def __init__(self, batch: pa.RecordBatch, length: int | None, before: int, marked: np.ndarray | None):
+        offsets, units, self.words = plain_words(batch.column("text"))
+        if length:
+            _, first, start = np.unique(beginnings(self.words, length), return_index=True, return_inverse=True)
+            units, self.words = start[units], self.words.take(pa.array(first))
         langs = batch.column("lang").dictionary_encode()
-        salt = pd.util.hash_array(langs.dictionary.to_numpy(zero_copy_only=False).astype(object), categorize=False)
-        self.language = salt[langs.indices.to_numpy()]
-        row = np.repeat(np.arange(batch.num_rows), np.diff(offsets))
-        keys, self.times = np.unique(row * len(self.words) + codes, return_counts=True)
-        self.row, self.word = np.divmod(keys, max(1, len(self.words)))
+        self.language = beginnings(langs.dictionary, 16)[langs.indices.to_numpy()]
+        keys = np.repeat(np.arange(batch.num_rows) * len(self.words), np.diff(offsets)) + units
+        keys, self.times = np.unique(keys, return_counts=True)
+        self.row, self.unit = np.divmod(keys, max(1, len(self.words)))
         if marked is not None and len(keys):
-            places = in_language(beginnings(self.words, length)[self.word], self.language[self.row]) >> np.uint64(64 - MARK_BITS)
+            places = in_language(beginnings(self.words, before)[self.unit], self.language[self.row]) >> np.uint64(64 - MARK_BITS)
             kept = (marked[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-            self.row, self.word, self.times = self.row[kept], self.word[kept], self.times[kept]
+            self.row, self.unit, self.times = self.row[kept], self.unit[kept], self.times[kept]
 
 
 def frequent_beginnings(docs: DataFrame, length: int, least: int, before: int, marked: np.ndarray | None) -> np.ndarray:
     """Mark the beginnings of ``length`` bytes that ``least`` documents of a language hold, among those that extend ``marked`` ones."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches, "text", STEP_BYTES):
-            scan = Scan(batch, before, marked)
-            if len(scan.word):
-                starts, start = np.unique(beginnings(scan.words, length), return_inverse=True)
-                row, start = np.divmod(np.unique(scan.row * len(starts) + start[scan.word]), len(starts))
-                keys, docs_with = np.unique(in_language(starts[start], scan.language[row]), return_counts=True)
-                yield pa.record_batch({"start": pa.array(keys.astype(np.int64)), "docs": pa.array(docs_with.astype(np.int64))})
+            scan = Scan(batch, length, before, marked)
+            if len(scan.unit):
+                found = in_language(beginnings(scan.words, length)[scan.unit], scan.language[scan.row])
+                keys, docs_with = np.unique(found, return_counts=True)
+                yield pa.record_batch({"start": pa.array(keys.view(np.int64)), "docs": pa.array(docs_with)})
 
     counts = docs.select("lang", "text").mapInArrow(run, "start long, docs long").groupBy("start").agg(F.sum("docs").alias("docs"))
     places = counts.filter(F.col("docs") >= least).select(F.shiftrightunsigned("start", 64 - MARK_BITS).alias("at"))
@@ -100,11 +112,11 @@ def term_counts(docs: DataFrame, least: int, levels: Sequence[int]) -> DataFrame
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches, "text", STEP_BYTES):
-            scan = Scan(batch, before, marked)
-            if len(scan.word):
+            scan = Scan(batch, None, before, marked)
+            if len(scan.unit):
                 langs, sources = (batch.column(c).dictionary_encode() for c in ("lang", "source"))
                 group = langs.indices.to_numpy().astype(np.int64) * len(sources.dictionary) + sources.indices.to_numpy()
-                keys, place, docs_with = np.unique(group[scan.row] * len(scan.words) + scan.word, return_inverse=True, return_counts=True)
+                keys, place, docs_with = np.unique(group[scan.row] * len(scan.words) + scan.unit, return_inverse=True, return_counts=True)
                 group, word = np.divmod(keys, len(scan.words))
                 lang, source = np.divmod(group, len(sources.dictionary))
                 yield pa.record_batch({
