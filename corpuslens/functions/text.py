@@ -22,6 +22,9 @@ SPECIAL_CHARACTER_CLASS = r"[_,*$#@&]"
 # A term is a maximal run of Unicode letters; everything else separates.
 TERM_SEPARATOR = r"[^\p{L}]+"
 
+# A word of any length: an unbroken run of letters and combining marks.
+WORD_RUN = r"[\p{L}\p{Mn}]+"
+
 # Shortest term kept, in code points.
 MIN_TERM_LENGTH = 4
 
@@ -92,6 +95,29 @@ def tokenize(col: Column | str, min_length: int = MIN_TERM_LENGTH) -> Column:
     return F.filter(F.split(normalize_text(col), TERM_SEPARATOR), lambda x: F.length(x) >= min_length)
 
 
+def running_words(col: Column | str) -> Column:
+    """All words of a text in order, normalised like terms but of any length.
+
+    A word is an unbroken run of letters and combining marks. Accents and case are
+    folded character by character first, so the words are those of the text itself
+    and :func:`passage` can cut them out by their numbers.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    folded = F.translate(F.lower(F.translate(c, _ACCENT_SRC, _ACCENT_DST)), "ς", "σ")
+    return F.transform(F.regexp_extract_all(folded, F.lit(WORD_RUN), 0), lambda w: F.regexp_replace(w, COMBINING_MARKS, ""))
+
+
+def word_pieces(col: Column | str) -> Column:
+    """The words of :func:`running_words` as written, each with everything up to the next one."""
+    return F.regexp_extract_all(F.col(col) if isinstance(col, str) else col, F.lit(WORD_RUN + r"[^\p{L}\p{Mn}]*"), 0)
+
+
+def passage(pieces: Column, first: Column, last: Column) -> Column:
+    """The text from word ``first`` to word ``last`` (from 1), unchanged, out of its :func:`word_pieces`."""
+    return F.array_join(F.transform(F.sequence(first, last), lambda i: F.when(i < last, F.get(pieces, i - 1)).otherwise(
+        F.regexp_extract(F.get(pieces, i - 1), WORD_RUN, 0))), "")
+
+
 def clean_special(col: Column | str, replacement: str = " ") -> Column:
     """Replace each of ``_ , * $ # @ &`` by ``replacement`` (one space)."""
     c = F.col(col) if isinstance(col, str) else col

@@ -18,8 +18,8 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corpuslens.plans import (activity, careers, clusters, keywords, phrases, similarity, sketches, store, text_jobs, topics,
-                              validation, weights)
+from corpuslens.plans import (activity, careers, clusters, keywords, passages, phrases, similarity, sketches, store, text_jobs,
+                              topics, validation, weights, word_use)
 from corpuslens.plans.corpus import Corpus
 
 
@@ -65,6 +65,13 @@ member_crisis_shift = _job(keywords.member_crisis_shift)
 party_crisis_shift = _job(keywords.party_crisis_shift)
 chamber_crisis_shift = _job(keywords.chamber_crisis_shift)
 
+# Passages and word use
+keywords_in_context = _job(passages.keywords_in_context)
+shared_passages = _job(passages.shared_passages)
+word_context_shift = _job(word_use.word_context_shift)
+party_polarization = _job(word_use.party_polarization)
+word_spread = _job(word_use.word_spread)
+
 # Weights
 member_term_tfidf = _job(weights.member_term_tfidf)
 member_top_tfidf_terms = _job(weights.member_top_tfidf_terms)
@@ -79,6 +86,7 @@ party_speech_share = _job(activity.party_speech_share)
 gender_speech_share = _job(activity.gender_speech_share)
 speaker_activity = _job(activity.speaker_activity)
 role_spells = _job(careers.role_spells)
+speeches_in_office = _job(careers.speeches_in_office)
 party_switchers = _job(activity.party_switchers)
 region_activity = _job(activity.region_activity)
 
@@ -88,6 +96,7 @@ member_pair_cosines = _job(similarity.member_pair_cosines)
 approx_similar_member_pairs = _job(similarity.approx_similar_member_pairs)
 hashed_similar_member_pairs = _job(similarity.hashed_similar_member_pairs)
 similar_party_pairs = _job(similarity.similar_party_pairs)
+threshold_party_pairs = _job(similarity.threshold_party_pairs)
 member_nearest_neighbors = _job(similarity.member_nearest_neighbors)
 yearly_similar_member_pairs = _job(similarity.yearly_similar_member_pairs)
 party_cohesion = _job(similarity.party_cohesion)

@@ -1,11 +1,11 @@
-"""Careers: the spells during which members held their roles."""
+"""Careers: the spells during which members held their roles, and the speeches given in office."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from corpuslens.functions.text import role_array
+from corpuslens.functions.text import PLAIN_MEMBER_ROLE, role_array
 from corpuslens.plans.corpus import Corpus
 
 
@@ -27,3 +27,18 @@ def role_spells(c: Corpus) -> DataFrame:
             .groupBy("member", "title", "run")
             .agg(F.min("sitting_date").alias("first_date"), F.max("sitting_date").alias("last_date"),
                  F.count(F.lit(1)).alias("days")).drop("run"))
+
+
+def speeches_in_office(c: Corpus) -> DataFrame:
+    """One row per speech and office that its speaker held that day, whether or not the speech's own roles name it.
+
+    An office is any title but plain membership, held from the first to the last day of its spell. Spells
+    are dealt into calendar years, so speeches meet only those of their member and year.
+    """
+    spells = role_spells(c).where(F.col("title") != PLAIN_MEMBER_ROLE).select(
+        "member", F.col("title").alias("office"), "first_date", "last_date",
+        F.explode(F.sequence(F.year("first_date"), F.year("last_date"))).alias("year"))
+    speeches = c.speeches.select("speech_id", "member", "member_gender", "sitting_date", "year", role_array("roles").alias("titles"))
+    held = speeches.join(spells, ["member", "year"]).where(F.col("sitting_date").between(F.col("first_date"), F.col("last_date")))
+    return held.select("speech_id", "office", "member", "member_gender", F.col("first_date").alias("since"),
+                       F.coalesce(F.array_contains("titles", F.col("office")), F.lit(False)).alias("recorded"))

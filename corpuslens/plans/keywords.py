@@ -139,18 +139,22 @@ def _phase_pairs(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(COMPARISONS, "comparison string, phase_a string, phase_b string")
 
 
+def in_phases(c: Corpus, speeches: DataFrame, event_name: str) -> DataFrame:
+    """Speeches given within the phases of an event, with ``phase``."""
+    phases = (c.event_phases.where(F.col("event_name") == event_name)
+              .select("phase", "first_year", "last_year"))
+    # Event phases are a handful of rows per event; the range condition
+    # becomes a broadcast nested-loop filter over that tiny side.
+    return speeches.join(F.broadcast(phases),
+                         (F.col("year") >= F.col("first_year")) & (F.col("year") <= F.col("last_year")))
+
+
 def _phase_counts(c: Corpus, key: str | None, event_name: str) -> DataFrame:
     """``(key, comparison, term, c_a, c_b)`` per ``key`` (member or party, None for the
     whole chamber), with one row for each side of a comparison that holds the term."""
-    phases = (c.event_phases.where(F.col("event_name") == event_name)
-              .select("phase", "first_year", "last_year"))
     speeches = c.party_speeches() if key == "party" else c.speeches
     keys = [key] if key else []
-    # Event phases are a handful of rows per event; the range condition
-    # becomes a broadcast nested-loop filter over that tiny side.
-    in_phase = speeches.join(F.broadcast(phases),
-                             (F.col("year") >= F.col("first_year")) & (F.col("year") <= F.col("last_year")))
-    counts = term_counts(c.terms(keep=tuple(keys) + ("phase",), speeches=in_phase), keys + ["phase"], "c")
+    counts = term_counts(c.terms(keep=tuple(keys) + ("phase",), speeches=in_phases(c, speeches, event_name)), keys + ["phase"], "c")
     pairs = F.broadcast(_phase_pairs(c.spark))
     side_a = counts.join(pairs, F.col("phase") == F.col("phase_a")).select(
         *keys, "comparison", "term", F.col("c").alias("c_a"), F.lit(0).cast("long").alias("c_b"))

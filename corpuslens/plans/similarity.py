@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from corpuslens.operators.ranking import top_n
 from corpuslens.operators.cosine_lsh import similar_pairs_lsh
 from corpuslens.operators.similarity import normalize_vectors, pair_cosines
+from corpuslens.operators.threshold_pairs import threshold_pairs
 from corpuslens.plans.corpus import Corpus
 from corpuslens.plans.weights import hashed_counts, key_vectors, member_term_tfidf, weigh
 
@@ -51,6 +52,11 @@ def similar_party_pairs(c: Corpus) -> DataFrame:
     return _named(pair_cosines(key_vectors(c, "party"), "party"), "party_1", "party_2")
 
 
+def threshold_party_pairs(c: Corpus, threshold: float = 0.2) -> DataFrame:
+    """The party pairs at cosine >= threshold; pairs that can't reach it are not scored."""
+    return _named(threshold_pairs(key_vectors(c, "party"), "party", threshold), "party_1", "party_2")
+
+
 def member_nearest_neighbors(c: Corpus, n: int = 5) -> DataFrame:
     """Each member's n most alike other members."""
     pairs = member_pair_cosines(c)
