@@ -18,8 +18,8 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corpuslens.plans import (activity, careers, clusters, keywords, passages, phrases, similarity, sketches, store, text_jobs,
-                              topics, validation, weights, word_use)
+from corpuslens.plans import (activity, attribution, careers, change_points, clusters, keywords, passages, phrases, similarity,
+                              sketch_store, sketches, store, text_jobs, topics, validation, weights, word_use)
 from corpuslens.plans.corpus import Corpus
 
 
@@ -38,6 +38,7 @@ role_lists = _job(validation.role_lists)
 speaker_resolution = _job(validation.speaker_resolution)
 unmatched_speakers = _job(validation.unmatched_speakers)
 late_speech_arrivals = _job(validation.late_speech_arrivals)
+missing_speakers = _job(attribution.missing_speakers)
 
 # Text products
 speech_terms = _job(text_jobs.speech_terms)
@@ -71,6 +72,7 @@ shared_passages = _job(passages.shared_passages)
 word_context_shift = _job(word_use.word_context_shift)
 party_polarization = _job(word_use.party_polarization)
 word_spread = _job(word_use.word_spread)
+language_change_points = _job(change_points.language_change_points)
 
 # Weights
 member_term_tfidf = _job(weights.member_term_tfidf)
@@ -99,6 +101,7 @@ similar_party_pairs = _job(similarity.similar_party_pairs)
 threshold_party_pairs = _job(similarity.threshold_party_pairs)
 member_nearest_neighbors = _job(similarity.member_nearest_neighbors)
 yearly_similar_member_pairs = _job(similarity.yearly_similar_member_pairs)
+member_language_groups = _job(similarity.member_language_groups)
 party_cohesion = _job(similarity.party_cohesion)
 
 # Topics
@@ -131,5 +134,6 @@ keyword_lookup = _job(store.latest_keywords)
 approx_distinct_terms_by_year = _job(sketches.approx_distinct_terms_by_year)
 approx_speech_length_quantiles = _job(sketches.approx_speech_length_quantiles)
 heavy_hitter_terms = _job(sketches.heavy_hitter_terms)
+phase_vocabulary = _job(sketch_store.phase_vocabulary)
 speech_sample = _job(sketches.speech_sample)
 approx_party_term_share = _job(sketches.approx_party_term_share)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from corpuslens.operators.ranking import top_n
 from corpuslens.operators.cosine_lsh import similar_pairs_lsh
+from corpuslens.operators.nearest_groups import nested_groups
 from corpuslens.operators.similarity import normalize_vectors, pair_cosines
 from corpuslens.operators.threshold_pairs import threshold_pairs
 from corpuslens.plans.corpus import Corpus
@@ -104,3 +105,8 @@ def party_cohesion(c: Corpus) -> DataFrame:
         "party", "members",
         F.when(n >= 2, mean("within_sum", n * (n - 1) / 2)).alias("within_mean"),
         F.when(total - n > 0, mean("outside_sum", n * (total - n))).alias("outside_mean"))
+
+
+def member_language_groups(c: Corpus) -> DataFrame:
+    """Members grouped by how they speak, from small circles up to broad camps, without a chosen number of groups."""
+    return nested_groups(key_vectors(c, "member"), "member")
