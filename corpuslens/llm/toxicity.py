@@ -21,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corpuslens.llm.batches import split_words, steps, take_ranges
@@ -31,6 +31,7 @@ from corpuslens.session import table_path
 BITS = 18
 EDGES = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¿¡«»“”‘’…"
 BEGINNINGS = (4, 5, 6, 7, 8)
+STEADY = 100
 
 
 def word_features(word: str) -> list[int]:
@@ -71,10 +72,10 @@ class WordOdds:
         return np.exp(np.clip(np.array(out, float), -30, 30))
 
 
-def marginals(odds: np.ndarray, offsets: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    """Probability of the toxic state at every word of many texts, by forward and backward passes.
+def messages(odds: np.ndarray, offsets: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How much the words up to each word, and those after it, favour the toxic state there, for many texts at once.
 
-    Both passes keep only the ratio of the two states' messages, and move one word at a
+    The forward and the backward pass keep only the ratio of the two states' messages, and move one word at a
     time through all texts that are long enough.
     """
     lengths = np.diff(offsets)
@@ -100,8 +101,27 @@ def marginals(odds: np.ndarray, offsets: np.ndarray, factors: np.ndarray) -> np.
             y = (c + d * after) / (a + b * after)
         y = np.concatenate([y, np.ones(reach[t] - len(y))])
         back[here] = y
-    both = ahead * back
-    return both / (1 + both)
+    return ahead, back
+
+
+def marginals(odds: np.ndarray, offsets: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """Probability of the toxic state at every word of many texts."""
+    ahead, back = messages(odds, offsets, factors)
+    return ahead * back / (1 + ahead * back)
+
+
+def expected(odds: np.ndarray, offsets: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same probabilities, and how often each state is expected to follow each other one. Texts begin after a clean word."""
+    ahead, back = messages(odds, offsets, factors)
+    found = ahead * back / (1 + ahead * back)
+    begins = np.zeros(len(odds), bool)
+    begins[offsets[:-1][np.diff(offsets) > 0]] = True
+    later = np.flatnonzero(~begins)
+    before, here = ahead[later - 1], odds[later] * back[later]
+    joint = np.stack([np.ones(len(later)), here, before, before * here]) * factors.reshape(4, 1)
+    moved = (joint / joint.sum(axis=0)).sum(axis=1).reshape(2, 2)
+    moved[0] += (1 - found[begins]).sum(), found[begins].sum()
+    return found, moved
 
 
 def summaries(found: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -155,8 +175,20 @@ def label_words(offsets: np.ndarray, codes: np.ndarray, features: np.ndarray, co
     return np.maximum.reduceat(telling[features], starts)[codes] & np.repeat(toxic > 0, np.diff(offsets))
 
 
+def seen_moves(labels: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """How often each state follows each other one in labelled texts, in the form of :func:`expected`."""
+    before = np.roll(labels, 1)
+    before[offsets[:-1][np.diff(offsets) > 0]] = False
+    return np.bincount(before * 2 + labels.astype(np.int64), minlength=4).reshape(2, 2)
+
+
 def train(texts: list[str], toxic: np.ndarray, rounds: int = 40, rate: float = 0.5, segment: int = 64) -> Tagger:
-    """Fit the tagger by gradient ascent on the likelihood of the word labels of whole texts."""
+    """Fit the tagger by gradient ascent on the likelihood of the word labels of whole texts.
+
+    Each slope is what the labels count less what the tagger expects, for features as well as for transitions.
+    The transition from clean to clean is the measure of the others and stays as it is. The others are held to
+    where they start as if by ``STEADY`` words, so a small sample can't make unknown words suspicious.
+    """
     weights, bias, moves = np.zeros(1 << BITS), -3.0, np.log([[1.0, 0.1], [1.0, 0.5]])
     offsets, codes, distinct = split_words(pa.array(texts, pa.string()))
     if not len(codes) or not toxic.any():
@@ -171,34 +203,55 @@ def train(texts: list[str], toxic: np.ndarray, rounds: int = 40, rate: float = 0
     cuts = np.unique(np.concatenate([offsets, np.arange(0, len(codes), segment)]))
     starts = np.cumsum(counts) - counts
     speed, pull = np.full(1 << BITS, 1e-3), 1e-4
+    start, seen = moves.copy(), seen_moves(labels, cuts)
     truth = np.bincount(codes, labels, minlength=len(counts))
     for _ in range(rounds):
         scores = np.add.reduceat(weights[features], starts) + bias
-        found = marginals(np.exp(np.clip(scores, -30, 30))[codes], cuts, np.exp(moves))
+        found, moved = expected(np.exp(np.clip(scores, -30, 30))[codes], cuts, np.exp(moves))
         error = truth - np.bincount(codes, found, minlength=len(counts))
         slope = np.bincount(features, np.repeat(error, counts), minlength=1 << BITS) - pull * weights
         speed += slope * slope
         weights += rate * slope / np.sqrt(speed)
-        follows = np.ones(len(codes), bool)
-        follows[cuts[:-1]] = False
-        both, both_found = labels[1:] & labels[:-1], found[1:] * found[:-1]
-        moves[1, 1] += 0.5 * np.tanh((both - both_found)[follows[1:]].sum() / max(1, labels.sum()))
+        slope = seen - moved - STEADY * (moves - start)
+        slope[0, 0] = 0
+        moves += rate * slope / (moved + STEADY)
     odds = np.exp(np.clip(np.add.reduceat(weights[features], starts) + bias, -30, 30))[codes]
     return Tagger(weights, bias, np.exp(moves), regress(summaries(marginals(odds, offsets, np.exp(moves)), offsets), toxic))
 
 
-def fit(docs: DataFrame, labels: DataFrame, sample: int = 3000) -> Tagger:
-    """Fit on at most ``sample`` labelled documents, drawn by their id.
+def fit(docs: DataFrame, labels: DataFrame, sample: int = 3000, sample_chars: int = 30_000_000) -> Tagger:
+    """Fit on at most ``sample`` labelled documents of ``sample_chars`` characters together, drawn by their id.
 
     Documents whose crc32(doc_id) is divisible by 5 are held out. Rows without
-    id, text or label are left out. Without toxic examples, nothing is toxic.
+    id, text or label are left out. Without toxic examples, nothing is toxic. One task
+    trains the tagger, and only its weights come back.
     """
     usable = labels.filter("doc_id is not null and toxic is not null").filter(~held_out(F.col("doc_id")))
+    draw = unit_draw(F.lit("toxic"), F.col("doc_id"))
     drawn = (usable.select("doc_id", F.col("toxic").cast("double").alias("_toxic")).dropDuplicates(["doc_id"])
-             .orderBy(unit_draw(F.lit("toxic"), F.col("doc_id")), "doc_id").limit(sample))
-    rows = docs.select("doc_id", "text").filter("text is not null").join(F.broadcast(drawn), "doc_id").select("text", "_toxic").toPandas()
-    rows = rows.drop_duplicates("text").sort_values("text")
-    return train(rows["text"].tolist(), rows["_toxic"].to_numpy(float))
+             .orderBy(draw, "doc_id").limit(sample))
+    rows = docs.select("doc_id", "text").filter("text is not null").join(F.broadcast(drawn), "doc_id")
+    # These are as many rows as the sample holds, so one task can count their characters.
+    so_far = F.sum(F.length("text")).over(Window.partitionBy(F.lit(0)).orderBy(draw, "doc_id", "text"))
+    rows = rows.withColumn("_chars", so_far).filter(F.col("_chars") <= sample_chars).select("text", "_toxic")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts: dict[str, float] = {}
+        for batch in batches:
+            for text, toxic in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                texts[text] = max(toxic, texts.get(text, 0.0))
+        found = train(sorted(texts), np.array([texts[t] for t in sorted(texts)], float))
+        used = np.flatnonzero(found.weights)
+        yield pa.record_batch({name: pa.array([x.tolist()]) for name, x in (
+            ("used", used), ("weights", found.weights[used]), ("rest", np.concatenate([[found.bias], found.moves.ravel(), found.summary])))})
+
+    trained = rows.repartition(1).mapInArrow(run, "used array<long>, weights array<double>, rest array<double>").toArrow()
+    if not trained.num_rows:
+        return train([], np.zeros(0))
+    used, values, rest = (column.combine_chunks().flatten().to_numpy() for column in trained.columns)
+    weights = np.zeros(1 << BITS)
+    weights[used] = values
+    return Tagger(weights, float(rest[0]), rest[1:5].reshape(2, 2), rest[5:])
 
 
 def held_out(doc_id):

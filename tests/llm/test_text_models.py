@@ -28,6 +28,29 @@ def test_marginals_equal_enumeration():
         assert np.allclose(toxic / total, found[start:end])
 
 
+def test_slopes_equal_numerical_ones():
+    rng = np.random.default_rng(5)
+    scores, offsets, moves = rng.normal(size=7), np.array([0, 3, 3, 4, 7]), np.log([[1, 0.2], [0.7, 0.4]])
+    labels = np.array([0, 1, 1, 1, 0, 0, 1], bool)
+
+    def likelihood(scores, moves):
+        total = 0.0
+        for start, end in ((0, 3), (3, 4), (4, 7)):
+            def weight(states, start=start):
+                return sum(moves[a, b] + b * scores[start + i] for i, (a, b) in enumerate(zip((0, *states), states, strict=False)))
+            every = [weight(states) for states in itertools.product((0, 1), repeat=end - start)]
+            total += weight(tuple(labels[start:end].astype(int))) - np.log(np.exp(every).sum())
+        return total
+
+    found, moved = toxicity.expected(np.exp(scores), offsets, np.exp(moves))
+    for given, slope in ((scores, labels - found), (moves, toxicity.seen_moves(labels, offsets) - moved)):
+        for at in np.ndindex(given.shape):
+            step = np.zeros(given.shape)
+            step[at] = 1e-5
+            up, down = (likelihood(*((given + x, moves) if given is scores else (scores, given + x))) for x in (step, -step))
+            assert slope[at] == pytest.approx((up - down) / 2e-5, abs=1e-6)
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Texts of made-up words; those labelled toxic hold words that begin with "grum"."""
