@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corpuslens.session import scratch_path, table_path
@@ -27,6 +27,8 @@ class Rule(NamedTuple):
     least: int = 1
 
 
+#: Characters of a text that are kept together while secrets are cut out of it.
+BLOCK = 1024
 #: The end of a line, also as it is written in JSON and in settings.
 LINE_END = r"(?:\r?\n|(?:\\r)?\\n)"
 #: A private key from its first line to its last. If the last one is missing, the key ends with the lines of base64 that follow.
@@ -43,26 +45,18 @@ RULES = (
     Rule("issued", 2, r"gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{20,}|" + PRIVATE_KEY),
 )
 
-LEDGER = "blob string, rule string, version int, places array<struct<start: int, end: int>>"
+#: Matches are kept by their lengths and the gaps before them, in code points. ``counts`` tells whether a match is long enough.
+LEDGER = "blob string, rule string, version int, matches array<struct<gap: int, length: int, counts: boolean>>"
 
 
-def places(text: Column, rule: Rule) -> Column:
-    """Start and end of each match of a rule, in code points: matches and the text between them add up to the text."""
+def matches(text: Column, rule: Rule) -> Column:
+    """All matches of a rule in order; matches and the gaps between them add up to the text."""
     whole = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
     checked = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group))
-    between = F.split(text, rule.pattern, -1)
-    start = F.struct(F.lit(0).alias("at"), F.lit(None).cast("array<struct<start: int, end: int>>").alias("found"))
-    start = start.withField("found", F.array().cast("array<struct<start: int, end: int>>"))
-
-    def step(state: Column, x: Column) -> Column:
-        begin = state["at"] + F.length(x["between"])
-        end = begin + F.length(x["whole"])
-        here = F.array(F.struct(begin.alias("start"), end.alias("end")))
-        found = F.when(F.length(x["checked"]) >= rule.least, F.concat(state["found"], here)).otherwise(state["found"])
-        return F.struct(end.alias("at"), found.alias("found"))
-
-    matches = F.arrays_zip(whole.alias("whole"), checked.alias("checked"), F.slice(between, F.lit(1), F.size(whole)).alias("between"))
-    return F.when(text.rlike(rule.pattern), F.aggregate(matches, start, step)["found"]).otherwise(start["found"])
+    found = F.arrays_zip(whole.alias("whole"), checked.alias("checked"), F.slice(F.split(text, rule.pattern, -1), F.lit(1), F.size(whole)).alias("between"))
+    found = F.transform(found, lambda x: F.struct(F.length(x["between"]).alias("gap"), F.length(x["whole"]).alias("length"),
+                                                  (F.length(x["checked"]) >= rule.least).alias("counts")))
+    return F.when(text.rlike(rule.pattern), found).otherwise(F.array().cast("array<struct<gap: int, length: int, counts: boolean>>"))
 
 
 def scan(docs: DataFrame, ledger: str, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -84,12 +78,16 @@ def scan(docs: DataFrame, ledger: str, rules: Sequence[Rule] = RULES) -> DataFra
               .filter("size(open) > 0").select("blob", "_id", "open"))
     text = F.col("text")
     entries = F.array(*[F.struct(F.lit(r.kind).alias("rule"), F.lit(r.version).alias("version"),
-                                 F.when(F.array_contains("open", r.kind), places(text, r)).alias("places")) for r in rules])
-    (texts.join(unseen, ["blob", "_id"]).select("blob", F.inline(F.filter(entries, lambda e: e["places"].isNotNull())))
+                                 F.when(F.array_contains("open", r.kind), matches(text, r)).alias("matches")) for r in rules])
+    (texts.join(unseen, ["blob", "_id"]).select("blob", F.inline(F.filter(entries, lambda e: e["matches"].isNotNull())))
      .write.mode("append").parquet(ledger))
     rank = F.create_map(*[x for n, r in enumerate(rules) for x in (F.lit(r.kind), F.lit(n))])
-    found = (spark.read.schema(LEDGER).parquet(ledger).filter(current).filter("size(places) > 0")
-             .select("blob", rank[F.col("rule")].alias("rank"), F.col("rule").alias("kind"), F.inline("places")).distinct())
+    # A stopped run may have entered a text twice.
+    entered = spark.read.schema(LEDGER).parquet(ledger).filter(current).filter("size(matches) > 0").dropDuplicates(["blob", "rule"])
+    placed = entered.select("blob", "rule", F.posexplode("matches").alias("n", "match")).select("blob", "rule", "n", "match.*")
+    so_far = Window.partitionBy("blob", "rule").orderBy("n")
+    found = (placed.withColumn("end", F.sum(F.col("gap") + F.col("length")).over(so_far).cast("int")).filter("counts")
+             .select("blob", rank[F.col("rule")].alias("rank"), F.col("rule").alias("kind"), (F.col("end") - F.col("length")).alias("start"), "end"))
     spans = F.array_sort(F.collect_list(F.struct("start", "rank", "end", "kind")))
     return found.groupBy("blob").agg(F.transform(spans, lambda s: F.struct(s["kind"], s["start"], s["end"])).alias("spans"))
 
@@ -100,21 +98,32 @@ def blob_of(text: Column) -> Column:
 
 
 def redact(docs: DataFrame, ledger: str, rules: Sequence[Rule] = RULES, mark: str = "[secret]") -> DataFrame:
-    """``docs`` with every secret in a text replaced by ``mark``; n_chars, if there is such a column, follows the text."""
-    found = scan(docs, ledger, rules).select(F.col("blob").alias("_blob"), F.col("spans").alias("_spans"))
-    rows = docs.select(F.struct("*").alias("row"), blob_of(F.col("text")).alias("_blob")).join(found, "_blob", "left")
-
-    def step(state: Column, s: Column) -> Column:
-        kept = F.col("row.text").substr(state["at"] + 1, F.greatest(F.lit(0), s["start"] - state["at"]))
-        text = F.when(s["start"] >= state["at"], F.concat(state["text"], kept, F.lit(mark))).otherwise(state["text"])
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), text.alias("text"))
-
-    done = F.aggregate("_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step,
-                       lambda s: F.concat(s["text"], F.col("row.text").substr(s["at"] + 1, F.length("row.text"))))
-    rows = rows.withColumn("_text", F.when(F.col("_spans").isNotNull(), done).otherwise(F.col("row.text")))
+    """``docs`` with every secret in a text replaced by ``mark``; n_chars, if there is such a column, follows the text.
+
+    Null texts stay null. Repeated texts and rows are all masked alike, and no row is lost or added.
+    """
+    spans = scan(docs, ledger, rules).select("blob", F.posexplode("spans").alias("n", "span")).select("blob", "n", "span.start", "span.end")
+    earlier = Window.partitionBy("blob").orderBy("n").rowsBetween(Window.unboundedPreceding, -1)
+    # What stays is the text between spans. Those that overlap get one mark.
+    gaps = spans.withColumn("at", F.coalesce(F.max("end").over(earlier), F.lit(0))).groupBy(F.col("blob").alias("_blob")).agg(
+        F.array_sort(F.collect_list(F.when(F.col("start") >= F.col("at"), F.struct("at", "start")))).alias("_gaps"), F.max("end").alias("_end"))
+    # A piece is cut out of the blocks it lies in, not by counting through all the text before it.
+    blocks = F.regexp_extract_all("row.text", F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+    rows = (docs.select(F.struct("*").alias("row"), blob_of(F.col("text")).alias("_blob")).join(gaps, "_blob", "left")
+            .withColumn("_blocks", F.when(F.col("_gaps").isNotNull(), blocks)))
+
+    def piece(start: Column, end: Column) -> Column:
+        def part(n: Column) -> Column:
+            first = F.greatest(start - n * BLOCK, F.lit(0))
+            return F.get("_blocks", n).substr(first + 1, F.least(end - n * BLOCK, F.lit(BLOCK)) - first)
+        numbers = F.sequence((start / BLOCK).cast("int"), (end / BLOCK).cast("int"))
+        return F.array_join(F.transform(numbers, part), "")
+
+    pieces = F.concat(F.transform("_gaps", lambda g: piece(g["at"], g["start"])), F.array(piece(F.col("_end"), F.length("row.text"))))
+    rows = rows.withColumn("_text", F.when(F.col("_gaps").isNotNull(), F.array_join(pieces, mark)).otherwise(F.col("row.text")))
     own = {"text": F.col("_text")}
     if "n_chars" in docs.columns:
-        own["n_chars"] = F.when(F.col("_spans").isNotNull(), F.length("_text")).otherwise(F.col("row.n_chars")).cast(docs.schema["n_chars"].dataType)
+        own["n_chars"] = F.when(F.col("_gaps").isNotNull(), F.length("_text")).otherwise(F.col("row.n_chars")).cast(docs.schema["n_chars"].dataType)
     return rows.select(*[own.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
