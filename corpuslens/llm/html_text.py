@@ -26,8 +26,9 @@ from corpuslens.session import table_path
 #: Comments, elements whose content is not text, declarations, and tags with their attributes.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?][^>]*>", re.DOTALL | re.IGNORECASE)
-NAMED = re.compile(r"""(?<![\w:.-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>]*+))*+)>|<[!?][^>]*>", re.DOTALL | re.IGNORECASE)
+#: A quote opens a value only right after an equals sign; elsewhere it is a character like others.
+ATTRIBUTE = re.compile(r"""([^\s=/>]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*))""")
 
 #: Elements that belong to a page's main text as a whole.
 MAIN = {"article", "main"}
@@ -55,8 +56,8 @@ WORD_SCORE, OUTSIDE_COST, LEAST_COST = 1.0, 20.0, 0.001
 
 def says_furniture(name: str, attributes: str) -> bool:
     """Whether a class, id or role of an element is a name of furniture. Ids of headings are link targets made from their text."""
-    for kind, *values in NAMED.findall(attributes):
-        if not (kind.lower() == "id" and name in HEADINGS) and not FURNITURE_NAMES.isdisjoint("".join(values).lower().replace("_", "-").split()):
+    for kind, *values in ATTRIBUTE.findall(attributes):
+        if kind.lower() in {"class", "id", "role"} and not (kind.lower() == "id" and name in HEADINGS) and not FURNITURE_NAMES.isdisjoint("".join(values).lower().replace("_", "-").split()):
             return True
     return False
 
@@ -100,8 +101,24 @@ def furniture(tags: list[re.Match]) -> dict[int, int]:
     return {a: b for a, b in found.items() if bisect(kept, a) == bisect(kept, b)}
 
 
+def markup(page: str) -> tuple[list[re.Match], int]:
+    """All markup of a page in order, and where its text ends.
+
+    Nothing after the last ">" can be a tag, so no search for the end of one runs through the rest of the
+    page. A comment or script that is never closed hides all that follows it.
+    """
+    last = page.rfind(">") + 1
+    tags = list(MARKUP.finditer(page, 0, last))
+    if tags and tags[-1].end() == last:
+        m = tags[-1]
+        if m[1] and not re.search(rf"</{m[1]}\s*>\Z", m[0], re.IGNORECASE) or m[0].startswith("<!--") and not m[0].endswith("-->"):
+            return tags, last
+    comment = page.find("<!--", last)
+    return tags, len(page) if comment < 0 else comment
+
+
 def parse(page: str) -> tuple[list[tuple[str, str]], list[tuple[int, int]]]:
-    """A page as (tag, text) pieces without furniture, and the spans of its main elements.
+    """A page as (tag, text) pieces without furniture, and the spans of its main elements, also of those within others.
 
     A piece is a tag with an empty text, or a stretch of text with an empty tag.
     What is left of furniture is its tag in angle brackets, which costs next to nothing.
@@ -109,7 +126,7 @@ def parse(page: str) -> tuple[list[tuple[str, str]], list[tuple[int, int]]]:
     pieces: list[tuple[str, str]] = []
     main, opened = [], []
     at, shown = 0, 0
-    tags = list(MARKUP.finditer(page))
+    tags, end = markup(page)
     hidden = furniture(tags)
     for n, m in enumerate(tags):
         if n < shown:
@@ -127,19 +144,16 @@ def parse(page: str) -> tuple[list[tuple[str, str]], list[tuple[int, int]]]:
             if not m[2]:
                 opened.append(len(pieces))
             elif opened:
-                start = opened.pop()
-                if not opened:
-                    main.append((start, len(pieces)))
+                main.append((opened.pop(), len(pieces)))
         pieces.append((f"{m[2]}{name}", ""))
-    if at < len(page):
-        pieces.append(("", page[at:]))
-    if opened:
-        main.append((opened[0], len(pieces)))
+    if at < end:
+        pieces.append(("", page[at:end]))
+    main += [(start, len(pieces)) for start in opened]
     return pieces, main
 
 
-def learn_costs(pages: Iterable[str]) -> dict[str, float]:
-    """What each tag costs, from pages that label their main text with an element of their own."""
+def tag_counts(pages: Iterable[str]) -> tuple[Counter, Counter]:
+    """How often each tag stands inside and outside the main text, in pages that label it with an element of its own."""
     inside, outside = Counter(), Counter()
     for page in pages:
         pieces, main = parse(page)
@@ -147,6 +161,11 @@ def learn_costs(pages: Iterable[str]) -> dict[str, float]:
             for n, (tag, _) in enumerate(pieces):
                 if tag and not tag.startswith("<"):
                     (inside if any(a < n < b for a, b in main) else outside)[tag] += 1
+    return inside, outside
+
+
+def tag_costs(inside: Counter, outside: Counter) -> dict[str, float]:
+    """What each tag costs: the more, the larger its part outside."""
     return {tag: LEAST_COST + OUTSIDE_COST * outside[tag] / (outside[tag] + inside[tag]) for tag in inside | outside}
 
 
@@ -192,6 +211,29 @@ def surroundings(pieces: list[tuple[str, str]], start: int, end: int) -> tuple[i
     return a, b
 
 
+def own_article(pieces: list[tuple[str, str]], main: list[tuple[int, int]], start: int, end: int) -> tuple[int, int]:
+    """The article of a main element, with the title above it, if all else there is a list of other stories.
+
+    The article must hold most of the words, and most of the others must be links or stand in other articles.
+    """
+    def words(first: int, last: int) -> int:
+        return sum(len(text.split()) for _, text in pieces[first:last])
+
+    inner = [(a, b) for a, b in main if start < a and b < end and pieces[a][0] == "article"]
+    if pieces[start][0] != "main" or not inner:
+        return start, end
+    a, b = max(inner, key=lambda span: words(*span))
+    title = next((n for n in range(start, a) if pieces[n][0] == "h1"), a)
+    others = told = linked = 0
+    for n in [*range(start, title), *range(b, end)]:
+        tag, text = pieces[n]
+        linked = tag == "a" if tag in {"a", "/a"} else linked
+        size = len(text.split())
+        others += size
+        told += size * bool(linked or any(c < n < d for c, d in inner))
+    return (title, b) if 2 * told > others and others < words(a, b) else (start, end)
+
+
 def main_text(page: str, costs: dict[str, float]) -> str:
     """The main text: its blocks in page order, a line each, white space made single.
 
@@ -205,7 +247,8 @@ def main_text(page: str, costs: dict[str, float]) -> str:
     start, end = best_stretch(scores)
     shared = {(a, b): min(b, end) - max(a, start) for a, b in main}
     if shared and max(shared.values()) > 0:
-        start, end = max(shared, key=shared.get)
+        # Of elements within each other, the outermost counts.
+        start, end = own_article(pieces, main, *max(shared, key=lambda span: (shared[span], span[1] - span[0])))
     else:
         start, end = surroundings(pieces, start, end)
     blocks, block = [], []
@@ -235,10 +278,20 @@ def extract(pages: DataFrame, costs: dict[str, float]) -> DataFrame:
 
 
 def fit(pages: DataFrame, sample: int = 1000) -> dict[str, float]:
-    """Learn tag costs from at most ``sample`` pages with an article or main element, drawn by id."""
+    """Learn tag costs from at most ``sample`` pages with an article or main element, drawn by id. Pages are counted where they are."""
     labelled = pages.filter(F.col("html").rlike("(?i)<(article|main)[ >]"))
     drawn = labelled.select("page_id").distinct().orderBy(unit_draw(F.lit("pages"), F.col("page_id")), "page_id").limit(sample)
-    return learn_costs(r.html for r in labelled.join(F.broadcast(drawn), "page_id").select("html").collect())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in steps(batches, "html"):
+            inside, outside = tag_counts(batch.column("html").to_pylist())
+            tags = sorted(inside | outside)
+            yield pa.record_batch({"tag": pa.array(tags, pa.string()), "inside": pa.array([inside[t] for t in tags], pa.int64()),
+                                   "outside": pa.array([outside[t] for t in tags], pa.int64())})
+
+    counts = labelled.join(F.broadcast(drawn), "page_id").select("html").mapInArrow(run, "tag string, inside long, outside long")
+    rows = counts.groupBy("tag").agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside")).collect()
+    return tag_costs(Counter({r.tag: r.inside for r in rows}), Counter({r.tag: r.outside for r in rows}))
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:

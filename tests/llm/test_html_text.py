@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import time
 
 import numpy as np
 import pytest
@@ -50,6 +51,32 @@ def test_comments_and_teasers_that_are_articles_are_left_out():
         assert html_text.main_text(f'<body><div class="sidebar"><main>{inside}</main></div></body>', COSTS) == TEXT
 
 
+def test_quotes_only_count_after_an_equals_sign():
+    for page, text in [("<article><p title=it's>First part.</p><p>It's second.</p><p>Third.</p></article>", "First part.\nIt's second.\nThird."),
+                       ('<article><p>One <img alt="24" screen"> two</p><p data-x = \'a > b\' class=x>"Three"</p></article>', 'One two\n"Three"'),
+                       ('<article><p title="class=ad">Kept</p><p a="b"c" id=\'ad\'>Gone</p><br/>Kept</article>', "Kept\nKept")]:
+        assert html_text.main_text(page, COSTS) == text
+
+
+def test_tags_that_never_end_take_no_time():
+    start = time.monotonic()
+    for part in ("<b ", "<b x='", '<b x="', "<", "<!", "<script ", "<b ="):
+        assert html_text.main_text("<p>word</p>" + part * (1_000_000 // len(part)), COSTS).startswith("word")
+        assert html_text.main_text(part * (1_000_000 // len(part)) + "<p>word</p>", COSTS) is not None
+    assert time.monotonic() - start < 20
+    assert html_text.main_text("<p>a</p><!-- b <i>c</i> d", COSTS) == html_text.main_text("<p>a</p><script>b <i>c</i> d", COSTS) == "a"
+    assert html_text.main_text("<p>a</p>b <!-- c", COSTS) == "a\nb"
+
+
+def test_other_stories_beside_the_article():
+    links = "<ul>" + "<li><a href='/x'>Another story to read</a></li>" * 3 + "</ul>"
+    teasers = "<article><h2>Other</h2><p>Few words.</p></article>" * 2
+    for others in (links, teasers):
+        assert html_text.main_text(f"<main><article>{STORY}</article>{others}</main>", COSTS) == TEXT
+        assert html_text.main_text(f"<main><h1>Top</h1><article>{STORY}</article>{others}</main>", COSTS) == f"Top\n{TEXT}"
+    assert html_text.main_text(f"<main><article>{STORY}</article><p>An own paragraph.</p></main>", COSTS) == f"{TEXT}\nAn own paragraph."
+
+
 @pytest.mark.parametrize("around", ["{}", "<div>{}</div>", "<div><ul><li><a>Home</a></li><li><a>All our news</a></li></ul></div><div>{}</div>", "<section><div>{}</div></section>"])
 def test_pages_without_a_main_element_keep_their_whole_text(around):
     prose, cells = "many words in a row " * 12, "<tr>" + "<td>1</td>" * 60 + "</tr>"
