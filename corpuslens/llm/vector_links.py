@@ -8,6 +8,7 @@ original components. Codes only decide what is compared, never what is linked.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +21,8 @@ from corpuslens.llm.links import components
 from corpuslens.llm.tables import unit_draw, written
 from corpuslens.session import table_path
 
-CODE_BITS, TABLES = 14, 20
+#: The shortest codes, and how rarely a pair at the threshold may share no code of any table.
+LEAST_BITS, MISSED = 14, 5e-5
 #: Vectors compared with each other in one step; fuller cells are dealt into blocks.
 BLOCK = 1000
 
@@ -36,21 +38,32 @@ def unit_vectors(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.array([n for n, _ in rows], np.int64), np.array([v / np.linalg.norm(v) for _, v in rows], object if len({len(v) for _, v in rows}) > 1 else float)
 
 
-def learn_rotations(sample: np.ndarray, rounds: int = 30, seed: int = 5) -> np.ndarray:
-    """Rotations for TABLES codes, each fitted from another start by turns of signs and best rotation."""
+def code_shape(vectors: int, least: float) -> tuple[int, int]:
+    """Bits of a code and number of tables for so many vectors of one label.
+
+    Each doubling of the vectors adds a bit, so a cell's size stays the same and the comparisons grow with the
+    vectors, not with their square. Longer codes agree less often, which more tables make up for.
+    """
+    bits = min(62, max(LEAST_BITS, math.ceil(math.log2(max(2, vectors)))))
+    agree = 1 - math.acos(min(1.0, max(-1.0, least))) / math.pi
+    return bits, max(1, math.ceil(math.log(MISSED) / math.log1p(-min(agree ** bits, 1 - MISSED))))
+
+
+def learn_rotations(sample: np.ndarray, bits: int, tables: int, rounds: int = 30, seed: int = 5) -> list[np.ndarray]:
+    """Rotations for the codes of all tables, fitted from different starts by turns of signs and best rotation."""
     size = sample.shape[1]
-    per_rotation = max(1, size // CODE_BITS)
+    per_rotation = max(1, size // bits)
     rng, out = np.random.default_rng(seed), []
-    for _ in range(-(-TABLES // per_rotation)):
+    for _ in range(-(-tables // per_rotation)):
         turn = np.linalg.qr(rng.normal(size=(size, size)))[0]
         for _ in range(rounds):
             u, _, v = np.linalg.svd(np.where(sample @ turn >= 0, 1.0, -1.0).T @ sample)
             turn = (u @ v).T
-        out += [turn[:, i * CODE_BITS:(i + 1) * CODE_BITS] for i in range(per_rotation)]
-    return np.stack(out[:TABLES])
+        out += [turn[:, i * bits:(i + 1) * bits] for i in range(per_rotation)]
+    return out[:tables]
 
 
-def encode(vectors: DataFrame, sample: int = 5000) -> DataFrame:
+def encode(vectors: DataFrame, bits: int, tables: int, sample: int = 5000) -> DataFrame:
     """node, label, vector (doubles of length 1, as bytes) and codes, for every row that can be compared.
 
     The rotations come from at most ``sample`` vectors, drawn by node; the
@@ -64,25 +77,25 @@ def encode(vectors: DataFrame, sample: int = 5000) -> DataFrame:
     common = int(np.bincount(lengths).argmax()) if len(units) else 1
     usual = np.array([v for v in units if len(v) == common], float).reshape(-1, common)
     middle = usual.mean(axis=0) if len(usual) else np.zeros(common)
-    turns = learn_rotations(usual - middle) if len(usual) else np.zeros((TABLES, common, 1))
+    turns = learn_rotations(usual - middle, bits, tables) if len(usual) else [np.zeros((common, 1))] * tables
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, found = unit_vectors(batch.column("embedding"))
-            codes = np.zeros((len(rows), TABLES), np.int16)
+            codes = np.zeros((len(rows), tables), np.int64)
             same = np.flatnonzero([len(v) == common for v in found])
             if len(same):
                 inside = np.array([found[n] for n in same], float) - middle
                 for t, turn in enumerate(turns):
-                    codes[same, t] = ((inside @ turn) >= 0) @ (1 << np.arange(turn.shape[1]))
+                    codes[same, t] = ((inside @ turn) >= 0) @ (np.int64(1) << np.arange(turn.shape[1]))
             yield pa.record_batch({
                 "node": batch.column("node").take(pa.array(rows)), "label": batch.column("label").take(pa.array(rows)),
                 "vector": pa.array([np.asarray(v, float).tobytes() for v in found], pa.binary()),
-                "codes": pa.array(list(codes), pa.list_(pa.int16()))})
+                "codes": pa.array(list(codes), pa.list_(pa.int64()))})
 
     kind = vectors.schema["label"].dataType.simpleString()
     rows = vectors.filter("label is not null").select("node", "label", "embedding")
-    return written(rows.mapInArrow(run, f"node long, label {kind}, vector binary, codes array<smallint>"), "vector-codes")
+    return written(rows.mapInArrow(run, f"node long, label {kind}, vector binary, codes array<long>"), "vector-codes")
 
 
 def compare(rows: DataFrame, least: float) -> DataFrame:
@@ -135,7 +148,8 @@ def link_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
     row. Rows without a label or a usable vector have no links. Repeated rows are vectors of their own.
     """
     numbered = written(vectors.select("vec_id", "embedding", "label").withColumn("node", F.monotonically_increasing_id()), "vectors")
-    coded = encode(numbered)
+    largest = numbered.filter("label is not null").groupBy("label").count().agg(F.max("count")).first()[0] or 0
+    coded = encode(numbered, *code_shape(largest, least))
     keys = coded.select("node", "label", F.posexplode("codes").alias("table", "code")).withColumn("key", F.xxhash64("label", "table", "code"))
     cells = keys.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1")
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")

@@ -48,3 +48,11 @@ def test_recall_on_the_whole_table(spark, root):
     expected = direct(spark.read.parquet(f"{folder}/embeddings.parquet").collect())
     found = {r.vec_id: r.n_links for r in vector_links.linked_embeddings(spark, folder).collect()}
     assert sum(found.values()) >= 0.999 * sum(n for n, _ in expected.values())
+
+
+def test_cells_stay_small_as_tables_grow():
+    assert vector_links.code_shape(5000, 0.98) == (14, 20)
+    for vectors in (10**5, 10**7, 10**9):
+        bits, tables = vector_links.code_shape(vectors, 0.98)
+        assert vectors / 2**bits <= 1 and tables < 80
+        assert (1 - (1 - np.arccos(0.98) / np.pi) ** bits) ** tables <= 5e-5
