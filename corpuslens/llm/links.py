@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from corpuslens.llm.tables import written
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, rows: int | None = None) -> DataFrame:
     """The smallest node that each linked node can reach.
 
-    ``links`` has two long columns a and b; order and repeats don't matter. Returns
+    ``links`` has two long columns a and b; order and repeats don't matter. ``rows`` tells about how many there are. Returns
     node and component for every node of a link between different nodes.
 
     Links are turned into stars around ever smaller nodes: first each node's larger neighbours move to
@@ -19,14 +19,15 @@ def components(links: DataFrame) -> DataFrame:
     is aggregated and joined back, so a node with very many links is no burden for one task.
     """
     pairs = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a > b").distinct()
-    pairs = written(pairs, "links")
+    pairs = written(pairs, "links", rows)
     while not are_stars(pairs):
+        rows = pairs.count()
         both = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         large = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         lowest = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(lowest, "a").select(F.inline(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))))
-        pairs = written(small.filter("a > b").distinct(), "links")
+        pairs = written(small.filter("a > b").distinct(), "links", rows)
     return pairs.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         pairs.select("b", "b").distinct())
 

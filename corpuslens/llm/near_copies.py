@@ -186,28 +186,29 @@ def family_links(docs: DataFrame, sketches: DataFrame, families: DataFrame, leas
     A large family is dealt into blocks, and its first text goes to all of them, so
     most blocks join through it. Texts that it does not reach are then compared with the whole family.
     """
+    rows = families.count()
     members = sketches.select("node", "doc_id", "digest", "chars").join(families, "node")
     sizes = members.groupBy("component").agg(F.ceil(F.sum("chars") / cell_chars).cast("int").alias("blocks"))
-    members = written(members.join(sizes, "component"), "family-members")
+    members = written(members.join(sizes, "component"), "family-members", rows)
     texts = docs.select(F.coalesce("doc_id", F.lit(-1)).alias("_id"), F.xxhash64("text").alias("digest"), "text")
 
-    def with_text(rows: DataFrame) -> DataFrame:
-        rows = rows.withColumn("cell", F.xxhash64("component", "block", "part"))
+    def with_text(placed: DataFrame) -> DataFrame:
+        placed = placed.withColumn("cell", F.xxhash64("component", "block", "part"))
         # Families grow with the corpus: their members are dealt out by id, never broadcast.
-        found = texts.hint("merge").join(rows.withColumn("_id", F.coalesce("doc_id", F.lit(-1))), ["_id", "digest"])
+        found = texts.hint("merge").join(placed.withColumn("_id", F.coalesce("doc_id", F.lit(-1))), ["_id", "digest"])
         return found.select("cell", "node", "text", "probe")
 
     own = F.pmod(F.hash("node"), F.greatest("blocks", F.lit(1)))
     everywhere = F.sequence(F.lit(0), F.greatest("blocks", F.lit(1)) - 1)
     blocks = F.when(F.col("node") == F.col("component"), everywhere).otherwise(F.array(own))
     first = members.withColumn("block", F.explode(blocks)).withColumns({"part": F.lit(0), "probe": F.lit(False)})
-    links = written(cell_links(with_text(first), least), "family-links")
+    links = written(cell_links(with_text(first), least), "family-links", rows)
 
     large = members.filter("blocks > 1")
     if large.isEmpty():
         return links
-    reached = components(links).withColumnRenamed("component", "reached")
-    large = written(large.join(reached, "node", "left").withColumn("probe", ~F.coalesce(F.col("reached") == F.col("component"), F.col("node") == F.col("component"))), "large-families")
+    reached = components(links, rows).withColumnRenamed("component", "reached")
+    large = written(large.join(reached, "node", "left").withColumn("probe", ~F.coalesce(F.col("reached") == F.col("component"), F.col("node") == F.col("component"))), "large-families", rows)
     parts = large.filter("probe").groupBy("component").agg(F.ceil(F.sum("chars") / cell_chars).cast("int").alias("parts"))
     large = large.join(parts, "component")
     part = F.pmod(F.hash("node", F.lit(1)), "parts")
@@ -232,8 +233,8 @@ def near_copies(docs: DataFrame, least: float = 0.8, cell_chars: int = CELL_CHAR
     # A text's bands may have several smallest texts. It joins the lowest of them, and so do the others.
     joined = distinct.join(shared, "band").filter("node > least").groupBy("node").agg(F.collect_set("least").alias("found"))
     joined = joined.select(F.explode(F.concat(F.array("node"), "found")).alias("a"), F.array_min("found").alias("b"))
-    links = family_links(docs, sketches, components(joined), least, cell_chars)
-    classes = components(links).select(F.col("node").alias("text_node"), F.col("component").alias("class_node"))
+    links = family_links(docs, sketches, components(joined, sketches.count()), least, cell_chars)
+    classes = components(links, sketches.count()).select(F.col("node").alias("text_node"), F.col("component").alias("class_node"))
     placed = (sketches.select("node", "doc_id", "digest", "word_key", "word_check").join(copies, ["word_key", "word_check"])
               .join(classes, "text_node", "left").withColumn("class_node", F.coalesce("class_node", "text_node")))
     heads = sketches.select(F.col("node").alias("class_node"), F.col("doc_id").alias("class_id"))

@@ -22,8 +22,18 @@ def unit_draw(*values: Column) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*values), 12) + F.lit(0.5)) / F.lit(float(1 << 52))
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """The same rows, read from a table under the shared folder: later steps don't repeat the work before it."""
+#: Rows of a narrow table that make a file of their own.
+FILE_ROWS = 50_000
+
+
+def written(df: DataFrame, name: str, rows: int | None = None) -> DataFrame:
+    """The same rows, read from a table under the shared folder: later steps don't repeat the work before it.
+
+    For a narrow table, ``rows`` tells about how many there are. A small one then gets few files, whatever the number of shuffle partitions.
+    """
+    if rows is not None:
+        usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        df = df.repartition(min(usual, rows // FILE_ROWS + 1))
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

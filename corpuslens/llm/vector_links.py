@@ -160,7 +160,8 @@ def link_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
     found = found.withColumn("half", F.when(F.col("upper"), 1).when(F.col("lower"), 2).otherwise(0))
     links = written(compare(found.join(coded.select("node", "vector", "codes"), "node"), least), "vector-links")
     counts = links.filter("b is null").groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n_links"))
-    groups = components(links.filter("b is not null").select("a", "b"))
+    joining = links.filter("b is not null").select("a", "b")
+    groups = components(joining, joining.count())
     placed = numbered.select("node", "vec_id").join(counts, "node", "left").join(groups, "node", "left")
     placed = written(placed.withColumn("component", F.coalesce("component", "node")), "vector-groups")
     lowest = placed.groupBy("component").agg(F.min("vec_id").alias("component_id"))
