@@ -125,6 +125,17 @@ def sketch(docs: DataFrame) -> DataFrame:
     return written(rows.withColumn("node", F.monotonically_increasing_id()), "sketches")
 
 
+def cell_steps(batch: pa.RecordBatch, step_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """Runs of whole cells whose texts add up to about ``step_bytes``; a larger cell is a run of its own."""
+    cells = batch.column("cell").to_numpy()
+    starts = np.flatnonzero(np.diff(cells, prepend=cells[0] - 1))
+    sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    step = np.cumsum(np.add.reduceat(sizes, starts)) // step_bytes
+    begins = starts[np.flatnonzero(np.diff(step, prepend=-1))]
+    for a, b in zip(begins, [*begins[1:], batch.num_rows], strict=True):
+        yield batch.slice(int(a), int(b - a))
+
+
 def cell_links(rows: DataFrame, least: float) -> DataFrame:
     """Links a, b between similar texts of the same cell (cell, node, text, probe).
 
@@ -166,16 +177,17 @@ def cell_links(rows: DataFrame, least: float) -> DataFrame:
             yield ask(rest[0])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_groups(batches, "cell"):
-            offsets, hashes, _ = strips(batch.column("text"))
-            cells, nodes, probe = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("cell", "node", "probe"))
-            cuts = np.flatnonzero(np.diff(cells, prepend=cells[0] - 1, append=cells[-1] + 1))
-            pairs = [(np.zeros(0, np.int64),) * 2]
-            for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-                if b - a > 1:
-                    pairs += linked(nodes[a:b], probe[a:b], np.diff(offsets[a:b + 1]), hashes[offsets[a]:offsets[b]])
-            a, b = (np.concatenate(x) for x in zip(*pairs, strict=True))
-            yield pa.record_batch({"a": pa.array(a[a != b]), "b": pa.array(b[a != b])})
+        for whole in whole_groups(batches, "cell"):
+            for batch in cell_steps(whole):
+                offsets, hashes, _ = strips(batch.column("text"))
+                cells, nodes, probe = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("cell", "node", "probe"))
+                cuts = np.flatnonzero(np.diff(cells, prepend=cells[0] - 1, append=cells[-1] + 1))
+                pairs = [(np.zeros(0, np.int64),) * 2]
+                for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+                    if b - a > 1:
+                        pairs += linked(nodes[a:b], probe[a:b], np.diff(offsets[a:b + 1]), hashes[offsets[a]:offsets[b]])
+                a, b = (np.concatenate(x) for x in zip(*pairs, strict=True))
+                yield pa.record_batch({"a": pa.array(a[a != b]), "b": pa.array(b[a != b])})
 
     return rows.select("cell", "node", "text", "probe").repartition("cell").sortWithinPartitions("cell", "node").mapInArrow(run, "a long, b long")
 
