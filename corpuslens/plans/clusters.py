@@ -51,8 +51,11 @@ def keyword_sentences(c: Corpus, key: str, n: int, stemmed: bool = False,
 
 
 def embed(sentences: DataFrame, key: str, dim: int = EMBED_DIM, seed: int = SEED) -> tuple[Word2VecModel, DataFrame]:
-    """Word2Vec over the word lists; a key's vector is the mean of its words'."""
-    ordered = sentences.orderBy(key)
+    """Word2Vec over the word lists; a key's vector is the mean of its words'.
+
+    There is one short list per key. They are read in order from one partition, so reruns learn the same vectors.
+    """
+    ordered = sentences.repartition(1).sortWithinPartitions(key)
     model = Word2Vec(vectorSize=dim, minCount=0, seed=seed, inputCol="words",
                      outputCol="features").fit(ordered)
     return model, model.transform(ordered).select(key, "features")

@@ -61,6 +61,11 @@ class Corpus:
             return self._event_phases
         return tables.read_event_phases(self.spark, self.data_dir)
 
+    def with_speeches(self, speeches: DataFrame) -> Corpus:
+        """The same corpus, reduced to some of its valid speeches."""
+        return Corpus(self.spark, self.data_dir, raw=self._raw, speeches=speeches, stopword_lines=self._stopword_lines,
+                      members=self._members, event_phases=self._event_phases)
+
     def terms(self, keep=("speech_id",), with_position: bool = False,
               speeches: DataFrame | None = None) -> DataFrame:
         """Term stream of (the given or all) valid speeches."""

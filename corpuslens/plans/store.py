@@ -29,8 +29,8 @@ def write_keywords(keywords: DataFrame, path: str) -> None:
 
 
 def read_keywords(spark: SparkSession, path: str, key: str = "member") -> DataFrame:
-    """Stored keywords; the declared schema also reads a store without any."""
-    stored = spark.read.schema(f"{key} string, rank int, term string, tf long, year int").parquet(path)
+    """Stored keywords; the declared schema also reads a store without any. Rows without a rank mark years that have none."""
+    stored = spark.read.schema(f"{key} string, rank int, term string, tf long, year int").parquet(path).where("rank is not null")
     return stored.select(key, "year", "rank", "term", "tf")
 
 
@@ -77,7 +77,7 @@ def keyword_lookup(spark: SparkSession, path: str, year: int) -> DataFrame:
     """
     if year not in stored_years(spark, path):
         return spark.createDataFrame([], "member string, words array<string>")
-    one = spark.read.parquet(path).where(F.col("year") == F.lit(year))
+    one = read_keywords(spark, path).where(F.col("year") == F.lit(year))
     return (one.groupBy("member").agg(F.array_sort(F.collect_list(F.struct("rank", "term"))).alias("p"))
             .select("member", F.transform("p", lambda x: x["term"]).alias("words")))
 
@@ -109,8 +109,7 @@ def refresh_missing_years(c: Corpus, path: str) -> DataFrame:
     """
     have = set(stored_years(c.spark, path))
     missing = c.speeches.where(~F.col("year").isin(sorted(have))) if have else c.speeches
-    sub = Corpus(c.spark, c.data_dir, raw=c.raw, speeches=missing,
-                 stopword_lines=c.stopword_lines, members=c.members, event_phases=c.event_phases)
+    sub = c.with_speeches(missing)
     fresh = member_keywords(sub)
     write_keywords(fresh, path)
     return read_keywords(c.spark, path)
@@ -120,15 +119,17 @@ def upsert_late_rows(c: Corpus, path: str, cut) -> DataFrame:
     """Fold speeches ingested after ``cut`` into a store built from the rows
     up to ``cut``: the sitting years of the new valid (first-delivered)
     speeches are recomputed over all speeches and replaced; other years are
-    left untouched. Returns the store.
+    left untouched. A year that is left without keywords gets a row that says so. Returns the store.
     """
     late = c.speeches.where(F.col("ingested_at") > F.lit(cut))
     years = sorted(r["year"] for r in late.select("year").distinct().collect())
     if years:
         affected = c.speeches.where(F.col("year").isin(years))
-        sub = Corpus(c.spark, c.data_dir, raw=c.raw, speeches=affected,
-                     stopword_lines=c.stopword_lines, members=c.members, event_phases=c.event_phases)
-        write_keywords(member_keywords(sub), path)
+        sub = c.with_speeches(affected)
+        marks = c.spark.createDataFrame([(year,) for year in years], "year int").select(
+            F.lit(None).cast("string").alias("member"), "year", F.lit(None).cast("int").alias("rank"),
+            F.lit(None).cast("string").alias("term"), F.lit(None).cast("long").alias("tf"))
+        write_keywords(member_keywords(sub).unionByName(marks), path)
     return read_keywords(c.spark, path)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpuslens.functions.text import clean_special, strip_accents
-from corpuslens.operators.ranking import top_n
+from corpuslens.operators.ranking import largest, top_n
 from corpuslens.operators.terms import stemmed_counts, surface_stream, term_counts
 from corpuslens.plans.corpus import Corpus
 
@@ -83,8 +83,8 @@ def corpus_vocabulary(c: Corpus, vocab_size: int = VOCAB_SIZE, max_df: float | N
     """The ``vocab_size`` terms with the highest corpus frequency, ties by
     term, with document (speech) frequency and 1-based rank.
 
-    The cut is a global top-k: each partition keeps its best k rows and one
-    task merges them, so no task ever sorts more than k rows per input part.
+    The terms are ranked in slices first, so the last task sorts a bounded
+    number of rows, however many partitions there are.
     """
     counts = speech_term_counts(c)
     stats = counts.groupBy("term").agg(F.sum("tf").alias("ctf"), F.count(F.lit(1)).alias("df"))
@@ -92,7 +92,7 @@ def corpus_vocabulary(c: Corpus, vocab_size: int = VOCAB_SIZE, max_df: float | N
         m = c.speeches.agg(F.count(F.lit(1))).scalar()
         bound = F.lit(max_df) * m if max_df < 1 else F.lit(max_df)
         stats = stats.where(F.col("df") <= bound)
-    best = stats.orderBy(F.desc("ctf"), F.asc("term")).limit(vocab_size)
+    best = largest(stats, [], [F.desc("ctf"), F.asc("term")], vocab_size, F.col("term"))
     ranked = best.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("ctf"), F.asc("term"))))
     return ranked.select("term", "ctf", "df", F.col("rank").cast("int").alias("rank"))
 

@@ -66,15 +66,10 @@ def count_vectors(c: Corpus, vocab_size: int = VOCAB_SIZE) -> CountVectors:
     return CountVectors(c.spark.read.parquet(path), vocabulary)
 
 
-def _in_order(vectors: DataFrame, speeches_per_task: int = 1) -> DataFrame:
-    """Vectors in a layout that depends on their ids alone, kept for many passes."""
-    n = min(int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-            max(1, -(-vectors.count() // speeches_per_task)))
-    return vectors.repartition(n, "speech_id").sortWithinPartitions("speech_id").persist()
-
-
-def fit_lda(vectors: DataFrame, k: int, max_iter: int, seed: int = SEED, speeches_per_task: int = 1) -> LDAModel:
-    ordered = _in_order(vectors, speeches_per_task)
+def fit_lda(vectors: DataFrame, k: int, max_iter: int, seed: int = SEED, tasks: int | None = None) -> LDAModel:
+    """Fit on the vectors in a layout that depends on their ids and on ``tasks`` alone (default: the session's shuffle partitions)."""
+    tasks = tasks or int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = vectors.repartition(tasks, "speech_id").sortWithinPartitions("speech_id").persist()
     try:
         return LDA(k=k, maxIter=max_iter, seed=seed, featuresCol="features").fit(ordered)
     finally:
@@ -106,16 +101,18 @@ def corpus_topics(c: Corpus, k: int = CORPUS_K, max_iter: int = CORPUS_ITER,
     return describe(fitted.model, fitted.counts.vocabulary)
 
 
-def _yearly_models(counts: CountVectors, k: int, max_iter: int, parallel: int) -> list[tuple[int, LDAModel]]:
+def _yearly_models(counts: CountVectors, k: int, max_iter: int, parallel: int, tasks: int | None = None) -> list[tuple[int, LDAModel]]:
     """One model per year with vectors, in order of years.
 
     Each fit is a distributed job over one year's files; up to ``parallel``
-    of them run at once, so small years do not idle the cluster.
+    of them run at once and share the session's shuffle partitions, unless ``tasks`` says
+    how many each gets. It is the same number for all years, so a year's topics depend on its speeches alone.
     """
+    tasks = tasks or max(1, int(counts.vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")) // parallel)
     years = sorted(r["year"] for r in counts.vectors.select("year").distinct().collect())
 
     def fit(year: int) -> LDAModel:
-        return fit_lda(counts.vectors.where(F.col("year") == year), k, max_iter, speeches_per_task=20_000)
+        return fit_lda(counts.vectors.where(F.col("year") == year), k, max_iter, tasks=tasks)
 
     with ThreadPoolExecutor(max_workers=parallel) as pool:
         return list(zip(years, pool.map(fit, years)))
@@ -127,10 +124,11 @@ def _listed_words(models: list[tuple[int, LDAModel]], vocabulary: DataFrame) ->
             for year, model in models for r in describe(model, vocabulary).collect()]
 
 
-def yearly_topics(c: Corpus, k: int = YEARLY_K, max_iter: int = YEARLY_ITER, parallel: int = 8) -> DataFrame:
+def yearly_topics(c: Corpus, k: int = YEARLY_K, max_iter: int = YEARLY_ITER, parallel: int = 8,
+                  tasks: int | None = None) -> DataFrame:
     """One topic model per year over the shared corpus vocabulary."""
     counts = count_vectors(c)
-    rows = _listed_words(_yearly_models(counts, k, max_iter, parallel), counts.vocabulary)
+    rows = _listed_words(_yearly_models(counts, k, max_iter, parallel, tasks), counts.vocabulary)
     return c.spark.createDataFrame(rows, "year int, topic int, rank int, term string, weight double")
 
 

@@ -12,10 +12,10 @@ from collections.abc import Sequence
 
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpuslens.operators.ranking import top_n, tfidf
+from corpuslens.operators.ranking import largest, tfidf, top_n
 from corpuslens.operators.terms import stemmed_counts, term_counts
 from corpuslens.plans.corpus import Corpus
 
@@ -25,14 +25,14 @@ CLUSTER_VOCAB = 70_000
 
 
 def weigh(counts: DataFrame, doc: str, scope: Sequence[str] = ()) -> DataFrame:
-    """Add ``df``, ``m`` and ``weight`` to ``(scope.., doc, term, tf)``.
+    """Add ``df``, ``m``, ``weight`` and ``occ`` (the term's occurrences in all documents) to ``(scope.., doc, term, tf)``.
 
     ``df`` is aggregated and joined back, so a term that all documents hold
     never has to fit one task. Counting it by a condition on ``tf`` keeps both
     uses of ``counts`` alike, so they are computed once.
     """
     scope = list(scope)
-    df = counts.groupBy(*scope, "term").agg(F.count_if(F.col("tf") > 0).alias("df"))
+    df = counts.groupBy(*scope, "term").agg(F.count_if(F.col("tf") > 0).alias("df"), F.sum("tf").alias("occ"))
     with_df = counts.join(df, [*scope, "term"])
     if scope:
         m = counts.groupBy(*scope).agg(F.countDistinct(doc).alias("m"))
@@ -70,12 +70,9 @@ def capped_vocabulary_weights(c: Corpus, key: str = "member", max_df: float = CL
     weighted = weigh(key_counts(c, key, stemmed=stemmed), key)
     bound = F.col("m") * F.lit(max_df) if max_df < 1 else F.lit(max_df)
     eligible = weighted.where(F.col("df") <= bound)
-    w = Window.partitionBy("term")
-    stats = eligible.withColumn("occ", F.sum("tf").over(w)).withColumn(
-        "_first", F.row_number().over(w.orderBy(key)) == 1)
-    vocab = stats.where("_first").select("term", "occ").orderBy(F.desc("occ"), F.asc("term")).limit(vocab_size)
+    vocab = largest(eligible.select("term", "occ").distinct(), [], [F.desc("occ"), F.asc("term")], vocab_size, F.col("term"))
     # vocab_size bounds the vocabulary, so it is broadcast.
-    return stats.join(F.broadcast(vocab.select("term")), "term").select(key, "term", "tf", "weight")
+    return eligible.join(F.broadcast(vocab.select("term")), "term").select(key, "term", "tf", "weight")
 
 
 def top_tfidf_terms(c: Corpus, key: str = "member", n: int = TOP_TERMS,

@@ -56,15 +56,25 @@ def read_speeches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_speeches_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Raw speeches from CSV files with a header, columns found by their names.
+    """Raw speeches from CSV files with a header, columns found by their names in each file's own header.
 
     Quoted fields may hold commas, quotes and line breaks, and come through
     unchanged. An empty field is null, a quoted empty one is an empty text.
     """
-    # Spark reads fields equal to the null value as null, so it must be one that no text has.
-    text = (spark.read.option("nullValue", "\u0000").option("header", True).option("multiLine", True).option("lineSep", "\n")
-            .option("quote", '"').option("escape", '"').csv(path))
-    return text.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_SPEECH_SCHEMA])
+    # Spark takes the names from one file for all that it reads together, so files are read by header.
+    begins = (spark.read.option("lineSep", "\n").text(path).select(
+        "value", F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))").alias("file_path"), "_metadata.file_block_start")
+              .where("file_block_start = 0").withColumn("line", F.monotonically_increasing_id()))
+    headers = begins.groupBy("file_path").agg(F.min_by("value", "line").alias("header")).groupBy("header").agg(F.collect_list("file_path").alias("files"))
+    groups = [row["files"] for row in headers.orderBy("header").collect()]
+    found = None
+    for files in groups if len(groups) > 1 else [path]:
+        # Spark reads fields equal to the null value as null, so it must be one that no text has.
+        text = (spark.read.option("nullValue", "\u0000").option("header", True).option("multiLine", True).option("lineSep", "\n")
+                .option("quote", '"').option("escape", '"').csv(files))
+        rows = text.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_SPEECH_SCHEMA])
+        found = rows if found is None else found.union(rows)
+    return found
 
 
 def read_members(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -10,10 +11,11 @@ from corpuslens import jobs
 from corpuslens.plans import validation
 from corpuslens.plans.corpus import stored_corpus
 from corpuslens.plans.keywords import member_keywords
+from corpuslens.plans.store import keyword_lookup, read_keywords, upsert_late_rows, write_keywords
 from corpuslens.session import scratch_path
 from corpuslens.sources.speeches import read_speech_table
 from corpuslens.sources.tables import RAW_SPEECH_COLUMNS
-from tests.fixtures import corpus_of, speech_row
+from tests.fixtures import T0, corpus_of, speech_row
 
 
 def rows(df):
@@ -70,3 +72,28 @@ def test_an_empty_table_has_the_columns_of_a_full_one(spark):
     path = scratch_path(spark, "speeches")
     jobs.speeches_load(spark, full, path=path)
     assert read_speech_table(spark, path).columns == full.speeches.columns
+
+
+def test_csv_columns_are_found_in_each_file(spark, tmp_path):
+    names = ["speech_id", *RAW_SPEECH_COLUMNS, "ingested_at"]
+    for n, order in enumerate((names, names[::-1], names[::-1], ["more", *names[3:], *names[:3]])):
+        values = {"speech_id": str(n), "ingested_at": "2011-01-01T12:00:00Z", "sitting_date": "01/02/2011", "more": "?"}
+        line = ",".join(values.get(name, f'"{name}\n{n}"') for name in order)
+        (tmp_path / f"part {n}.csv").write_text(",".join(order) + "\n" + line + "\n")
+    loaded = {r["speech_id"]: r for r in validation.load_speech_csv(spark, str(tmp_path)).collect()}
+    assert sorted(loaded) == [0, 1, 2, 3]
+    for n, r in loaded.items():
+        assert (r["political_party"], r["member_region"], r["speech"]) == tuple(f"{x}\n{n}" for x in ("political_party", "member_region", "speech"))
+
+
+def test_late_rows_can_leave_a_year_without_keywords(spark):
+    many = [speech_row(i, f"M{i}", "01/02/2012", "common", ingested=T0 + dt.timedelta(days=i)) for i in range(12)]
+    early = corpus_of(spark, [speech_row(50, "A", "01/02/2011", "only"), *many[:10]])
+    everything = corpus_of(spark, [speech_row(50, "A", "01/02/2011", "only"), *many])
+    path = scratch_path(spark, "keywords")
+    write_keywords(member_keywords(early), path)
+    assert {r["year"] for r in read_keywords(spark, path).collect()} == {2011, 2012}
+    store = upsert_late_rows(everything, path, T0 + dt.timedelta(days=9, hours=12))
+    # Twelve members now use the only word of 2012, too many for a keyword.
+    assert rows(store) == rows(member_keywords(everything)) and {r["year"] for r in store.collect()} == {2011}
+    assert keyword_lookup(spark, path, 2012).count() == 0
