@@ -66,10 +66,15 @@ def count_vectors(c: Corpus, vocab_size: int = VOCAB_SIZE) -> CountVectors:
     return CountVectors(c.spark.read.parquet(path), vocabulary)
 
 
-def fit_lda(vectors: DataFrame, k: int, max_iter: int, seed: int = SEED, tasks: int | None = None) -> LDAModel:
-    """Fit on the vectors in a layout that depends on their ids and on ``tasks`` alone (default: the session's shuffle partitions)."""
+def _in_order(vectors: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Vectors in a layout that depends on their ids and on ``tasks`` alone (default: the session's
+    shuffle partitions), kept for many passes."""
     tasks = tasks or int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = vectors.repartition(tasks, "speech_id").sortWithinPartitions("speech_id").persist()
+    return vectors.repartition(tasks, "speech_id").sortWithinPartitions("speech_id").persist()
+
+
+def fit_lda(vectors: DataFrame, k: int, max_iter: int, seed: int = SEED, tasks: int | None = None) -> LDAModel:
+    ordered = _in_order(vectors, tasks)
     try:
         return LDA(k=k, maxIter=max_iter, seed=seed, featuresCol="features").fit(ordered)
     finally:
