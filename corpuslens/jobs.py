@@ -72,6 +72,7 @@ shared_passages = _job(passages.shared_passages)
 word_context_shift = _job(word_use.word_context_shift)
 party_polarization = _job(word_use.party_polarization)
 word_spread = _job(word_use.word_spread)
+term_factors = _job(word_use.term_factors)
 language_change_points = _job(change_points.language_change_points)
 
 # Weights
