@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corpuslens.session import scratch_path
+from corpuslens import session
 
 #: A word is a run of characters other than blanks, tabs and line breaks.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -34,9 +34,7 @@ def written(df: DataFrame, name: str, rows: int | None = None) -> DataFrame:
     if rows is not None:
         usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         df = df.repartition(min(usual, rows // FILE_ROWS + 1))
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return session.written(df, name)
 
 
 def running_totals(rows: DataFrame, group: str, draw: str, value: Column, *ties: str) -> DataFrame:
