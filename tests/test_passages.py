@@ -8,6 +8,7 @@ import unicodedata
 import pytest
 
 from corpuslens import jobs
+from corpuslens.plans import passages
 from corpuslens.plans.corpus import Corpus
 from tests.fixtures import corpus_of, speech_row
 
@@ -83,3 +84,13 @@ def test_repeated_passages_are_found_with_their_origin(spark, root, data, size):
     rows = [tuple(r) for r in jobs.shared_passages(spark, c, min_words=size).collect()]
     assert len(rows) == len(expected) and set(rows) == expected
     assert expected or size == 8
+
+
+def test_texts_are_cut_into_runs_once(spark, capsys):
+    rows = [speech_row(n, f"Μελος {n}", f"0{n}/02/2010", "ενα δυο τρια τεσσερα πεντε εξι επτα οκτω εννεα") for n in (1, 2)]
+    found = passages.shared_passages(corpus_of(spark, rows))
+    assert [(r["speech_id"], r["start"], r["words"], r["member"], r["origin_member"]) for r in found.collect()] == [
+        (2, 1, 9, "ΜΕΛΟΣ 2", "ΜΕΛΟΣ 1")]
+    found.explain("simple")
+    plan = capsys.readouterr().out.split("Initial Plan")[-1]
+    assert plan.count("Generate posexplode") == 1
