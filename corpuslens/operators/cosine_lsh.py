@@ -1,6 +1,6 @@
 """Pairs of keys whose cosine reaches a threshold, found without comparing
 every pair: random-hyperplane signatures, banded into buckets, propose
-candidate pairs, and only the candidates get an exact cosine.
+candidate pairs, and only those whose whole signatures are alike get an exact cosine.
 
 Signature bits come from sign patterns of random projections. The random
 direction for term t and bit j is +1 or -1 by bit j of ``xxhash64(t, s)``,
@@ -31,9 +31,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpuslens.operators.similarity import normalize_vectors
+from corpuslens.session import written
 
 # Keys per join group inside one bucket before it is split into blocks.
 BUCKET_BLOCK = 512
+# Standard deviations by which a pair's differing bits may exceed those expected at the threshold.
+SPREAD = 4.0
 
 
 def signature_bands(unit: DataFrame, key: str, bands: int = 60, rows: int = 12,
@@ -82,6 +85,23 @@ def candidate_pairs(banded: DataFrame, key: str) -> DataFrame:
     return met.select("key_1", "key_2").distinct()
 
 
+def alike_signatures(pairs: DataFrame, banded: DataFrame, key: str, threshold: float, rows: int) -> DataFrame:
+    """The pairs whose whole signatures agree in about as many bits as those of a pair at ``threshold``.
+
+    Sharing one band is weak evidence: far more pairs do so by chance than are alike. The share of all
+    bits that agree tells a pair's angle within a few degrees, so only pairs near the threshold or above it
+    are left to be measured. A pair at the threshold passes unless its bits are ``SPREAD`` standard deviations off.
+    """
+    codes = F.transform(F.array_sort(F.collect_list(F.struct("band", "code"))), lambda x: x["code"])
+    signatures = written(banded.groupBy(key).agg(codes.alias("codes")), "signatures")
+    sides = [signatures.select(F.col(key).alias(f"key_{n}"), F.col("codes").alias(f"codes_{n}")) for n in (1, 2)]
+    differing = F.aggregate(F.zip_with("codes_1", "codes_2", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda n, x: n + x)
+    bits = F.size("codes_1") * rows
+    share = math.acos(max(-1.0, min(1.0, threshold))) / math.pi
+    most = bits * share + F.sqrt(bits * share * (1 - share)) * SPREAD
+    return pairs.join(sides[0], "key_1").join(sides[1], "key_2").where(differing <= most).select("key_1", "key_2")
+
+
 def exact_cosines(pairs: DataFrame, unit: DataFrame, key: str) -> DataFrame:
     """``(key_1, key_2, cosine)`` for the given pairs over unit vectors."""
     left = unit.select(F.col(key).alias("key_1"), "term", F.col("w").alias("_w1"))
@@ -111,6 +131,7 @@ def similar_pairs_lsh(weights: DataFrame, key: str, threshold: float = 0.8,
     probability about ``1 - recall`` (``bands`` overrides the derived count).
     """
     bands = bands or bands_for(threshold, rows, recall)
-    unit = normalize_vectors(weights, [], key)
-    cands = candidate_pairs(signature_bands(unit, key, bands, rows, seed), key)
+    unit = written(normalize_vectors(weights, [], key), "unit-vectors")
+    banded = written(signature_bands(unit, key, bands, rows, seed), "signature-bands")
+    cands = alike_signatures(candidate_pairs(banded, key), banded, key, threshold, rows)
     return exact_cosines(cands, unit, key).where(F.col("cosine") >= F.lit(threshold))

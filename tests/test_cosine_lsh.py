@@ -9,6 +9,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from corpuslens.operators import cosine_lsh as lsh
 
@@ -79,3 +80,17 @@ def test_bands_follow_threshold():
     agree = 1 - math.acos(0.8) / math.pi
     assert 1 - (1 - agree ** 12) ** 81 >= 0.995
     assert lsh.bands_for(0.95, 12, 0.995) < lsh.bands_for(0.8, 12, 0.995)
+
+
+def test_only_pairs_with_like_signatures_are_measured(spark):
+    rnd = random.Random(5)
+    rows = _families(rnd)
+    weights = spark.createDataFrame(rows, "member string, term string, w double")
+    unit = lsh.normalize_vectors(weights, [], "member")
+    banded = lsh.signature_bands(unit, "member", 80, 12)
+    names = unit.select("member").distinct()
+    every = names.select(F.col("member").alias("key_1")).join(names.select(F.col("member").alias("key_2")), F.col("key_1") < F.col("key_2"))
+    left = {tuple(r) for r in lsh.alike_signatures(every, banded, "member", 0.8, 12).collect()}
+    cosines = _cosines(rows)
+    assert {p for p, x in cosines.items() if x >= 0.8} <= left
+    assert all(cosines[p] > 0.6 for p in left)
