@@ -28,7 +28,7 @@ from corpuslens.plans.corpus import Corpus
 from corpuslens.plans.similarity import main_party
 from corpuslens.plans.weights import (CLUSTER_MAX_DF, CLUSTER_VOCAB, capped_vocabulary_weights,
                                       hashed_term_features, top_tfidf_terms)
-from corpuslens.session import checkpoint_root, scratch_path
+from corpuslens.session import checkpoint_root, scratch_path, written
 
 SEED = 42
 EMBED_DIM = 100
@@ -78,7 +78,12 @@ def kmeans(vectors: DataFrame, k: int, seed: int, max_iter: int) -> DataFrame:
 def _keyword_vectors(c: Corpus, key: str, n: int, stemmed: bool = False,
                      vocab_size: int = CLUSTER_VOCAB, max_df: float = CLUSTER_MAX_DF,
                      dim: int = EMBED_DIM) -> DataFrame:
-    _, vectors = embed(keyword_sentences(c, key, n, stemmed, vocab_size, max_df), key, dim)
+    """A vector per key with keywords. There are none if every term is used by more than ``max_df`` of the keys."""
+    # The lists are learnt from and then embedded; written first, they are made once.
+    sentences = written(keyword_sentences(c, key, n, stemmed, vocab_size, max_df), "keyword-lists")
+    if sentences.isEmpty():
+        return sentences.select(key, array_to_vector(F.array().cast("array<double>")).alias("features"))
+    _, vectors = embed(sentences, key, dim)
     checkpoint_root(c.spark)
     return vectors.checkpoint(eager=True)
 
@@ -93,8 +98,11 @@ def keyword_clusters(c: Corpus, key: str, n: int, k: int, seed: int = SEED,
                      vocab_size: int = CLUSTER_VOCAB, max_iter: int = KMEANS_ITER,
                      max_df: float = CLUSTER_MAX_DF, dim: int = EMBED_DIM) -> DataFrame:
     vectors = _keyword_vectors(c, key, n, stemmed, vocab_size, max_df, dim)
-    pred = kmeans(vectors, k, seed, max_iter)
-    score = silhouette(pred)
+    if vectors.isEmpty():
+        pred, score = vectors.withColumn("cluster", F.lit(0)), 0.0
+    else:
+        pred = kmeans(vectors, k, seed, max_iter)
+        score = silhouette(pred)
     out = pred.select(key, "cluster", F.lit(score).alias("silhouette"))
     write_assignments(out.select(key, "cluster"), path or scratch_path(c.spark, f"{key}_clusters"))
     return out

@@ -14,6 +14,7 @@ from corpuslens.functions.greek_stem import stem
 from corpuslens.plans import clusters, topics, weights
 from corpuslens.plans.corpus import Corpus
 from corpuslens.plans.similarity import main_party
+from tests.fixtures import corpus_of, speech_row
 
 
 @pytest.fixture(scope="module")
@@ -134,3 +135,12 @@ def test_party_silhouette_matches_direct(small):
     assert got[None][0] == len(members)
     assert got[None][1] == pytest.approx(sum(s.values()) / len(members), abs=1e-9)
     assert not math.isnan(got[None][1])
+
+
+def test_parties_that_share_all_words_have_no_clusters(spark):
+    # Every term is used by both parties, so none marks a party.
+    rows = [speech_row(n, f"Μελος {n}", "01/02/2010", "κοινος λογος ολων", party=party)
+            for n, party in enumerate(("ΚΟΜΜΑ Α", "ΚΟΜΜΑ Β"), 1)]
+    found = clusters.party_keyword_clusters(corpus_of(spark, rows))
+    assert found.columns == ["party", "cluster", "silhouette"]
+    assert found.collect() == []
