@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from corpuslens.operators.ranking import largest, tfidf, top_n
 from corpuslens.operators.terms import stemmed_counts, term_counts
 from corpuslens.plans.corpus import Corpus
+from corpuslens.session import written
 
 TOP_TERMS = 15
 CLUSTER_MAX_DF = 0.4
@@ -28,11 +29,12 @@ def weigh(counts: DataFrame, doc: str, scope: Sequence[str] = ()) -> DataFrame:
     """Add ``df``, ``m``, ``weight`` and ``occ`` (the term's occurrences in all documents) to ``(scope.., doc, term, tf)``.
 
     ``df`` is aggregated and joined back, so a term that all documents hold
-    never has to fit one task. Counting it by a condition on ``tf`` keeps both
-    uses of ``counts`` alike, so they are computed once.
+    never has to fit one task. The counts are used three times; they are written
+    first, so the texts are split into terms once.
     """
     scope = list(scope)
-    df = counts.groupBy(*scope, "term").agg(F.count_if(F.col("tf") > 0).alias("df"), F.sum("tf").alias("occ"))
+    counts = written(counts, "term-counts")
+    df = counts.groupBy(*scope, "term").agg(F.count(F.lit(1)).alias("df"), F.sum("tf").alias("occ"))
     with_df = counts.join(df, [*scope, "term"])
     if scope:
         m = counts.groupBy(*scope).agg(F.countDistinct(doc).alias("m"))

@@ -56,3 +56,14 @@ def test_scoped_pairs_stay_in_scope(spark):
     df = spark.createDataFrame(rows, "year int, member string, term string, w double")
     got = sorted(tuple(r) for r in sim.pair_cosines(df, "member", scope=["year"]).collect())
     assert got == [(2010, "a", "b", 1.0)]
+
+
+def test_pairs_leave_their_task_once(spark, monkeypatch, capsys):
+    # Many shards of terms per pair of blocks: their products are added up where they are made.
+    monkeypatch.setattr(sim, "ROWS_PER_TASK", 2)
+    rows = [(k, f"t{t}", 1.0) for k in ("a", "b", "c") for t in range(20)]
+    found = sim.pair_cosines(spark.createDataFrame(rows, "member string, term string, w double"), "member")
+    assert sorted((r["key_1"], r["key_2"], round(r["cosine"], 9)) for r in found.collect()) == [("a", "b", 1.0), ("a", "c", 1.0), ("b", "c", 1.0)]
+    found.explain("simple")
+    plan = capsys.readouterr().out.split("Initial Plan")[-1]
+    assert "Exchange" not in plan[:plan.index("MapInArrow")]
