@@ -19,12 +19,14 @@ def partisan_phrases(c: Corpus, n: int = 25) -> DataFrame:
     following = F.lead("term").over(Window.partitionBy("speech_id").orderBy("position"))
     phrases = (terms.withColumn("_next", following).where(F.col("_next").isNotNull())
                .select("party", F.concat_ws(" ", "term", "_next").alias("phrase")))
-    counts = phrases.groupBy("party", "phrase").agg(F.count(F.lit(1)).alias("a"))
-    of_phrase = counts.groupBy("phrase").agg(F.sum("a").alias("phrase_total"))
-    of_party = counts.groupBy("party").agg(F.sum("a").alias("party_total"))
+    # Phrases are brought together once: their counts by party, their totals and the parties' totals all follow from that.
+    together = phrases.repartition("phrase")
+    counts = together.groupBy("phrase", "party").agg(F.count(F.lit(1)).alias("a"))
+    with_total = counts.withColumn("phrase_total", F.sum("a").over(Window.partitionBy("phrase")))
+    of_party = together.groupBy("party").agg(F.count(F.lit(1)).alias("party_total"))
     total = of_party.agg(F.sum("party_total").alias("total"))
-    # The one row of totals joins every row.
-    table = counts.join(of_phrase, "phrase").join(of_party, "party").join(F.broadcast(total))
+    # The one row of totals joins every row, and a party has one row too: phrases stay where they are.
+    table = with_total.join(F.broadcast(of_party), "party").join(F.broadcast(total))
 
     def d(name: str):
         return F.col(name).cast("double")

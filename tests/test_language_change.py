@@ -5,7 +5,10 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 from collections import Counter
+from contextlib import redirect_stdout
+from io import StringIO
 
 import pytest
 from pyspark.ml.feature import HashingTF
@@ -50,6 +53,14 @@ def test_phrases_score_as_in_the_table_of_counts(spark):
         assert got[key] == pytest.approx(value)
 
 
+def test_phrases_are_brought_together_once(spark):
+    c = corpus_of(spark, [speech_row(1, "ΑΛΦΑ", "01/01/2011", "alpha beta gamma")])
+    with redirect_stdout(StringIO()) as plan:
+        jobs.partisan_phrases(spark, c).explain()
+    shuffled = re.findall(r"hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+L?", "", plan.getvalue()))
+    assert {keys for keys in shuffled if "phrase" in keys} == {"phrase"}
+
+
 def test_deviation_matches_its_definition(spark):
     before, during = Counter(alpha=30, beta=10), Counter(alpha=2, gamma=25, beta=9)
     rows = [speech_row(i, "ΑΛΦΑ", day, " ".join(n.elements()))
