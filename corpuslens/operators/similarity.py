@@ -38,7 +38,11 @@ TERM_CHUNK = 1024
 
 
 def normalize_vectors(weights: DataFrame, scope: Sequence[str], key: str) -> DataFrame:
-    """Scale each (scope, key) vector to unit length; zero vectors vanish."""
+    """Scale each (scope, key) vector to unit length; zero vectors vanish.
+
+    The weights are read for the lengths and again for the scaling. They are written first, so they are derived once.
+    """
+    weights = written(weights, "weights")
     norms = (weights.groupBy(*scope, key)
              .agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("_norm"))
              .where(F.col("_norm") > 0))

@@ -7,6 +7,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from corpuslens.operators import similarity as sim
 
@@ -67,3 +68,17 @@ def test_pairs_leave_their_task_once(spark, monkeypatch, capsys):
     found.explain("simple")
     plan = capsys.readouterr().out.split("Initial Plan")[-1]
     assert "Exchange" not in plan[:plan.index("MapInArrow")]
+
+
+def test_weights_are_derived_once(spark):
+    derived = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def weight(n):
+        derived.add(1)
+        return float(n)
+
+    rows = spark.createDataFrame([("k1", "t1", 3), ("k1", "t2", 4), ("k2", "t1", 2)], "member string, term string, n int")
+    got = sim.normalize_vectors(rows.select("member", "term", weight("n").alias("w")), [], "member").collect()
+    assert {(r["member"], r["term"]): r["w"] for r in got} == {("k1", "t1"): 0.6, ("k1", "t2"): 0.8, ("k2", "t1"): 1.0}
+    assert derived.value == len(rows.collect())
