@@ -70,6 +70,15 @@ def _accent_table() -> tuple[str, str, list[tuple[str, str]]]:
 _ACCENT_SRC, _ACCENT_DST, _ACCENT_LONGER = _accent_table()
 
 
+def _strip_accents(col: Column | str, also: str = "", become: str = "") -> Column:
+    """Text without diacritics; in the same pass, the characters of ``also`` turn into those of ``become``."""
+    c = F.col(col) if isinstance(col, str) else col
+    out = F.translate(c, _ACCENT_SRC + also, _ACCENT_DST + become)
+    for ch, repl in _ACCENT_LONGER:
+        out = F.replace(out, F.lit(ch), F.lit(repl))
+    return F.regexp_replace(out, COMBINING_MARKS, "")
+
+
 def strip_accents(col: Column | str) -> Column:
     """Remove diacritics, keeping case and every other character.
 
@@ -77,16 +86,15 @@ def strip_accents(col: Column | str) -> Column:
     text whose base characters do not recompose among themselves.
     Idempotent.
     """
-    c = F.col(col) if isinstance(col, str) else col
-    out = F.translate(c, _ACCENT_SRC, _ACCENT_DST)
-    for ch, repl in _ACCENT_LONGER:
-        out = F.regexp_replace(out, ch, repl)
-    return F.regexp_replace(out, COMBINING_MARKS, "")
+    return _strip_accents(col)
 
 
 def normalize_text(col: Column | str) -> Column:
-    """Term normal form: accents removed, lower case, final sigma folded."""
-    return F.translate(F.lower(strip_accents(col)), "ς", "σ")
+    """Term normal form: accents removed, lower case, final sigma folded.
+
+    Sigmas are folded before the rest is lower-cased, so no other pass has to look for final ones.
+    """
+    return F.lower(_strip_accents(col, "Σς", "σσ"))
 
 
 def tokenize(col: Column | str, min_length: int = MIN_TERM_LENGTH) -> Column:

@@ -13,6 +13,7 @@ from corpuslens.operators.similarity import normalize_vectors, pair_cosines
 from corpuslens.operators.threshold_pairs import threshold_pairs
 from corpuslens.plans.corpus import Corpus
 from corpuslens.plans.weights import hashed_counts, key_vectors, member_term_tfidf, weigh
+from corpuslens.session import written
 
 
 def _named(pairs: DataFrame, a: str, b: str) -> DataFrame:
@@ -86,7 +87,7 @@ def party_cohesion(c: Corpus) -> DataFrame:
     The cosines of unit vectors add up to dot products of their sums, so the
     means follow from one summed vector per party, without any pairs.
     """
-    vectors = key_vectors(c, "member")
+    vectors = written(key_vectors(c, "member"), "member-vectors")
     labels = main_party(c).join(vectors.select("member").distinct(), "member")
     sizes = labels.groupBy("party").agg(F.count(F.lit(1)).alias("members"))
     total = labels.agg(F.count(F.lit(1))).scalar()
