@@ -79,22 +79,26 @@ def speech_text_lines(c: Corpus) -> DataFrame:
             .select("speech_id", (F.col("i") + 1).cast("int").alias("line_no"), "line"))
 
 
-def corpus_vocabulary(c: Corpus, vocab_size: int = VOCAB_SIZE, max_df: float | None = None) -> DataFrame:
-    """The ``vocab_size`` terms with the highest corpus frequency, ties by
-    term, with document (speech) frequency and 1-based rank.
+def most_frequent(stats: DataFrame, vocab_size: int) -> DataFrame:
+    """The ``vocab_size`` rows of ``(term, ctf, ..)`` with the highest ``ctf``, ties by term, with 1-based ``rank``.
 
     The terms are ranked in slices first, so the last task sorts a bounded
     number of rows, however many partitions there are.
     """
+    best = largest(stats, [], [F.desc("ctf"), F.asc("term")], vocab_size, F.col("term"))
+    return best.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("ctf"), F.asc("term"))).cast("int"))
+
+
+def corpus_vocabulary(c: Corpus, vocab_size: int = VOCAB_SIZE, max_df: float | None = None) -> DataFrame:
+    """The ``vocab_size`` terms with the highest corpus frequency, ties by
+    term, with document (speech) frequency and 1-based rank."""
     counts = speech_term_counts(c)
     stats = counts.groupBy("term").agg(F.sum("tf").alias("ctf"), F.count(F.lit(1)).alias("df"))
     if max_df is not None:
         m = c.speeches.agg(F.count(F.lit(1))).scalar()
         bound = F.lit(max_df) * m if max_df < 1 else F.lit(max_df)
         stats = stats.where(F.col("df") <= bound)
-    best = largest(stats, [], [F.desc("ctf"), F.asc("term")], vocab_size, F.col("term"))
-    ranked = best.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("ctf"), F.asc("term"))))
-    return ranked.select("term", "ctf", "df", F.col("rank").cast("int").alias("rank"))
+    return most_frequent(stats, vocab_size).select("term", "ctf", "df", "rank")
 
 
 def speech_count_vectors(c: Corpus, vocab_size: int = VOCAB_SIZE) -> DataFrame:

@@ -1,9 +1,9 @@
-"""Topic models of the speeches (latent Dirichlet allocation, MLlib).
+"""Topic models of the speeches (latent Dirichlet allocation).
 
-Speeches become count vectors over the corpus vocabulary. The vocabulary,
-bounded by ``vocab_size``, is the one thing brought to the driver. Vectors are
-written by year, so a model of one year reads that year alone. Fits take a
-seed and a hash-partitioned, sorted input, so reruns give the same topics.
+Speeches become counts over the corpus vocabulary. They are split into terms once;
+the vocabulary and the counts both come from the stored terms. The vocabulary,
+bounded by ``vocab_size``, and finished topics are all that reaches the driver.
+Fits take a seed and go by speech ids, so reruns give the same topics.
 """
 
 from __future__ import annotations
@@ -13,15 +13,16 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corpuslens.functions.text import tokenize
+from corpuslens.operators.terms import without_stopwords
+from corpuslens.operators.topic_model import Topics, fit_topics, part_of
 from corpuslens.plans.corpus import Corpus
-from corpuslens.plans.text_jobs import VOCAB_SIZE, corpus_vocabulary
-from corpuslens.session import scratch_path
+from corpuslens.plans.text_jobs import VOCAB_SIZE, most_frequent
+from corpuslens.session import scratch_path, written
 
 SEED = 42
 CORPUS_K = 8
@@ -33,8 +34,8 @@ TOP_TERMS = 10
 
 @dataclass
 class CountVectors:
-    """Speeches as count vectors ``(speech_id, member, n_terms, features, year)``
-    and the vocabulary ``(term_index, term)`` that they count."""
+    """Speeches as counts ``(speech_id, member, year, terms, counts, part)`` of the terms
+    of a vocabulary ``(term_index, term)``."""
 
     vectors: DataFrame
     vocabulary: DataFrame
@@ -44,100 +45,86 @@ class CountVectors:
 class TopicModel:
     """A fitted model with the vectors it was fitted on."""
 
-    model: LDAModel
+    model: Topics
     counts: CountVectors
 
 
 def count_vectors(c: Corpus, vocab_size: int = VOCAB_SIZE) -> CountVectors:
-    """Vectors of all speeches with at least one vocabulary term, written by year."""
-    words_path, path = scratch_path(c.spark, "vocabulary"), scratch_path(c.spark, "count_vectors")
-    (corpus_vocabulary(c, vocab_size).select((F.col("rank") - 1).alias("term_index"), "term")
-     .write.parquet(words_path))
-    vocabulary = c.spark.read.parquet(words_path)
+    """Vectors of all speeches with at least one vocabulary term, stored by part."""
+    split = written(c.speeches.select("speech_id", "member", "year", tokenize("speech").alias("tokens")), "speech-terms")
+    used = split.select(F.explode("tokens").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("ctf"))
+    vocabulary = written(most_frequent(without_stopwords(used, c.stopwords), vocab_size)
+                         .select((F.col("rank") - 1).alias("term_index"), "term"), "vocabulary")
     ranked = [r["term"] for r in vocabulary.orderBy("term_index").collect()]
-    # The vocabulary is at most vocab_size rows, so it is broadcast.
-    kept = c.terms(keep=("speech_id", "member", "year")).join(
-        F.broadcast(vocabulary.select("term")), "term", "left_semi")
-    tokens = kept.groupBy("speech_id", "member", "year").agg(
-        F.collect_list("term").alias("tokens"), F.count(F.lit(1)).alias("n_terms"))
-    model = CountVectorizerModel.from_vocabulary(ranked, inputCol="tokens", outputCol="features")
-    (model.transform(tokens).drop("tokens").hint("rebalance", F.col("year"))
-     .write.partitionBy("year").parquet(path))
-    return CountVectors(c.spark.read.parquet(path), vocabulary)
-
-
-def _in_order(vectors: DataFrame, tasks: int | None = None) -> DataFrame:
-    """Vectors in a layout that depends on their ids and on ``tasks`` alone (default: the session's
-    shuffle partitions), kept for many passes."""
-    tasks = tasks or int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return vectors.repartition(tasks, "speech_id").sortWithinPartitions("speech_id").persist()
-
-
-def fit_lda(vectors: DataFrame, k: int, max_iter: int, seed: int = SEED, tasks: int | None = None) -> LDAModel:
-    ordered = _in_order(vectors, tasks)
-    try:
-        return LDA(k=k, maxIter=max_iter, seed=seed, featuresCol="features").fit(ordered)
-    finally:
-        ordered.unpersist()
-
-
-def describe(model: LDAModel, vocab_frame: DataFrame, n: int = TOP_TERMS) -> DataFrame:
-    """``(topic, rank, term, weight)``: each topic's n heaviest terms."""
-    topics = model.describeTopics(n)
-    exploded = topics.select(
-        F.col("topic").cast("int").alias("topic"),
-        F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("pos", "tw"))
-    return (exploded.select("topic", (F.col("pos") + 1).cast("int").alias("rank"),
-                            F.col("tw.termIndices").alias("term_index"), F.col("tw.termWeights").alias("weight"))
-            .join(F.broadcast(vocab_frame), "term_index")
-            .select("topic", "rank", "term", "weight"))
+    path = scratch_path(c.spark, "count_vectors")
+    if ranked:
+        # Stop words are not in the vocabulary, so they are not counted.
+        counted = CountVectorizerModel.from_vocabulary(ranked, inputCol="tokens", outputCol="features").transform(split)
+        cells = counted.withColumn("cells", F.unwrap_udt("features"))
+        vectors = cells.select("speech_id", "member", "year", F.col("cells.indices").alias("terms"), F.col("cells.values").alias("counts"))
+    else:
+        vectors = split.select("speech_id", "member", "year", F.array().cast("array<int>").alias("terms"),
+                               F.array().cast("array<double>").alias("counts"))
+    vectors = vectors.where(F.size("terms") > 0).withColumn("part", part_of("speech_id"))
+    vectors.hint("rebalance", F.col("part")).write.partitionBy("part").parquet(path)
+    return CountVectors(c.spark.read.schema(vectors.schema).parquet(path), vocabulary)
+
+
+def _fit(counts: CountVectors, k: int, max_iter: int, seed: int = SEED) -> Topics:
+    """The topics of all vectors together."""
+    n_terms = counts.vocabulary.count()
+    found = fit_topics(counts.vectors.withColumn("scope", F.lit(0)), n_terms, k, max_iter, seed)
+    return found.get(0) or Topics(np.ones((k, n_terms)), np.full(k, 1 / k))
+
+
+def _words(counts: CountVectors) -> list[str]:
+    return [r["term"] for r in counts.vocabulary.orderBy("term_index").collect()]
 
 
 def fit_corpus_topics(c: Corpus, k: int = CORPUS_K, max_iter: int = CORPUS_ITER, seed: int = SEED) -> TopicModel:
     """Fit the topics of all speeches, to be passed to the jobs that use them."""
     counts = count_vectors(c)
-    return TopicModel(fit_lda(counts.vectors, k, max_iter, seed), counts)
+    return TopicModel(_fit(counts, k, max_iter, seed), counts)
 
 
 def corpus_topics(c: Corpus, k: int = CORPUS_K, max_iter: int = CORPUS_ITER,
                   fitted: TopicModel | None = None) -> DataFrame:
     """The k themes of all speeches with their 10 heaviest terms."""
     fitted = fitted or fit_corpus_topics(c, k, max_iter)
-    return describe(fitted.model, fitted.counts.vocabulary)
+    words = _words(fitted.counts)
+    rows = [(topic, rank, words[term], weight) for topic, rank, term, weight in fitted.model.heaviest(TOP_TERMS)]
+    return c.spark.createDataFrame(rows, "topic int, rank int, term string, weight double")
 
 
-def _yearly_models(counts: CountVectors, k: int, max_iter: int, parallel: int, tasks: int | None = None) -> list[tuple[int, LDAModel]]:
+def _yearly_models(counts: CountVectors, k: int, max_iter: int, parallel: int) -> list[tuple[int, Topics]]:
     """One model per year with vectors, in order of years.
 
-    Each fit is a distributed job over one year's files; up to ``parallel``
-    of them run at once and share the session's shuffle partitions, unless ``tasks`` says
-    how many each gets. It is the same number for all years, so a year's topics depend on its speeches alone.
+    Up to ``parallel`` years are fitted at once, each spread over tasks. A year's topics depend on its speeches alone.
     """
-    tasks = tasks or max(1, int(counts.vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")) // parallel)
+    n_terms = counts.vocabulary.count()
     years = sorted(r["year"] for r in counts.vectors.select("year").distinct().collect())
+    models: dict[int, Topics] = {}
+    for start in range(0, len(years), parallel):
+        own = counts.vectors.where(F.col("year").isin(years[start:start + parallel]))
+        models |= fit_topics(own.withColumn("scope", F.col("year")), n_terms, k, max_iter, SEED)
+    return sorted(models.items())
 
-    def fit(year: int) -> LDAModel:
-        return fit_lda(counts.vectors.where(F.col("year") == year), k, max_iter, tasks=tasks)
 
-    with ThreadPoolExecutor(max_workers=parallel) as pool:
-        return list(zip(years, pool.map(fit, years)))
-
-
-def _listed_words(models: list[tuple[int, LDAModel]], vocabulary: DataFrame) -> list[tuple]:
+def _listed_words(models: list[tuple[int, Topics]], counts: CountVectors) -> list[tuple]:
     """``(year, topic, rank, term, weight)`` of all yearly models."""
-    return [(year, r["topic"], r["rank"], r["term"], r["weight"])
-            for year, model in models for r in describe(model, vocabulary).collect()]
+    words = _words(counts)
+    return [(year, topic, rank, words[term], weight)
+            for year, model in models for topic, rank, term, weight in model.heaviest(TOP_TERMS)]
 
 
-def yearly_topics(c: Corpus, k: int = YEARLY_K, max_iter: int = YEARLY_ITER, parallel: int = 8,
-                  tasks: int | None = None) -> DataFrame:
+def yearly_topics(c: Corpus, k: int = YEARLY_K, max_iter: int = YEARLY_ITER, parallel: int = 100) -> DataFrame:
     """One topic model per year over the shared corpus vocabulary."""
     counts = count_vectors(c)
-    rows = _listed_words(_yearly_models(counts, k, max_iter, parallel, tasks), counts.vocabulary)
+    rows = _listed_words(_yearly_models(counts, k, max_iter, parallel), counts)
     return c.spark.createDataFrame(rows, "year int, topic int, rank int, term string, weight double")
 
 
-def topic_evolution(c: Corpus, k: int = YEARLY_K, max_iter: int = YEARLY_ITER, parallel: int = 8) -> DataFrame:
+def topic_evolution(c: Corpus, k: int = YEARLY_K, max_iter: int = YEARLY_ITER, parallel: int = 100) -> DataFrame:
     """Each yearly topic with the topic of the latest earlier year that it continues.
 
     That is the one whose term probabilities have the highest cosine with its
@@ -147,10 +134,10 @@ def topic_evolution(c: Corpus, k: int = YEARLY_K, max_iter: int = YEARLY_ITER, p
     counts = count_vectors(c)
     models = _yearly_models(counts, k, max_iter, parallel)
     words: dict[tuple[int, int], set[str]] = {}
-    for year, topic, _, term, _ in _listed_words(models, counts.vocabulary):
+    for year, topic, _, term, _ in _listed_words(models, counts):
         words.setdefault((year, topic), set()).add(term)
 
-    def unit_topics(model: LDAModel) -> np.ndarray:
+    def unit_topics(model: Topics) -> np.ndarray:
         weights = model.topicsMatrix().toArray()
         return weights / np.linalg.norm(weights, axis=0)
 
@@ -172,8 +159,7 @@ def speech_topic_mix(c: Corpus, k: int = CORPUS_K, max_iter: int = CORPUS_ITER,
                      fitted: TopicModel | None = None) -> DataFrame:
     """Topic mixture and dominant topic of every speech with vocabulary terms."""
     fitted = fitted or fit_corpus_topics(c, k, max_iter)
-    mixed = fitted.model.transform(fitted.counts.vectors).select(
-        "speech_id", "member", "year", vector_to_array("topicDistribution").alias("mix"))
+    mixed = fitted.model.mixtures(fitted.counts.vectors, ["speech_id", "member", "year"])
     return mixed.withColumn("dominant", (F.array_position("mix", F.array_max("mix")) - 1).cast("int"))
 
 
@@ -212,23 +198,18 @@ def topic_count_sweep(c: Corpus, ks=(5, 8, 10, 15), max_iter: int = CORPUS_ITER,
     partitioning); each model is fitted on the rest and scored on the
     held-out part. Up to ``parallel`` fits run at once.
     """
-    vectors = count_vectors(c).vectors
+    counts = count_vectors(c)
     held = F.pmod(F.xxhash64("speech_id", F.lit(SEED)), F.lit(1000)) < int(holdout * 1000)
-    train, test = _in_order(vectors.where(~held)), _in_order(vectors.where(held))
-    terms = test.agg(F.sum("n_terms")).first()[0] or 0
+    train, test = CountVectors(counts.vectors.where(~held), counts.vocabulary), counts.vectors.where(held)
+    terms = test.agg(F.sum(F.aggregate("counts", F.lit(0.0), lambda total, n: total + n))).first()[0] or 0
 
     def score(k: int) -> tuple[int, float, float, float]:
-        model = LDA(k=k, maxIter=max_iter, seed=SEED, featuresCol="features").fit(train)
-        likelihood = float(model.logLikelihood(test))
+        likelihood = _fit(train, k, max_iter).log_likelihood(test)
         # Log perplexity is the negated log likelihood per held-out term.
         log_perplexity = -likelihood / terms if terms else float("nan")
         return int(k), log_perplexity, math.exp(log_perplexity), likelihood
 
-    try:
-        with ThreadPoolExecutor(max_workers=parallel) as pool:
-            rows = list(pool.map(score, ks))
-    finally:
-        train.unpersist()
-        test.unpersist()
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        rows = list(pool.map(score, ks))
     return c.spark.createDataFrame(
         rows, "k int, log_perplexity double, perplexity double, log_likelihood double")
